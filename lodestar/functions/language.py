@@ -1,4 +1,9 @@
-"""Language guess of a text from script share and stop-word hits, as Column expressions.
+"""Language guess of a text from script share and stop-word hits.
+
+`detect_language` is the Column-expression form (short texts such as chat
+turns); `detect_language_batch` applies the same rule per Arrow batch in
+Python, which is far cheaper for documents of thousands of words because
+Spark's higher-order array functions are interpreted element by element.
 
 Arabic wins when Arabic letters are at least a fifth of all letters.
 Otherwise the Latin-script tokens are scored against each stop-word list;
@@ -7,8 +12,13 @@ the best list wins, no hit or a tie between the two best gives null.
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Stop words per language (English, French, Spanish, German), compared lower-cased.
 STOPWORDS = {
@@ -59,6 +69,37 @@ def detect_language(text: Column) -> Column:
             .otherwise(latin))
 
 
+_TOKEN_RE = re.compile(_TOKEN)
+_ARABIC_RE = re.compile(_ARABIC)
+_VOCAB = {lang: set(words) for lang, words in STOPWORDS.items()}
+
+
+def guess_text(text: str | None) -> str | None:
+    """The same rule on one Python string (used for long texts, where it is much cheaper)."""
+    if text is None:
+        return None
+    t = text.strip()
+    if not t:
+        return None
+    letters = sum(1 for ch in t if ch.isalpha())
+    if letters and len(_ARABIC_RE.findall(t)) / letters >= ARABIC_SHARE:
+        return "Arabic"
+    toks = [w.lower() for w in _TOKEN_RE.findall(t)]
+    if not toks:
+        return None
+    scores = {lang: sum(1 for w in toks if w in vocab) for lang, vocab in _VOCAB.items()}
+    ranked = sorted(scores.values(), reverse=True)
+    if ranked[0] == 0 or ranked[0] == ranked[1]:
+        return None
+    return max(scores.items(), key=lambda kv: kv[1])[0]
+
+
+@pandas_udf(StringType())
+def detect_language_batch(texts: pd.Series) -> pd.Series:
+    """Vectorised over an Arrow batch of texts: whole documents, one pass each."""
+    return texts.map(guess_text)
+
+
 def language_code(name: Column) -> Column:
     m = F.create_map(*[x for k, v in LANGUAGE_CODES.items() for x in (F.lit(k), F.lit(v))])
     return F.element_at(m, name)

@@ -50,14 +50,34 @@ CURRENCY_CODES = ["USD", "EUR", "GBP", "SAR", "AED", "JPY", "CNY", "KWD", "QAR",
 
 PARSE_MODES = ["auto", "decimal_point", "decimal_comma", "thousands_comma", "thousands_dot"]
 
-# Leading/trailing white space in the Unicode sense (plus the ASCII
-# separator controls that Python's str.strip also removes).
+# Every character Python's str.strip treats as white space (Unicode white
+# space plus the ASCII separator controls 0x1c-0x1f).
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+              "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 WS_EDGES = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 _INNER_BLANKS = "[ \u00a0]"
 _CODE_WORD = r"(?<![A-Za-z0-9])(" + "|".join(CURRENCY_CODES) + r")(?![A-Za-z0-9])"
 MARKER_PATTERN = "([" + "".join("\\" + s if s == "$" else s for s in CURRENCY_SYMBOLS) + "]|" \
     + r"(?<![A-Za-z0-9])(?:" + "|".join(CURRENCY_CODES) + r")(?![A-Za-z0-9]))"
 _BAD_CHAR = r"[^0-9,.\-+eE]"
+# A cleaned text holding any character outside this set can be neither a
+# number nor a marker: no step of the parser removes such a character.
+_NEVER_NUMERIC = ("[^0-9A-Za-z,.+\\-%()#/!?" + "".join(CURRENCY_SYMBOLS).replace("$", "\\$")
+                  + WHITESPACE.replace("\n", "\\n").replace("\t", "\\t") + "]")
+# Eight or more ASCII letters and nothing else: no marker, no currency code can be removed.
+_LONG_WORD = r"^[A-Za-z]{8,}$"
+# A lowercase letter other than e survives every step and is no digit; with
+# more than 11 characters left besides currency symbols and upper-case letters
+# (the most any step can remove: symbols, codes, two parentheses, a sign and
+# a percent sign), the rest is longer than any marker (7 characters).
+_BAD_LOWER = "[a-df-z]"
+# Plain integers and numbers with one dot before one or two digits read as
+# themselves under every rule; up to 15 digits they are finite doubles.
+_SIMPLE_NUMBER = r"^[+-]?[0-9]{1,15}(\.[0-9]{1,2})?$"
+# Under explicit separator modes only plain integers read as themselves.
+_SIMPLE_INTEGER = r"^[+-]?[0-9]{1,15}$"
+_REMOVABLE = "".join(CURRENCY_SYMBOLS) + "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_MAX_MARKER_AND_SIGNS = 11
 # What a decimal float literal may look like once separators are settled.
 _FLOAT_LITERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Plain decimal literal used by the naive cast in reconciliations.
@@ -65,8 +85,8 @@ _PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(c, WS_EDGES, "")
+    """Remove leading and trailing white space; null stays null (scans from both ends only)."""
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def _count(s: Column, ch: str) -> Column:
@@ -127,27 +147,47 @@ def add_parsed(df: DataFrame, source: str, value_name: str, status_name: str | N
     """Add the parsed number (and optionally its status) of text column `source`.
 
     The parser is written as a few staged projections; each stage refers to
-    the previous stage's column, so no sub-expression is evaluated twice and
-    every stage stays small enough for whole-stage code generation. Catalyst
-    keeps the stages apart because collapsing them would duplicate regexes.
+    the previous stage's column, so no sub-expression is evaluated twice.
+    Catalyst keeps the stages apart because collapsing them would duplicate
+    regexes. Two exact shortcuts skip the later stages: plain numbers
+    (digits with at most a two-digit decimal part) read as themselves, and
+    texts that no rule could turn into a number or a marker (a character no
+    step removes, or too many letters) are unparseable at once.
+
+    Do not filter on the outputs right after parsing: Catalyst pushes the
+    predicate below the stages and inlines the whole parser into it.
+    Aggregate with conditional expressions instead.
     """
     t = f"__{value_name}"
     raw = F.col(source).cast("string")
+    slow = ~F.col(f"{t}_fast") & ~F.col(f"{t}_simple")
+
+    def later(expr: Column) -> Column:
+        # Stages after the first run only for texts that may still be numbers or markers.
+        return F.when(slow, expr)
+
     staged = (
-        df.withColumn(f"{t}_s1", F.regexp_replace(strip_ws(raw), _INNER_BLANKS, ""))
-        .withColumn(f"{t}_paren", F.col(f"{t}_s1").rlike(r"^\(.+\)$"))
-        .withColumn(f"{t}_s2", F.when(F.col(f"{t}_paren"),
-                                      F.regexp_replace(F.col(f"{t}_s1"), r"^\((.+)\)$", "$1"))
-                    .otherwise(F.col(f"{t}_s1")))
-        .withColumn(f"{t}_neg", F.col(f"{t}_paren") | F.col(f"{t}_s2").startswith("-"))
-        .withColumn(f"{t}_s3", F.regexp_replace(F.col(f"{t}_s2"), r"^[-+]", ""))
-        .withColumn(f"{t}_pct", F.col(f"{t}_s3").endswith("%"))
-        .withColumn(f"{t}_s5", strip_ws(F.regexp_replace(
+        df.withColumn(f"{t}_s1", F.translate(strip_ws(raw), " \u00a0", ""))
+        .withColumn(f"{t}_fast", F.coalesce(
+            F.col(f"{t}_s1").rlike(_NEVER_NUMERIC) | F.col(f"{t}_s1").rlike(_LONG_WORD)
+            | (F.col(f"{t}_s1").rlike(_BAD_LOWER)
+               & (F.length(F.translate(F.col(f"{t}_s1"), _REMOVABLE, "")) > _MAX_MARKER_AND_SIGNS)),
+            F.lit(False)))
+        .withColumn(f"{t}_simple", F.coalesce(F.col(f"{t}_s1").rlike(
+            _SIMPLE_NUMBER if isinstance(mode, str) and mode == "auto" else _SIMPLE_INTEGER), F.lit(False)))
+        .withColumn(f"{t}_paren", later(F.col(f"{t}_s1").rlike(r"^\(.+\)$")))
+        .withColumn(f"{t}_s2", later(F.when(F.col(f"{t}_paren"),
+                                            F.regexp_replace(F.col(f"{t}_s1"), r"^\((.+)\)$", "$1"))
+                                     .otherwise(F.col(f"{t}_s1"))))
+        .withColumn(f"{t}_neg", later(F.col(f"{t}_paren") | F.col(f"{t}_s2").startswith("-")))
+        .withColumn(f"{t}_s3", later(F.regexp_replace(F.col(f"{t}_s2"), r"^[-+]", "")))
+        .withColumn(f"{t}_pct", later(F.col(f"{t}_s3").endswith("%")))
+        .withColumn(f"{t}_s5", later(strip_ws(F.regexp_replace(
             F.translate(F.regexp_replace(F.col(f"{t}_s3"), "%$", ""), "".join(CURRENCY_SYMBOLS), ""),
-            _CODE_WORD, "")))
-        .withColumn(f"{t}_norm", _normalise(F.col(f"{t}_s5"), mode))
-        .withColumn(f"{t}_num", F.when(F.col(f"{t}_norm").rlike(_FLOAT_LITERAL),
-                                       F.col(f"{t}_norm").try_cast("double")))
+            _CODE_WORD, ""))))
+        .withColumn(f"{t}_norm", later(_normalise(F.col(f"{t}_s5"), mode)))
+        .withColumn(f"{t}_num", later(F.when(F.col(f"{t}_norm").rlike(_FLOAT_LITERAL),
+                                             F.col(f"{t}_norm").try_cast("double"))))
     )
     low1 = F.lower(F.col(f"{t}_s1"))
     low5 = F.lower(F.col(f"{t}_s5"))
@@ -155,6 +195,8 @@ def add_parsed(df: DataFrame, source: str, value_name: str, status_name: str | N
     status = (
         F.when(raw.isNull() | low1.isin(NULL_TOKENS), F.lit(STATUS_NULL))
         .when(low1.isin(ERROR_TOKENS), F.lit(STATUS_BAD))
+        .when(F.col(f"{t}_fast"), F.lit(STATUS_BAD))
+        .when(F.col(f"{t}_simple"), F.lit(STATUS_OK))
         .when(low5.isin(NULL_TOKENS), F.lit(STATUS_NULL))
         .when(low5.isin(ERROR_TOKENS), F.lit(STATUS_BAD))
         .when(F.col(f"{t}_s5").rlike(_BAD_CHAR), F.lit(STATUS_BAD))
@@ -163,7 +205,8 @@ def add_parsed(df: DataFrame, source: str, value_name: str, status_name: str | N
         .otherwise(F.lit(STATUS_OK))
     )
     signed = F.when(F.col(f"{t}_neg"), -number).otherwise(number)
-    scaled = F.when(F.col(f"{t}_pct"), signed / F.lit(100.0)).otherwise(signed)
+    scaled = F.when(F.col(f"{t}_simple"), F.col(f"{t}_s1").try_cast("double")) \
+        .when(F.col(f"{t}_pct"), signed / F.lit(100.0)).otherwise(signed)
     st_name = status_name or f"{t}_status"
     out = staged.withColumn(st_name, status)
     out = out.withColumn(value_name, F.when(F.col(st_name) == STATUS_OK, scaled).cast("double"))

@@ -96,22 +96,30 @@ def detect_multi_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 def _string_column_stats(df: DataFrame, table_name: str) -> DataFrame:
     """Per column of a table: kind, non-null count, parsed count, trimmed-value counts.
 
-    Text cells are laid out long and parsed by one parser instance, then
-    grouped by column name; numeric columns only need non-null counts.
+    Text cells are laid out long, reduced to distinct values with counts and
+    parsed once per distinct value; numeric columns only need non-null counts.
     """
     numeric_types = ("tinyint", "smallint", "int", "bigint", "float", "double")
     text_cols = [c for c, t in df.dtypes if t == "string"]
     num_cols = [c for c, t in df.dtypes if t in numeric_types or t.startswith("decimal")]
     parts = []
     if text_cols:
-        long = add_parsed(ops.long_text(df, text_cols), "text", "v", "st")
+        # Distinct (column, text) pairs with their counts: each distinct text is parsed once.
+        distinct_cells = ops.long_text(df, text_cols).groupBy("column_name", "text").agg(
+            F.count(F.lit(1)).alias("n"))
+        long = add_parsed(distinct_cells, "text", "v", "st")
         trimmed = strip_ws(F.col("text"))
         seen = trimmed.isNotNull() & (trimmed != "")
         ok = F.col("st") == STATUS_OK
+        n = F.col("n")
+
+        def weighted(cond):
+            return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
+
         parts.append(long.groupBy("column_name").agg(
-            F.lit("parsed").alias("kind"), F.count("text").alias("non_null"),
-            F.count_if(ok).alias("parsed"), F.count_if(seen).alias("values_seen"),
-            F.count_if(seen & ok).alias("numeric_values"),
+            F.lit("parsed").alias("kind"), weighted(F.col("text").isNotNull()).alias("non_null"),
+            weighted(ok).alias("parsed"), weighted(seen).alias("values_seen"),
+            weighted(seen & ok).alias("numeric_values"),
             F.min(F.when(seen & ~ok, trimmed)).alias("example_text")))
     if num_cols:
         one = df.agg(*[F.count(F.col(c)).alias(f"nn{i}") for i, c in enumerate(num_cols)])

@@ -11,7 +11,7 @@ from lodestar.jobs.inputs import ledger_with_amounts, ledger_with_days, table
 
 
 def _ledger_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger_with_days(ledger_with_amounts(spark, data_dir))
+    return ledger_with_days(ledger_with_amounts(spark, data_dir, ["amount_local"]))
 
 
 def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

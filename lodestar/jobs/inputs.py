@@ -20,9 +20,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def ledger_with_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ledger lines with `amount_local_value/_status` and `amount_doc_value/_status`."""
-    return with_amounts(table(spark, data_dir, "ledger_lines"), LEDGER_AMOUNTS)
+def ledger_with_amounts(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Ledger lines with `<col>_value` and `<col>_status` for the amount columns asked for.
+
+    Parse only what a job uses: each parsed column adds a staged parser to
+    the fused code of the stage.
+    """
+    return with_amounts(table(spark, data_dir, "ledger_lines"), columns or LEDGER_AMOUNTS)
 
 
 def ledger_with_days(df: DataFrame) -> DataFrame:

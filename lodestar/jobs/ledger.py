@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.dates import cast_date_text
-from lodestar.functions.parse import STATUS_OK, add_parsed, strip_ws
+from lodestar.functions.parse import add_parsed, strip_ws
 from lodestar.jobs.inputs import ledger_with_amounts, table
 from lodestar.operators import amounts as amount_ops
 from lodestar.operators.aggregate import equal_width_histogram, top_values
@@ -76,8 +76,7 @@ def explain_cell(spark: SparkSession, data_dir: str, company: str = "1000",
 
 def histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Equal-width histogram of parsed local amounts, empty bins included."""
-    values = ledger_with_amounts(spark, data_dir).where(F.col("amount_local_status") == STATUS_OK) \
-        .select(F.col("amount_local_value").alias("x"))
+    values = ledger_with_amounts(spark, data_dir, ["amount_local"]).select(F.col("amount_local_value").alias("x"))
     return equal_width_histogram(values, "x", bins)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodestar.jobs.inputs import CAMPAIGN_NUMERIC, ledger_with_amounts, stock_moves_keyed, table
 from lodestar.operators import profile as prof
+from lodestar.operators.amounts import amount_column_stats
 from lodestar.operators.ordering import rank_and_running_sum
 from lodestar.operators.semantics import field_roles, infer_column_types
 from lodestar.operators.snapshots import compare_metrics
@@ -74,7 +75,7 @@ def pulse_metrics(ledger: DataFrame, cut) -> DataFrame:
 
 def daily_pulse_snapshot(spark: SparkSession, data_dir: str, day: str = "2024-12-31") -> DataFrame:
     """Ledger amount profile as loaded by `day`, compared with the previous day's snapshot."""
-    ledger = ledger_with_amounts(spark, data_dir)
+    ledger = ledger_with_amounts(spark, data_dir, ["amount_local"])
     d = F.lit(day).cast("date")
     today = pulse_metrics(ledger, F.date_add(d, 1).cast("timestamp")).withColumnRenamed("value", "value")
     before = pulse_metrics(ledger, d.cast("timestamp")).withColumnRenamed("value", "previous_value")
@@ -131,14 +132,12 @@ def insights(spark: SparkSession, data_dir: str, limit: int = 8) -> DataFrame:
     if dups:
         cand.append(("duplicates", "campaigns", None, float(dups), dups / max(rows, 1),
                      f"{dups} campaign rows are exact repeats"))
-    led = ledger_with_amounts(spark, data_dir)
-    bad = led.agg(*[F.count_if(F.col(f"{c}_status") == "unparseable").alias(c) for c in ("amount_local", "amount_doc")],
-                  F.count(F.lit(1)).alias("n")).first()
-    for c in ("amount_local", "amount_doc"):
-        if bad[c]:
-            share = bad[c] / bad["n"]
-            cand.append(("parse_failures", "ledger_lines", c, float(bad[c]), share,
-                         f"{bad[c]} values of {c} cannot be read as numbers"))
+    stats = amount_column_stats(table(spark, data_dir, "ledger_lines"), "ledger_lines", ["amount_local", "amount_doc"])
+    for r in stats.collect():
+        if r["bad_rows"]:
+            share = r["bad_rows"] / r["total_rows"]
+            cand.append(("parse_failures", "ledger_lines", r["column_name"], float(r["bad_rows"]), share,
+                         f"{r['bad_rows']} values of {r['column_name']} cannot be read as numbers"))
     pairs = [(a, b) for i, a in enumerate(CAMPAIGN_NUMERIC) for b in CAMPAIGN_NUMERIC[i + 1:]]
     rr = camp.agg(*[F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}__{b}") for a, b in pairs]).first()
     best = max(((k, v) for k, v in rr.asDict().items() if v is not None and v == v), key=lambda kv: abs(kv[1]),

@@ -35,33 +35,34 @@ def top_values_per_column(df: DataFrame, columns: list[str], k: int) -> DataFram
 
 
 def equal_width_histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
-    """Equal-width bins between min and max; the maximum falls in the last bin; empty bins kept.
+    """Equal-width bins between min and max of the non-null values; the maximum falls in the last bin.
 
-    One small job finds min and max; the binning is a map-side partial count
-    over `bins` groups.
+    Null values are ignored without a filter: a filter on a parsed column
+    would be pushed below the parser's projections and inline the whole
+    parser into the predicate. One small job finds min and max; a second
+    counts rows per bin with a map-side partial aggregate, and the at most
+    bins + 1 counts are read back to lay out every bin, empty ones included.
     """
     spark = values.sparkSession
     stats = values.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
     lo, hi = stats["lo"], stats["hi"]
-    edges = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     if lo is None:
-        return edges.select("bin", F.lit(None).cast("double").alias("lower"),
-                            F.lit(None).cast("double").alias("upper"), F.lit(0).cast("bigint").alias("rows"))
+        rows = [(i, None, None, 0) for i in range(bins)]
+        return spark.createDataFrame(rows, "bin int, lower double, upper double, rows bigint")
     w = (hi - lo) / bins
     x = F.col(column)
     if w == 0:
-        b = F.lit(0)
+        b = F.when(x.isNotNull(), F.lit(0))
     else:
         guess = F.least(F.floor((x - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(bins - 1))
         # Settle values sitting on an edge by comparing with the edge itself.
         b = (F.when(x < F.lit(lo) + guess * F.lit(w), guess - 1)
              .when((guess < bins - 1) & (x >= F.lit(lo) + (guess + 1) * F.lit(w)), guess + 1)
              .otherwise(guess))
-    counts = values.select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("rows"))
-    return (edges.join(counts, "bin", "left")
-            .select("bin", (F.lit(lo) + F.col("bin") * F.lit(w)).alias("lower"),
-                    (F.lit(lo) + (F.col("bin") + 1) * F.lit(w)).alias("upper"),
-                    F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))
+    counts = {r["bin"]: r["rows"] for r in
+              values.select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("rows")).collect()}
+    rows = [(i, lo + i * w, lo + (i + 1) * w, counts.get(i, 0)) for i in range(bins)]
+    return spark.createDataFrame(rows, "bin int, lower double, upper double, rows bigint")
 
 
 def crosstab_counts(df: DataFrame, a: str, b: str) -> DataFrame:
