@@ -112,3 +112,16 @@ def compare_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     change = F.col("value") - F.col("prior_value")
     return out.select("mode", "period", "value", "prior_value", change.alias("change"),
                       F.when(F.col("prior_value") != 0, 100 * change / F.abs(F.col("prior_value"))).alias("pct_change"))
+
+
+# Reference SQL (DuckDB) for the weekly roll-up above.
+AGGREGATE_TIME_WEEKLY_SQL = """
+WITH w AS (SELECT (move_date + (6 - (isodow(move_date) - 1)) * INTERVAL 1 DAY)::DATE AS week_end, quantity
+           FROM stock_moves),
+s AS (SELECT week_end, coalesce(sum(quantity), 0)::DOUBLE AS quantity_sum, count(*)::BIGINT AS moves
+      FROM w GROUP BY week_end),
+cal AS (SELECT unnest(generate_series((SELECT min(week_end) FROM s), (SELECT max(week_end) FROM s),
+                                      INTERVAL 7 DAY))::DATE AS week_end)
+SELECT cal.week_end, coalesce(s.quantity_sum, 0)::DOUBLE AS quantity_sum, coalesce(s.moves, 0)::BIGINT AS moves
+FROM cal LEFT JOIN s USING (week_end)
+"""

@@ -247,3 +247,60 @@ def dashboard_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     for t in tiles[1:]:
         out = out.unionByName(t)
     return out
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# the same results; tests compare the jobs above with them.
+
+CAMPAIGN_RATIO_MEASURES_SQL = """
+WITH g AS (
+  SELECT channel, false AS is_total, coalesce(sum(spend), 0)::DOUBLE AS spend_sum,
+         coalesce(sum(leads), 0)::BIGINT AS leads_sum, coalesce(sum(clicks), 0)::BIGINT AS clicks_sum,
+         coalesce(sum(impressions), 0)::BIGINT AS impressions_sum,
+         coalesce(sum(conversions), 0)::BIGINT AS conversions_sum
+  FROM campaigns GROUP BY channel
+  UNION ALL
+  SELECT NULL, true, coalesce(sum(spend), 0)::DOUBLE, coalesce(sum(leads), 0)::BIGINT,
+         coalesce(sum(clicks), 0)::BIGINT, coalesce(sum(impressions), 0)::BIGINT,
+         coalesce(sum(conversions), 0)::BIGINT
+  FROM campaigns)
+SELECT *, CASE WHEN leads_sum = 0 THEN NULL ELSE spend_sum / leads_sum END AS cost_per_lead,
+       CASE WHEN impressions_sum = 0 THEN NULL ELSE clicks_sum::DOUBLE / impressions_sum END AS click_through,
+       CASE WHEN leads_sum = 0 THEN NULL ELSE conversions_sum::DOUBLE / leads_sum END AS conversion_rate
+FROM g
+"""
+
+BOX_STATS_SQL = """
+SELECT column_name, min(x) AS min_value, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+       quantile_cont(x, 0.75) AS q3, max(x) AS max_value, count(x)::BIGINT AS count
+FROM (UNPIVOT (SELECT spend::DOUBLE AS spend, impressions::DOUBLE AS impressions, clicks::DOUBLE AS clicks,
+                      leads::DOUBLE AS leads, conversions::DOUBLE AS conversions, cpl::DOUBLE AS cpl
+               FROM campaigns)
+      ON spend, impressions, clicks, leads, conversions, cpl INTO NAME column_name VALUE x) u
+GROUP BY column_name
+"""
+
+CROSSTAB_SQL = """
+WITH b AS (SELECT channel, status FROM campaigns WHERE channel IS NOT NULL AND status IS NOT NULL),
+ch AS (SELECT DISTINCT channel FROM b), st AS (SELECT DISTINCT status FROM b),
+c AS (SELECT channel, status, count(*) AS n FROM b GROUP BY channel, status)
+SELECT ch.channel, st.status, coalesce(c.n, 0)::BIGINT AS rows
+FROM ch CROSS JOIN st LEFT JOIN c ON c.channel = ch.channel AND c.status = st.status
+"""
+
+ZSCORE_ANOMALIES_SQL = """
+WITH u AS (
+  SELECT column_name, x FROM (UNPIVOT (
+    SELECT spend::DOUBLE AS spend, impressions::DOUBLE AS impressions, clicks::DOUBLE AS clicks,
+           leads::DOUBLE AS leads, conversions::DOUBLE AS conversions, ctr::DOUBLE AS ctr, cpl::DOUBLE AS cpl,
+           conversion_rate::DOUBLE AS conversion_rate FROM campaigns)
+    ON spend, impressions, clicks, leads, conversions, ctr, cpl, conversion_rate INTO NAME column_name VALUE x) t),
+s AS (SELECT column_name, count(x)::BIGINT AS n, avg(x) AS mean, stddev_samp(x) AS std FROM u GROUP BY column_name),
+a AS (
+  SELECT s.column_name, s.n, s.mean, s.std,
+         count(*) FILTER (WHERE s.std > 0 AND abs(u.x - s.mean) / s.std > 3)::BIGINT AS anomalies
+  FROM s JOIN u USING (column_name) GROUP BY s.column_name, s.n, s.mean, s.std)
+SELECT column_name, n, mean, std, anomalies, anomalies::DOUBLE / n AS share,
+       row_number() OVER (ORDER BY anomalies DESC, column_name)::INTEGER AS rank
+FROM a WHERE anomalies > 0
+"""

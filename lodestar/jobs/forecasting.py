@@ -129,3 +129,37 @@ def clean_fill_median(spark: SparkSession, data_dir: str, cap: float = 0.5) -> D
     was = F.col("avg_deal_size").isNull() & F.lit(bool(fill))
     value = F.when(was, F.lit(stats["median"])).otherwise(F.col("avg_deal_size"))
     return kpi.select(KEY, "month", value.cast("double").alias("avg_deal_size"), was.alias("was_filled"))
+
+
+# Reference SQL (DuckDB) for the closed-form series statistics above.
+
+TREND_DIRECTION_SQL = """
+WITH k AS (SELECT DISTINCT ON (project_id, month) project_id, month, total_revenue FROM kpi_months),
+s AS (SELECT project_id, total_revenue AS x,
+             (row_number() OVER (PARTITION BY project_id ORDER BY month) - 1)::DOUBLE AS t FROM k),
+f AS (SELECT project_id, count(*) AS n, regr_slope(x, t) AS slope, stddev_pop(x) AS sd FROM s GROUP BY project_id)
+SELECT project_id, slope, sd,
+       CASE WHEN abs(slope) < 0.01 * sd THEN 'stable' WHEN slope > 0 THEN 'up' WHEN slope < 0 THEN 'down'
+            ELSE 'stable' END AS direction
+FROM f WHERE n >= 2
+"""
+
+INFER_FREQUENCY_SQL = """
+WITH m AS (SELECT DISTINCT project_id, month FROM kpi_months),
+g AS (SELECT project_id, month - lag(month) OVER (PARTITION BY project_id ORDER BY month) AS gap FROM m),
+a AS (SELECT project_id, count(*)::BIGINT AS points, quantile_cont(gap, 0.5)::DOUBLE AS median_gap
+      FROM g GROUP BY project_id)
+SELECT project_id, points, median_gap,
+       CASE WHEN median_gap <= 1.5 THEN 'D' WHEN median_gap <= 8 THEN 'W' WHEN median_gap <= 45 THEN 'MS'
+            WHEN median_gap <= 110 THEN 'QS' ELSE 'YS' END AS freq
+FROM a WHERE points >= 2
+"""
+
+CLEAN_FILL_MEDIAN_SQL = """
+WITH s AS (SELECT count(*) FILTER (WHERE avg_deal_size IS NULL)::DOUBLE / count(*) AS missing,
+                  quantile_cont(avg_deal_size, 0.5) AS med FROM kpi_months)
+SELECT project_id, month,
+       CASE WHEN avg_deal_size IS NULL AND s.missing <= 0.5 THEN s.med ELSE avg_deal_size END AS avg_deal_size,
+       (avg_deal_size IS NULL AND s.missing <= 0.5 AND s.med IS NOT NULL) AS was_filled
+FROM kpi_months, s
+"""

@@ -73,3 +73,28 @@ def append_recommendations(new_rows: DataFrame, target_path: str, as_of) -> int:
     if n:
         rows.write.mode("append").parquet(target_path)
     return n
+
+
+# Reference SQL (DuckDB): signals from an explicitly gap-filled daily series and a
+# least-squares fit over it (the job itself uses the closed form without gap filling).
+INVENTORY_PRODUCTS_SQL = """
+WITH k AS (SELECT upper(trim(product_code)) AS product_code, move_date, quantity FROM stock_moves
+           WHERE quantity IS NOT NULL),
+last_move AS (SELECT max(move_date) AS as_of FROM k),
+d AS (SELECT product_code, move_date, sum(quantity) AS q FROM k GROUP BY 1, 2),
+b AS (SELECT product_code, min(move_date) AS lo, max(move_date) AS hi FROM d GROUP BY 1),
+cal AS (SELECT b.product_code, unnest(generate_series(b.lo, b.hi, INTERVAL 1 DAY))::DATE AS day FROM b),
+s AS (SELECT cal.product_code, cal.day, coalesce(d.q, 0.0) AS q,
+             (cal.day - b.lo)::DOUBLE AS x FROM cal JOIN b USING (product_code)
+      LEFT JOIN d ON d.product_code = cal.product_code AND d.move_date = cal.day),
+f AS (SELECT product_code, count(*) AS n, avg(q) AS avg_daily,
+             coalesce(regr_slope(q, x), 0.0) AS slope, max(day) AS last_day,
+             arg_max(q, day) AS last_day_qty FROM s GROUP BY 1),
+g AS (SELECT *, avg_daily - slope * (n - 1) / 2.0 AS intercept FROM f)
+SELECT product_code, n::INTEGER AS history_days, avg_daily, slope, intercept,
+       ((SELECT as_of FROM last_move) - last_day)::INTEGER AS days_since_last_activity, last_day_qty,
+       7 * intercept + slope * (7 * n + 21) AS next_7_days,
+       14 * intercept + slope * (14 * n + 91) AS next_14_days,
+       30 * intercept + slope * (30 * n + 435) AS next_30_days
+FROM g
+"""

@@ -119,3 +119,13 @@ def detect_ambiguous_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when((F.col("first_over_12") > 0) & (F.col("second_over_12") == 0), F.lit("day_first"))
         .when((F.col("second_over_12") > 0) & (F.col("first_over_12") == 0), F.lit("month_first"))
         .otherwise(F.lit("unknown")).alias("likely_order"))
+
+
+# Reference SQL (DuckDB) stating the same result as value_counts_topk.
+VALUE_COUNTS_TOPK_SQL = """
+SELECT value, rows, rank::INTEGER AS rank FROM (
+  SELECT cost_center AS value, count(*)::BIGINT AS rows,
+         row_number() OVER (ORDER BY count(*) DESC, cost_center) AS rank
+  FROM ledger_lines WHERE cost_center IS NOT NULL GROUP BY cost_center) t
+WHERE rank <= 5
+"""

@@ -172,3 +172,41 @@ def insights(spark: SparkSession, data_dir: str, limit: int = 8) -> DataFrame:
     w = Window.orderBy(F.col("severity").desc(), F.col("kind"))
     return df.select(F.row_number().over(w).cast("int").alias("rank"), "*").where(F.col("rank") <= limit)
 
+
+
+# Reference SQL (DuckDB): near pairs by brute force over all row pairs (small tables only).
+NEAR_DUPLICATE_ROWS_SQL = """
+WITH r AS (
+  SELECT row_number() OVER () AS rid,
+         [campaign_id::VARCHAR, campaign_name::VARCHAR, channel::VARCHAR, status::VARCHAR, region::VARCHAR,
+          strftime(start_date, '%Y-%m-%d'), budget::VARCHAR, spend::VARCHAR, impressions::VARCHAR, clicks::VARCHAR,
+          leads::VARCHAR, conversions::VARCHAR, ctr::VARCHAR, cpl::VARCHAR, conversion_rate::VARCHAR] AS v
+  FROM campaigns),
+names AS (SELECT ['campaign_id', 'campaign_name', 'channel', 'status', 'region', 'start_date', 'budget', 'spend',
+                  'impressions', 'clicks', 'leads', 'conversions', 'ctr', 'cpl', 'conversion_rate'] AS n),
+p AS (
+  SELECT list_filter(range(1, 16), lambda i: a.v[i] IS DISTINCT FROM b.v[i]) AS diff
+  FROM r a JOIN r b ON a.rid < b.rid)
+SELECT names.n[diff[1]] AS column_name, count(*)::BIGINT AS pairs FROM p, names WHERE len(diff) = 1
+GROUP BY 1
+"""
+
+SNAPSHOT_DIFF_SQL = """
+WITH p AS (SELECT * FROM stock_moves WHERE recorded_at < TIMESTAMP '2024-07-01 00:00:00'),
+c AS (SELECT * FROM stock_moves WHERE recorded_at < TIMESTAMP '2025-01-01 00:00:00'),
+m AS (
+  SELECT 'rows' AS metric, (SELECT count(*) FROM p)::DOUBLE AS previous, (SELECT count(*) FROM c)::DOUBLE AS current
+  UNION ALL SELECT 'non_null', (SELECT count(quantity) FROM p), (SELECT count(quantity) FROM c)
+  UNION ALL SELECT 'mean', (SELECT avg(quantity) FROM p), (SELECT avg(quantity) FROM c)
+  UNION ALL SELECT 'std', (SELECT stddev_samp(quantity) FROM p), (SELECT stddev_samp(quantity) FROM c)
+  UNION ALL SELECT 'min', (SELECT min(quantity) FROM p), (SELECT min(quantity) FROM c)
+  UNION ALL SELECT 'max', (SELECT max(quantity) FROM p), (SELECT max(quantity) FROM c)
+  UNION ALL SELECT 'sum', (SELECT coalesce(sum(quantity), 0) FROM p), (SELECT coalesce(sum(quantity), 0) FROM c)),
+x AS (
+  SELECT *, CASE WHEN current = 0 AND previous = 0 THEN 0.0
+                 WHEN previous IS NULL OR previous = 0 THEN NULL
+                 ELSE 100 * (current - previous) / abs(previous) END AS change_pct FROM m)
+SELECT metric, previous, current, change_pct,
+       row_number() OVER (ORDER BY abs(change_pct) DESC NULLS LAST, metric)::INTEGER AS order_rank
+FROM x
+"""

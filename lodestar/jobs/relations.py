@@ -149,3 +149,57 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("open_rec_count", F.lit(0)).alias("open_rec_count"),
         F.coalesce("high_priority_recs", F.lit(0)).alias("high_priority_recs"))
 
+
+
+# Reference SQL (DuckDB) for the join checks above.
+
+JOIN_SIZE_PROJECTION_SQL = """
+WITH l AS (SELECT product_code AS k, count(*) AS n FROM stock_moves GROUP BY 1),
+r AS (SELECT product_code AS k, count(*) AS n FROM products GROUP BY 1),
+m AS (SELECT coalesce(sum(l.n * r.n), 0) AS inner_rows, count(*) AS matched FROM l JOIN r ON l.k = r.k),
+ul AS (SELECT coalesce(sum(n), 0) AS u FROM l WHERE k IS NULL OR k NOT IN (SELECT k FROM r WHERE k IS NOT NULL)),
+ur AS (SELECT coalesce(sum(n), 0) AS u FROM r WHERE k IS NULL OR k NOT IN (SELECT k FROM l WHERE k IS NOT NULL))
+SELECT how,
+       (CASE how WHEN 'inner' THEN inner_rows WHEN 'left' THEN inner_rows + ul.u
+                 WHEN 'right' THEN inner_rows + ur.u ELSE inner_rows + ul.u + ur.u END)::BIGINT AS rows,
+       matched::BIGINT AS matched_keys, ul.u::BIGINT AS unmatched_left_rows, ur.u::BIGINT AS unmatched_right_rows
+FROM m, ul, ur, (VALUES ('inner'), ('left'), ('right'), ('full')) v(how)
+"""
+
+JOIN_FANOUT_RATIO_SQL = """
+WITH j AS (
+  SELECT m.quantity FROM stock_moves m
+  LEFT JOIN recommendations r ON upper(trim(m.product_code)) = upper(trim(r.product_code))),
+t AS (SELECT (SELECT coalesce(sum(quantity), 0) FROM stock_moves)::DOUBLE AS before,
+             (SELECT coalesce(sum(quantity), 0) FROM j)::DOUBLE AS after)
+SELECT before, after, CASE WHEN before = 0 THEN NULL ELSE after / before END AS ratio,
+       coalesce(abs(CASE WHEN before = 0 THEN NULL ELSE after / before END - 1) > 0.01, false) AS fanned_out
+FROM t
+"""
+
+FAN_TRAP_TOTALS_SQL = """
+WITH mv AS (SELECT upper(trim(product_code)) AS k, sum(quantity) AS qty, count(*) AS moves
+            FROM stock_moves GROUP BY 1),
+p AS (SELECT *, upper(trim(product_code)) AS k FROM products)
+SELECT category, count(*)::BIGINT AS products, coalesce(sum(unit_price), 0)::DOUBLE AS price_sum,
+       coalesce(sum(qty), 0)::DOUBLE AS quantity_sum, count(*) FILTER (WHERE moves > 0)::BIGINT AS moving_products
+FROM p LEFT JOIN mv USING (k) GROUP BY category
+"""
+
+VALIDATE_JOIN_SQL = """
+WITH l AS (SELECT upper(trim(product_code)) AS k, count(*) AS n FROM stock_moves WHERE product_code IS NOT NULL GROUP BY 1),
+r AS (SELECT upper(trim(product_code)) AS k, count(*) AS n FROM recommendations WHERE product_code IS NOT NULL GROUP BY 1),
+s AS (SELECT (SELECT sum(n) FROM l) AS left_rows, (SELECT count(*) FROM l) AS left_keys,
+             (SELECT sum(n) FROM r) AS right_rows, (SELECT count(*) FROM r) AS right_keys,
+             (SELECT count(*) FROM l JOIN r USING (k)) AS matched_keys,
+             (SELECT avg(r.n) FROM l JOIN r USING (k)) AS mean_fanout,
+             (SELECT max(r.n) FROM l JOIN r USING (k)) AS max_fanout),
+c AS (SELECT *, CASE WHEN left_rows > left_keys AND right_rows > right_keys THEN 'N:N'
+                     WHEN left_rows > left_keys THEN 'N:1' WHEN right_rows > right_keys THEN '1:N' ELSE '1:1' END
+                  AS cardinality FROM s)
+SELECT left_rows::BIGINT AS left_rows, left_keys::BIGINT AS left_keys, right_rows::BIGINT AS right_rows,
+       right_keys::BIGINT AS right_keys, matched_keys::BIGINT AS matched_keys, cardinality, mean_fanout,
+       max_fanout::BIGINT AS max_fanout,
+       CASE WHEN cardinality = 'N:N' THEN 'error' WHEN mean_fanout > 5 THEN 'warning' ELSE 'ok' END AS verdict
+FROM c
+"""

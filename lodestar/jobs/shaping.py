@@ -128,3 +128,22 @@ def page_metrics_import(spark: SparkSession, data_dir: str,
     """Search-console exports of one site as typed per-page metrics with slug and page kind."""
     from lodestar.sources.page_metrics import normalise
     return normalise(table(spark, data_dir, "page_metrics"), host)
+
+
+# Reference SQL (DuckDB) for the row-wise steps above.
+
+STEP_MERGE_SQL = """
+SELECT line_id, concat_ws('-', coalesce(company_code, ''), coalesce(doc_number, ''),
+                          coalesce(line_no::VARCHAR, '')) AS doc_line_key
+FROM ledger_lines
+"""
+
+STEP_SPLIT_DELIM_SQL = """
+SELECT campaign_id, string_split(campaign_name, ' ')[1] AS name_1, string_split(campaign_name, ' ')[2] AS name_2,
+       string_split(campaign_name, ' ')[3] AS name_3, string_split(campaign_name, ' ')[4] AS name_4
+FROM campaigns
+"""
+
+DERIVE_ARITHMETIC_SQL = """
+SELECT campaign_id, CASE WHEN clicks = 0 THEN NULL ELSE spend / clicks END AS cost_per_click FROM campaigns
+"""

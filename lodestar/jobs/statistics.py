@@ -203,3 +203,42 @@ def score_predictions(pairs: DataFrame) -> DataFrame:
     rows = per.select("class", "precision", "recall", "f1", F.col("support").cast("bigint"),
                       (F.sum("tp").over(everything) / F.sum("support").over(everything)).alias("accuracy"))
     return rows.unionByName(macro)
+
+
+# Reference SQL (DuckDB) for the closed-form results above.
+
+LINEAR_ONE_FEATURE_SQL = """
+WITH r AS (SELECT leads::DOUBLE AS x, conversions::DOUBLE AS y FROM campaigns
+           WHERE leads IS NOT NULL AND conversions IS NOT NULL),
+f AS (SELECT count(*)::BIGINT AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+             regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy, avg(x) AS feature_mean,
+             min(x) AS feature_min, max(x) AS feature_max, avg(y) AS baseline FROM r)
+SELECT n, slope, intercept,
+       CASE WHEN syy > 0 THEN 1 - (syy - sxy * sxy / sxx) / syy END AS r2,
+       feature_mean, feature_min, feature_max, baseline
+FROM f WHERE n >= 10 AND sxx > 0
+"""
+
+CLASSIFICATION_METRICS_SQL = """
+WITH p AS (
+  SELECT status AS actual,
+         CASE WHEN start_date >= DATE '2025-01-01' THEN 'Planned'
+              WHEN start_date >= DATE '2024-09-03' THEN 'Active' ELSE 'Completed' END AS predicted
+  FROM campaigns WHERE status IS NOT NULL),
+classes AS (SELECT actual AS class FROM p UNION SELECT predicted FROM p),
+per AS (
+  SELECT class,
+         (SELECT count(*) FROM p WHERE actual = class) AS support,
+         (SELECT count(*) FROM p WHERE predicted = class) AS predicted_n,
+         (SELECT count(*) FROM p WHERE actual = class AND predicted = class) AS tp
+  FROM classes),
+m AS (
+  SELECT class, CASE WHEN predicted_n > 0 THEN tp::DOUBLE / predicted_n ELSE 0.0 END AS precision,
+         CASE WHEN support > 0 THEN tp::DOUBLE / support ELSE 0.0 END AS recall, support, tp FROM per),
+f AS (SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END
+                 AS f1 FROM m),
+acc AS (SELECT sum(tp)::DOUBLE / sum(support) AS accuracy FROM f)
+SELECT class, precision, recall, f1, support::BIGINT AS support, accuracy FROM f, acc
+UNION ALL
+SELECT '__macro__', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT, max(accuracy) FROM f, acc
+"""

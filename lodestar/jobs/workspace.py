@@ -145,3 +145,94 @@ def join_path_multihop(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(missing, "project_id").where(F.col("node") == F.col("target")) \
         .select("project_id", "hops", "path", F.lit(True).alias("used_proposed"))
     return first.unionByName(second).select("project_id", F.col("hops").cast("int"), "path", "used_proposed")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# the same results; tests compare the jobs above with them.
+
+PROJECT_ROLLUP_SQL = """
+WITH d AS (
+  SELECT project_id, count(*) AS dataset_count, sum(row_count) AS total_rows, sum(byte_size) AS total_bytes,
+         bool_or(row_count = 0) AS has_empty_dataset, max(uploaded_at) AS last_upload_at
+  FROM datasets GROUP BY project_id),
+r AS (
+  SELECT project_id, count(*) FILTER (WHERE status = 'open') AS open_recommendations, max(created_at) AS last_rec_at
+  FROM recommendations GROUP BY project_id)
+SELECT p.project_id, coalesce(d.dataset_count, 0)::BIGINT AS dataset_count,
+       coalesce(d.total_rows, 0)::BIGINT AS total_rows, coalesce(d.total_bytes, 0)::BIGINT AS total_bytes,
+       coalesce(d.has_empty_dataset, false) AS has_empty_dataset, d.last_upload_at,
+       coalesce(r.open_recommendations, 0)::BIGINT AS open_recommendations,
+       greatest(p.last_opened_at, d.last_upload_at, r.last_rec_at) AS last_activity_at
+FROM projects p LEFT JOIN d USING (project_id) LEFT JOIN r USING (project_id)
+"""
+
+RETENTION_TOPK_SQL = """
+SELECT rec_id, project_id, created_at, rank::INTEGER AS rank FROM (
+  SELECT rec_id, project_id, created_at,
+         row_number() OVER (PARTITION BY project_id ORDER BY created_at DESC, rec_id DESC) AS rank
+  FROM recommendations) t
+WHERE rank > 25
+"""
+
+ACTIVE_PROJECTS_SQL = """
+SELECT project_id, owner_id, last_opened_at FROM projects p
+WHERE NOT archived AND last_opened_at IS NOT NULL
+  AND last_opened_at >= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 60 DAY
+  AND EXISTS (SELECT 1 FROM datasets d WHERE d.project_id = p.project_id)
+"""
+
+DUPLICATE_UPLOADS_SQL = """
+SELECT project_id, content_hash, count(*)::BIGINT AS copies, list_sort(list(dataset_id)) AS dataset_ids,
+       min(uploaded_at) AS first_upload_at
+FROM datasets GROUP BY project_id, content_hash HAVING count(*) >= 2
+"""
+
+LATEST_PER_GROUP_SQL = """
+SELECT project_id, dataset_id, file_name, uploaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY project_id ORDER BY uploaded_at DESC, dataset_id DESC) AS rn
+  FROM datasets) t
+WHERE rn = 1
+"""
+
+SIMILAR_SCHEMAS_SQL = """
+SELECT project_id, left_dataset_id, right_dataset_id, jaccard FROM (
+  SELECT a.project_id, a.dataset_id AS left_dataset_id, b.dataset_id AS right_dataset_id,
+         len(list_intersect(list_distinct(a.column_names), list_distinct(b.column_names)))::DOUBLE
+         / len(list_distinct(list_concat(a.column_names, b.column_names)))::DOUBLE AS jaccard
+  FROM datasets a JOIN datasets b ON a.project_id = b.project_id AND a.dataset_id < b.dataset_id
+  WHERE len(a.column_names) > 0 AND len(b.column_names) > 0) t
+WHERE jaccard > 0.7
+"""
+
+RECOMMENDATIONS_OPEN_SQL = """
+WITH ranked AS (
+  SELECT *, CASE priority WHEN 'high' THEN 3 WHEN 'medium' THEN 2 WHEN 'low' THEN 1 ELSE 0 END AS p
+  FROM recommendations WHERE status = 'open'),
+best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY project_id, rec_type, product_code
+                                 ORDER BY p DESC, created_at DESC, rec_id DESC) AS rn
+    FROM ranked) t WHERE rn = 1)
+SELECT rec_id, project_id, rec_type, product_code, priority, created_at,
+       row_number() OVER (PARTITION BY project_id ORDER BY p DESC, created_at DESC, rec_id DESC)::INTEGER
+         AS list_position
+FROM best
+"""
+
+CANDIDATE_EDGES_SQL = """
+WITH e AS (
+  SELECT *, least(left_dataset_id, right_dataset_id) AS a, greatest(left_dataset_id, right_dataset_id) AS b
+  FROM relationships),
+rej AS (SELECT DISTINCT project_id, a, b FROM e WHERE status = 'rejected'),
+el AS (
+  SELECT e.*, CASE WHEN status = 'confirmed' THEN confidence + 1 ELSE confidence END AS score FROM e
+  WHERE (status = 'confirmed' OR (status = 'proposed' AND band = 'high'))
+    AND NOT EXISTS (SELECT 1 FROM rej WHERE rej.project_id = e.project_id AND rej.a = e.a AND rej.b = e.b)),
+best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY project_id, a, b ORDER BY score DESC, edge_id) AS rn FROM el) t
+  WHERE rn = 1)
+SELECT project_id, edge_id, left_dataset_id, right_dataset_id, score,
+       row_number() OVER (PARTITION BY project_id ORDER BY score DESC, edge_id)::INTEGER AS rank
+FROM best
+"""
