@@ -12,6 +12,7 @@ from lodestar.jobs.inputs import CAMPAIGN_NUMERIC, CAMPAIGN_TEXT, table
 from lodestar.operators import profile as prof
 from lodestar.operators.aggregate import crosstab_counts, quantile_summary, top_values_per_column
 from lodestar.operators.grain import table_quality
+from lodestar.operators.quantiles import percentile_columns
 from lodestar.plans.pivot import Measure, PivotSpec, build_pivot, is_rate_column
 
 log = logging.getLogger(__name__)
@@ -116,14 +117,14 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_if("present").alias("non_null"),
         F.count_distinct(value).alias("distinct"),
         F.min("x").alias("min_value"), F.max("x").alias("max_value"), F.avg("x").alias("mean"),
-        F.percentile(F.col("x"), F.array(F.lit(0.5), F.lit(0.05), F.lit(0.95))).alias("q"),
         F.stddev_samp("x").alias("std"))
+    q = percentile_columns(long.where(F.col("column_name").isin(CAMPAIGN_NUMERIC)), "column_name", "x",
+                           {"median": 0.5, "p05": 0.05, "p95": 0.95})
     names = prof.ordered_names(camp, cols)
-    return names.join(agg, "column_name").orderBy("pos").select(
+    return names.join(agg, "column_name").join(q, "column_name", "left").orderBy("pos").select(
         "column_name", "non_null",
         (F.lit(100.0) * (F.col("rows") - F.col("non_null")) / F.col("rows")).alias("missing_pct"),
-        "distinct", "min_value", "max_value", "mean", F.col("q")[0].alias("median"), "std",
-        F.col("q")[1].alias("p05"), F.col("q")[2].alias("p95"))
+        "distinct", "min_value", "max_value", "mean", "median", "std", "p05", "p95")
 
 
 def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,3 +305,29 @@ SELECT column_name, n, mean, std, anomalies, anomalies::DOUBLE / n AS share,
        row_number() OVER (ORDER BY anomalies DESC, column_name)::INTEGER AS rank
 FROM a WHERE anomalies > 0
 """
+
+PROFILE_TOP_VALUES_SQL = """
+WITH u AS (
+  SELECT column_name, v FROM (UNPIVOT (SELECT campaign_id, campaign_name, channel, status, region, budget FROM campaigns)
+    ON campaign_id, campaign_name, channel, status, region, budget INTO NAME column_name VALUE v) t),
+c AS (SELECT column_name, v AS value, count(*) AS rows FROM u GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value) AS rank,
+             sum(rows) OVER (PARTITION BY column_name) AS nn FROM c)
+SELECT column_name, rank::INTEGER AS rank, value, rows::BIGINT AS rows, rows::DOUBLE / nn AS share FROM r WHERE rank <= 5
+"""
+
+OUTLIER_REPORT_SQL = """
+WITH u AS (
+  SELECT column_name, x FROM (UNPIVOT (
+    SELECT spend::DOUBLE AS spend, impressions::DOUBLE AS impressions, clicks::DOUBLE AS clicks,
+           leads::DOUBLE AS leads, conversions::DOUBLE AS conversions, ctr::DOUBLE AS ctr, cpl::DOUBLE AS cpl,
+           conversion_rate::DOUBLE AS conversion_rate FROM campaigns)
+    ON spend, impressions, clicks, leads, conversions, ctr, cpl, conversion_rate INTO NAME column_name VALUE x) t),
+q AS (SELECT column_name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM u GROUP BY 1),
+f AS (SELECT column_name, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q)
+SELECT f.column_name, lower, upper, count(*) FILTER (WHERE x < lower OR x > upper)::BIGINT AS outliers,
+       100.0 * count(*) FILTER (WHERE x < lower OR x > upper) / count(*) AS outlier_pct,
+       min(x) FILTER (WHERE x < lower OR x > upper) AS min_outlier,
+       max(x) FILTER (WHERE x < lower OR x > upper) AS max_outlier
+FROM f JOIN u USING (column_name) GROUP BY f.column_name, lower, upper
+"""

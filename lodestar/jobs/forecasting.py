@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodestar.jobs.inputs import table
 from lodestar.operators import series as S
+from lodestar.operators.quantiles import exact_percentiles
 
 KEY = "project_id"
 HORIZON = 6
@@ -123,8 +124,9 @@ def adf(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_fill_median(spark: SparkSession, data_dir: str, cap: float = 0.5) -> DataFrame:
     """Fill missing average deal sizes with the column median unless more than half are missing."""
     kpi = table(spark, data_dir, "kpi_months")
-    stats = kpi.agg((F.count_if(F.col("avg_deal_size").isNull()) / F.count(F.lit(1))).alias("missing"),
-                    F.median("avg_deal_size").alias("median")).first()
+    missing = kpi.agg((F.count_if(F.col("avg_deal_size").isNull()) / F.count(F.lit(1))).alias("missing")).first()[0]
+    med = exact_percentiles(kpi.select(F.lit(1).alias("g"), "avg_deal_size"), "g", "avg_deal_size", [0.5]).first()
+    stats = {"missing": missing, "median": med["value"] if med is not None else None}
     fill = stats["missing"] is not None and stats["missing"] <= cap and stats["median"] is not None
     was = F.col("avg_deal_size").isNull() & F.lit(bool(fill))
     value = F.when(was, F.lit(stats["median"])).otherwise(F.col("avg_deal_size"))

@@ -77,7 +77,7 @@ def append_recommendations(new_rows: DataFrame, target_path: str, as_of) -> int:
 
 # Reference SQL (DuckDB): signals from an explicitly gap-filled daily series and a
 # least-squares fit over it (the job itself uses the closed form without gap filling).
-INVENTORY_PRODUCTS_SQL = """
+INVENTORY_SIGNALS_CTE = """
 WITH k AS (SELECT upper(trim(product_code)) AS product_code, move_date, quantity FROM stock_moves
            WHERE quantity IS NOT NULL),
 last_move AS (SELECT max(move_date) AS as_of FROM k),
@@ -90,11 +90,50 @@ s AS (SELECT cal.product_code, cal.day, coalesce(d.q, 0.0) AS q,
 f AS (SELECT product_code, count(*) AS n, avg(q) AS avg_daily,
              coalesce(regr_slope(q, x), 0.0) AS slope, max(day) AS last_day,
              arg_max(q, day) AS last_day_qty FROM s GROUP BY 1),
-g AS (SELECT *, avg_daily - slope * (n - 1) / 2.0 AS intercept FROM f)
-SELECT product_code, n::INTEGER AS history_days, avg_daily, slope, intercept,
-       ((SELECT as_of FROM last_move) - last_day)::INTEGER AS days_since_last_activity, last_day_qty,
-       7 * intercept + slope * (7 * n + 21) AS next_7_days,
-       14 * intercept + slope * (14 * n + 91) AS next_14_days,
-       30 * intercept + slope * (30 * n + 435) AS next_30_days
-FROM g
+g AS (SELECT *, avg_daily - slope * (n - 1) / 2.0 AS intercept FROM f),
+signals AS (
+  SELECT product_code, n::INTEGER AS history_days, avg_daily, slope, intercept,
+         ((SELECT as_of FROM last_move) - last_day)::INTEGER AS days_since_last_activity, last_day_qty,
+         7 * intercept + slope * (7 * n + 21) AS next_7_days,
+         14 * intercept + slope * (14 * n + 91) AS next_14_days,
+         30 * intercept + slope * (30 * n + 435) AS next_30_days
+  FROM g),
+risk AS (
+  SELECT product_code, last_day_qty AS stock_remaining, avg_daily AS avg_daily_outflow,
+         last_day_qty / avg_daily AS days_to_zero
+  FROM signals WHERE avg_daily > 0 AND last_day_qty / avg_daily <= 14),
+tiers AS (
+  SELECT product_code, days_since_last_activity,
+         CASE WHEN days_since_last_activity > 120 THEN 'bundle_clearance'
+              WHEN days_since_last_activity > 90 THEN 'deep_discount' ELSE 'light_discount' END AS tier,
+         CASE WHEN days_since_last_activity > 120 THEN NULL
+              WHEN days_since_last_activity > 90 THEN 30 ELSE 20 END::INTEGER AS discount_pct,
+         avg_daily
+  FROM signals WHERE days_since_last_activity > 60),
+rules AS (
+  SELECT 'investigate' AS rec_type, product_code, 'high' AS priority, 0.7 AS confidence, 14 AS deadline_days
+  FROM signals WHERE slope < 0
+  UNION ALL
+  SELECT 'reorder', product_code, CASE WHEN days_to_zero <= 3 THEN 'high' ELSE 'medium' END,
+         CASE WHEN days_to_zero <= 3 THEN 0.85 ELSE 0.7 END, greatest(1, trunc(days_to_zero))::INTEGER FROM risk
+  UNION ALL
+  SELECT 'discount', product_code, CASE WHEN tier = 'deep_discount' THEN 'high' ELSE 'medium' END,
+         CASE WHEN tier = 'deep_discount' THEN 0.65 ELSE 0.55 END, 14 FROM tiers
+  WHERE tier IN ('light_discount', 'deep_discount')
+  UNION ALL
+  SELECT CASE WHEN avg_daily > 0 THEN 'bundle' ELSE 'clearance' END, product_code,
+         CASE WHEN avg_daily > 0 THEN 'medium' ELSE 'high' END, CASE WHEN avg_daily > 0 THEN 0.55 ELSE 0.7 END,
+         CASE WHEN avg_daily > 0 THEN 21 ELSE 30 END FROM tiers WHERE tier = 'bundle_clearance'
+  UNION ALL
+  SELECT 'promote', product_code, 'medium', 0.6, 14 FROM signals
+  WHERE slope > 0 AND days_since_last_activity <= 7 AND history_days >= 7
+    AND product_code NOT IN (SELECT product_code FROM risk))
 """
+
+INVENTORY_PRODUCTS_SQL = INVENTORY_SIGNALS_CTE + "SELECT * FROM signals"
+INVENTORY_DECLINING_SQL = INVENTORY_SIGNALS_CTE + "SELECT product_code, slope FROM signals WHERE slope < 0"
+INVENTORY_STOCKOUT_SQL = INVENTORY_SIGNALS_CTE + "SELECT * FROM risk"
+INVENTORY_DISCOUNT_TIER_SQL = INVENTORY_SIGNALS_CTE + \
+    "SELECT product_code, days_since_last_activity, tier, discount_pct FROM tiers"
+RECOMMENDATION_RULES_SQL = INVENTORY_SIGNALS_CTE + \
+    "SELECT rec_type, product_code, priority, confidence::DOUBLE AS confidence, deadline_days::INTEGER AS deadline_days FROM rules"

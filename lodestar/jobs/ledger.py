@@ -129,3 +129,37 @@ SELECT value, rows, rank::INTEGER AS rank FROM (
   FROM ledger_lines WHERE cost_center IS NOT NULL GROUP BY cost_center) t
 WHERE rank <= 5
 """
+
+DETECT_GRAIN_SQL = """
+WITH c AS (
+  SELECT (SELECT count(*) FROM ledger_lines) AS total_rows,
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM ledger_lines) t) AS distinct_full),
+k AS (
+  SELECT 0 AS pos, ['line_id'] AS columns, (SELECT count(*) FROM (SELECT DISTINCT line_id FROM ledger_lines) t) AS d
+  UNION ALL SELECT 1, ['doc_number'], (SELECT count(*) FROM (SELECT DISTINCT doc_number FROM ledger_lines) t)
+  UNION ALL SELECT 2, ['doc_number', 'line_no'],
+                   (SELECT count(*) FROM (SELECT DISTINCT doc_number, line_no FROM ledger_lines) t)
+  UNION ALL SELECT 3, ['company_code', 'doc_number'],
+                   (SELECT count(*) FROM (SELECT DISTINCT company_code, doc_number FROM ledger_lines) t)
+  UNION ALL SELECT 4, ['line_id', 'loaded_at'],
+                   (SELECT count(*) FROM (SELECT DISTINCT line_id, loaded_at FROM ledger_lines) t)),
+u AS (SELECT k.*, c.*, k.d = c.total_rows AS is_unique FROM k, c)
+SELECT columns, d::BIGINT AS distinct_rows, total_rows::BIGINT AS total_rows, is_unique AS "unique",
+       coalesce(pos = (SELECT min(pos) FROM u WHERE is_unique), false) AS is_grain,
+       (total_rows - distinct_full)::BIGINT AS duplicate_rows
+FROM u
+"""
+
+DETECT_AMBIGUOUS_DATES_SQL = """
+WITH t AS (SELECT regexp_extract(trim(posting_date), '^([0-9]{1,2})([/.-])([0-9]{1,2})([/.-])[0-9]{4}$',
+                                 ['a', 's1', 'b', 's2']) AS m
+           FROM ledger_lines),
+s AS (SELECT m['a']::INTEGER AS a, m['b']::INTEGER AS b FROM t WHERE m['a'] <> '' AND m['s1'] = m['s2']),
+c AS (SELECT count(*)::BIGINT AS shaped_values, count(*) FILTER (WHERE a > 12)::BIGINT AS first_over_12,
+             count(*) FILTER (WHERE b > 12)::BIGINT AS second_over_12,
+             count(*) FILTER (WHERE a <= 12 AND b <= 12)::BIGINT AS both_le_12 FROM s)
+SELECT *, shaped_values >= 5 AND first_over_12 = 0 AND second_over_12 = 0 AS ambiguous,
+       CASE WHEN first_over_12 > 0 AND second_over_12 = 0 THEN 'day_first'
+            WHEN second_over_12 > 0 AND first_over_12 = 0 THEN 'month_first' ELSE 'unknown' END AS likely_order
+FROM c
+"""

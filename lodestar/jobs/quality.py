@@ -210,3 +210,15 @@ SELECT metric, previous, current, change_pct,
        row_number() OVER (ORDER BY abs(change_pct) DESC NULLS LAST, metric)::INTEGER AS order_rank
 FROM x
 """
+
+PARETO_SQL = """
+WITH t AS (SELECT upper(trim(product_code)) AS product_code, coalesce(sum(quantity), 0)::DOUBLE AS total
+           FROM stock_moves GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY total DESC, product_code) AS rank,
+             sum(total) OVER (ORDER BY total DESC, product_code ROWS UNBOUNDED PRECEDING) / sum(total) OVER ()
+               AS cum_share FROM t),
+k AS (SELECT min(rank) AS k80, (SELECT count(*) FROM t) AS products FROM r WHERE cum_share >= 0.8)
+SELECT product_code, total, rank::INTEGER AS rank, cum_share, coalesce(rank <= k80, false) AS in_head,
+       coalesce(k80 <= 0.3 * products, false) AS pareto_holds
+FROM r, k
+"""

@@ -203,3 +203,22 @@ SELECT left_rows::BIGINT AS left_rows, left_keys::BIGINT AS left_keys, right_row
        CASE WHEN cardinality = 'N:N' THEN 'error' WHEN mean_fanout > 5 THEN 'warning' ELSE 'ok' END AS verdict
 FROM c
 """
+
+_NORMALISED_KEY = """CASE WHEN regexp_replace(trim({c}), '^([0-9]+)\\.0$', '\\1') IN ('', 'nan', 'None') THEN NULL
+          ELSE regexp_replace(trim({c}), '^([0-9]+)\\.0$', '\\1') END"""
+
+UNMATCHED_KEYS_SQL = f"""
+WITH l AS (SELECT {_NORMALISED_KEY.format(c='gl_account')} AS gl_account FROM ledger_lines),
+c AS (SELECT {_NORMALISED_KEY.format(c='gl_account')} AS k FROM gl_accounts)
+SELECT gl_account, count(*)::BIGINT AS lines FROM l
+WHERE gl_account IS NULL OR gl_account NOT IN (SELECT k FROM c WHERE k IS NOT NULL)
+GROUP BY gl_account
+"""
+
+JOIN_NORMALISED_KEYS_SQL = f"""
+WITH l AS (SELECT line_id, gl_account AS ledger_account, {_NORMALISED_KEY.format(c='gl_account')} AS k FROM ledger_lines),
+c AS (SELECT gl_account, account_type, {_NORMALISED_KEY.format(c='gl_account')} AS k FROM gl_accounts)
+SELECT l.line_id, l.ledger_account, c.gl_account, c.account_type, (l.k IS NOT NULL AND c.k IS NOT NULL
+       AND l.line_id IS NOT NULL AND c.gl_account IS NOT NULL) AS matched
+FROM l FULL OUTER JOIN c ON l.k = c.k
+"""

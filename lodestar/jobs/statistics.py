@@ -9,6 +9,7 @@ from lodestar.functions.distributions import chi2_test_p, f_test_p, t_test_p
 from lodestar.functions.parse import add_parsed
 from lodestar.jobs.inputs import table
 from lodestar.operators.aggregate import crosstab_counts
+from lodestar.operators.quantiles import exact_percentiles
 
 DRIVER_CANDIDATES = ["budget", "spend", "impressions", "clicks", "leads", "ctr", "cpl", "conversion_rate"]
 
@@ -149,7 +150,9 @@ def regression_band(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], "campaign_id string, predicted double, lower double, upper double")
     pred = F.lit(fit["intercept"]) + F.lit(fit["slope"]) * F.col("leads").cast("double")
     resid = F.col("conversions").cast("double") - pred
-    q = camp.agg(F.percentile(resid, F.array(F.lit(0.025), F.lit(0.975))).alias("q")).first()["q"]
+    band = {r.p: r.value for r in exact_percentiles(camp.select(F.lit(1).alias("g"), resid.alias("e")), "g", "e",
+                                                     [0.025, 0.975]).collect()}
+    q = [band[0.025], band[0.975]]
     return camp.select("campaign_id", pred.alias("predicted"), (pred + F.lit(q[0])).alias("lower"),
                        (pred + F.lit(q[1])).alias("upper"))
 
@@ -242,3 +245,25 @@ SELECT class, precision, recall, f1, support::BIGINT AS support, accuracy FROM f
 UNION ALL
 SELECT '__macro__', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT, max(accuracy) FROM f, acc
 """
+
+RESIDUAL_SUMMARY_SQL = """
+WITH r AS (SELECT clicks::DOUBLE AS x, leads::DOUBLE AS y FROM campaigns WHERE clicks IS NOT NULL AND leads IS NOT NULL),
+f AS (SELECT regr_slope(y, x) AS b, regr_intercept(y, x) AS a FROM r),
+e AS (SELECT y, y - (a + b * x) AS res FROM r, f)
+SELECT (SELECT count(*) FROM r)::BIGINT AS n, b AS slope, a AS intercept, avg(res) AS residual_mean,
+       stddev_samp(res) AS residual_std, max(abs(res)) AS max_abs_residual,
+       CASE WHEN var_pop(y) * count(*) > 0 THEN 1 - sum(res * res) / (var_pop(y) * count(*)) END AS r2
+FROM e, f GROUP BY a, b
+"""
+
+WHAT_IF_SQL = """
+WITH r AS (SELECT leads::DOUBLE AS x, conversions::DOUBLE AS y FROM campaigns
+           WHERE leads IS NOT NULL AND conversions IS NOT NULL),
+f AS (SELECT count(*) AS n, regr_slope(y, x) AS b, regr_intercept(y, x) AS a, regr_sxx(y, x) AS sxx,
+             avg(x) AS m FROM r),
+s AS (SELECT f.*, sh.s, m * (1 + sh.s / 100.0) AS fv FROM f, (VALUES (-25), (-10), (10), (25)) sh(s)
+      WHERE n >= 10 AND sxx > 0)
+SELECT s::INTEGER AS shift_pct, fv AS feature_value, a + b * fv AS predicted, (a + b * fv) - (a + b * m) AS change,
+       CASE WHEN a + b * m <> 0 THEN 100 * ((a + b * fv) - (a + b * m)) / abs(a + b * m) END AS change_pct
+FROM s
+"""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.jobs.inputs import table
 from lodestar.operators.grain import fingerprint
 from lodestar.operators.graph import bfs_levels, bfs_paths, undirected
+from lodestar.operators.ordering import rank_within_groups
 from lodestar.operators.setsim import jaccard_pairs
 
 
@@ -43,9 +44,8 @@ def project_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_topk(spark: SparkSession, data_dir: str, keep: int = 25) -> DataFrame:
     """Recommendations beyond the newest `keep` per project: the rows retention removes."""
-    recs = table(spark, data_dir, "recommendations")
-    w = Window.partitionBy("project_id").orderBy(F.col("created_at").desc(), F.col("rec_id").desc())
-    ranked = recs.select("rec_id", "project_id", "created_at", F.row_number().over(w).cast("int").alias("rank"))
+    recs = table(spark, data_dir, "recommendations").select("rec_id", "project_id", "created_at")
+    ranked = rank_within_groups(recs, ["project_id"], [F.col("created_at").desc(), F.col("rec_id").desc()])
     return ranked.where(F.col("rank") > keep)
 
 
@@ -95,9 +95,8 @@ def recommendations_open(spark: SparkSession, data_dir: str, status: str = "open
     best = recs.groupBy("project_id", "rec_type", "product_code").agg(
         F.max_by(F.struct("rec_id", "priority", "created_at"), order_key).alias("b"))
     flat = best.select("b.rec_id", "project_id", "rec_type", "product_code", "b.priority", "b.created_at")
-    w = Window.partitionBy("project_id").orderBy(priority_rank().desc(), F.col("created_at").desc(),
-                                                 F.col("rec_id").desc())
-    return flat.select("*", F.row_number().over(w).cast("int").alias("list_position"))
+    return rank_within_groups(flat, ["project_id"], [priority_rank().desc(), F.col("created_at").desc(),
+                                                     F.col("rec_id").desc()], "list_position")
 
 
 def candidate_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +113,7 @@ def candidate_edges(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by(F.struct("edge_id", "left_dataset_id", "right_dataset_id", "score"),
                  F.struct(F.col("score"), (-F.col("edge_id")).alias("neg_id"))).alias("e"))
     flat = best.select("project_id", "e.edge_id", "e.left_dataset_id", "e.right_dataset_id", "e.score")
-    w = Window.partitionBy("project_id").orderBy(F.col("score").desc(), F.col("edge_id"))
-    return flat.select("*", F.row_number().over(w).cast("int").alias("rank"))
+    return rank_within_groups(flat, ["project_id"], [F.col("score").desc(), F.col("edge_id")])
 
 
 def _usable_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,3 +234,16 @@ SELECT project_id, edge_id, left_dataset_id, right_dataset_id, score,
        row_number() OVER (PARTITION BY project_id ORDER BY score DESC, edge_id)::INTEGER AS rank
 FROM best
 """
+
+REACHABLE_TABLES_SQL = """
+WITH RECURSIVE e AS (
+  SELECT project_id, left_dataset_id AS src, right_dataset_id AS dst FROM relationships WHERE status <> 'rejected'
+  UNION SELECT project_id, right_dataset_id, left_dataset_id FROM relationships WHERE status <> 'rejected'),
+e2 AS (SELECT * FROM e WHERE src <> dst),
+starts AS (SELECT project_id, min(src) AS node FROM e2 GROUP BY project_id),
+walk(project_id, node, hops) AS (
+  SELECT project_id, node, 0 FROM starts
+  UNION SELECT w.project_id, e2.dst, w.hops + 1 FROM walk w JOIN e2 ON e2.project_id = w.project_id AND e2.src = w.node
+        WHERE w.hops < 64)
+SELECT project_id, node AS dataset_id, min(hops)::INTEGER AS hops FROM walk GROUP BY project_id, node
+"""

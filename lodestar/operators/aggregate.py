@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.operators.quantiles import percentile_columns
+
 
 def top_values(df: DataFrame, column: str, k: int) -> DataFrame:
     """The k most frequent non-null values (ties by smaller value): value, rows, rank.
@@ -87,17 +89,15 @@ def crosstab_counts(df: DataFrame, a: str, b: str) -> DataFrame:
 def quantile_summary(df: DataFrame, columns: list[str]) -> DataFrame:
     """min, q1, median, q3, max and count of non-null values per numeric column.
 
-    Quantiles interpolate linearly between order statistics (Spark's exact
-    `percentile`). All columns are computed in one aggregate over one scan.
+    Quantiles interpolate linearly between order statistics, computed with
+    the bounded-memory exact method of `operators.quantiles` over the cells
+    laid out long (one group per column).
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [F.min(x).alias(f"mn{i}"), F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-                 .alias(f"q{i}"), F.max(x).alias(f"mx{i}"), F.count(x).alias(f"n{i}")]
-    one = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"mn{i}").alias("min_value"),
-                              F.col(f"q{i}")[0].alias("q1"), F.col(f"q{i}")[1].alias("median"),
-                              F.col(f"q{i}")[2].alias("q3"), F.col(f"mx{i}").alias("max_value"),
-                              F.col(f"n{i}").alias("count")) for i, c in enumerate(columns)])
-    return one.select(F.inline(rows))
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in columns
+    ])).alias("v")).select("v.*")
+    basic = long.groupBy("column_name").agg(F.min("x").alias("min_value"), F.max("x").alias("max_value"),
+                                            F.count("x").alias("count"))
+    q = percentile_columns(long, "column_name", "x", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    return basic.join(q, "column_name", "left").select(
+        "column_name", "min_value", "q1", "median", "q3", "max_value", "count")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.operators.materialise import materialise
+from lodestar.operators.quantiles import percentile_columns
 from lodestar.functions.parse import (STATUS_BAD, STATUS_NULL, STATUS_OK, add_parsed,
                                       currency_markers, marker_order, naive_number)
 
@@ -41,6 +43,8 @@ def amount_column_stats(df: DataFrame, table_name: str, columns: list[str]) -> D
     and task before the shuffle.
     """
     long = add_parsed(long_text(df, columns), "text", "v", "st").withColumn("nv", naive_number(F.col("text")))
+    # Parsed once: the aggregates and the exact median read the narrow result.
+    long = materialise(long.select("column_name", "v", "st", "nv"))
     v, st, nv = F.col("v"), F.col("st"), F.col("nv")
     stats = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("total_rows"),
@@ -50,11 +54,15 @@ def amount_column_stats(df: DataFrame, table_name: str, columns: list[str]) -> D
         F.coalesce(F.sum(v), F.lit(0.0)).alias("parsed_sum"),
         F.min(v).alias("min_value"),
         F.max(v).alias("max_value"),
-        F.median(F.abs(v)).alias("median_abs"),
         F.coalesce(F.sum(nv), F.lit(0.0)).alias("naive_sum"),
         F.count(nv).alias("naive_rows"),
         F.count_if((st == STATUS_OK) & nv.isNull()).alias("rescued_rows"))
-    return stats.select(F.lit(table_name).alias("table_name"), "*")
+    med = percentile_columns(long.select("column_name", F.abs(v).alias("av")), "column_name", "av",
+                             {"median_abs": 0.5})
+    stats = stats.join(med, "column_name", "left")
+    return stats.select(F.lit(table_name).alias("table_name"), "column_name", "total_rows", "ok_rows", "null_rows",
+                        "bad_rows", "parsed_sum", "min_value", "max_value", "median_abs", "naive_sum", "naive_rows",
+                        "rescued_rows")
 
 
 def calc_trace(stats: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.operators.quantiles import most_frequent, percentile_columns
+
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 NUMERIC_TYPES = INTEGER_TYPES + ("float", "double")
 
@@ -44,8 +46,10 @@ def median_fill_step(df: DataFrame, columns: list[str], cap: float = 0.5) -> dic
         return {"type": "fill_values", "values": {}, "skipped": []}
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(columns):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"m{i}"), F.median(F.col(c)).alias(f"v{i}")]
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"m{i}")]
     r = df.agg(*aggs).first()
+    medians = _quantiles(df, columns, {"v": 0.5})
+    r = {**r.asDict(), **{f"v{i}": medians.get(c, {}).get("v") for i, c in enumerate(columns)}}
     values, skipped = {}, []
     types = dict(df.dtypes)
     for i, c in enumerate(columns):
@@ -60,6 +64,15 @@ def median_fill_step(df: DataFrame, columns: list[str], cap: float = 0.5) -> dic
     return {"type": "fill_values", "stat": "median", "values": values, "skipped": skipped}
 
 
+def _quantiles(df: DataFrame, columns: list[str], probs: dict[str, float]) -> dict[str, dict]:
+    """Exact quantiles of several columns, bounded memory per task: {column: {name: value}}."""
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in columns
+    ])).alias("v")).select("v.*")
+    rows = percentile_columns(long, "column_name", "x", probs).collect()
+    return {r["column_name"]: {k: r[k] for k in probs} for r in rows}
+
+
 def round_half_up(v: float) -> float:
     """Round half away from zero (a fractional median filled into an integer column)."""
     return math.floor(v + 0.5) if v >= 0 else -math.floor(-v + 0.5)
@@ -71,8 +84,13 @@ def mode_fill_step(df: DataFrame, columns: list[str], cap: float = 0.5) -> dict:
         return {"type": "fill_values", "values": {}, "skipped": []}
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(columns):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"m{i}"), F.mode(F.col(c), True).alias(f"v{i}")]
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"m{i}")]
     r = df.agg(*aggs).first()
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("x")) for c in columns
+    ])).alias("v")).select("v.*")
+    modes = {m["column_name"]: m["mode"] for m in most_frequent(long, "column_name", "x").collect()}
+    r = {**r.asDict(), **{f"v{i}": modes.get(c) for i, c in enumerate(columns)}}
     values, skipped = {}, []
     for i, c in enumerate(columns):
         missing = r[f"m{i}"]
@@ -89,15 +107,12 @@ def iqr_clip_step(df: DataFrame, columns: list[str], k: float = 1.5, max_share:
     """Fences per column and whether clipping applies (outliers rare, IQR non-zero)."""
     if not columns:
         return {"type": "clip", "bounds": {}, "report": {}}
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs.append(F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).alias(f"q{i}"))
-        aggs.append(F.count(x).alias(f"n{i}"))
-    r = df.agg(*aggs).first()
+    r = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    quartiles = _quantiles(df, columns, {"q1": 0.25, "q3": 0.75})
     fences = {}
     for i, c in enumerate(columns):
-        q = r[f"q{i}"]
+        qq = quartiles.get(c)
+        q = None if qq is None else (qq["q1"], qq["q3"])
         if q is None or q[0] is None or q[1] == q[0]:
             continue
         iqr = q[1] - q[0]

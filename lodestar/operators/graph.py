@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.operators.materialise import materialise
+
 
 def undirected(edges: DataFrame, a: str = "left_dataset_id", b: str = "right_dataset_id") -> DataFrame:
     """(project_id, src, dst) in both directions, self loops dropped, duplicates removed."""
@@ -22,21 +24,8 @@ def undirected(edges: DataFrame, a: str = "left_dataset_id", b: str = "right_dat
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise one BFS level and cut its lineage.
-
-    Uses the checkpoint folder the session names (`spark.checkpoint.dir`);
-    without one the level is persisted instead.
-    """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if folder and sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(folder)
-    if sc.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
-    out = df.persist()
-    out.count()
-    return out
+    """Materialise one BFS level and cut its lineage (checkpoint folder of the session)."""
+    return materialise(df)
 
 
 def _expand(frontier: DataFrame, edges: DataFrame) -> DataFrame:

@@ -33,3 +33,22 @@ def rank_and_running_sum(df: DataFrame, order: list[Column], value: str) -> Data
     return out.select(*[c for c in df.columns],
                       (F.col("__lrank") + F.col("__coff")).cast("int").alias("rank"),
                       (F.col("__lsum") + F.col("__soff")).alias("running"))
+
+
+def rank_within_groups(df: DataFrame, group: list[str], order: list[Column], name: str = "rank") -> DataFrame:
+    """1-based row number within each group by `order`, safe for a group holding most of the rows.
+
+    The rows are range-partitioned on (group, order), so a large group spans
+    several balanced partitions; each piece is numbered locally, and the
+    offset of a piece is the row count of the same group's pieces in earlier
+    partitions (a window over the small per-piece count table).
+    """
+    keys = [F.col(g) for g in group]
+    sorted_df = df.orderBy(*keys, *order).withColumn("__pid", F.spark_partition_id())
+    local = sorted_df.select("*", F.row_number().over(
+        Window.partitionBy("__pid", *group).orderBy(*order)).alias("__lrank")).persist()
+    pieces = local.groupBy("__pid", *group).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("__pid", *group, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    out = local.join(offsets, ["__pid", *group])
+    return out.select(*df.columns, (F.col("__lrank") + F.col("__off")).cast("int").alias(name))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.operators.quantiles import most_frequent, percentile_columns
+
 
 def long_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, x double) for every cell of the numeric columns, nulls kept."""
@@ -42,14 +44,14 @@ def moments(long: DataFrame) -> DataFrame:
         F.stddev_samp(x).alias("std"), F.var_samp(x).alias("variance"),
         F.var_pop(x).alias("m2"),
         F.min(x).alias("min_value"), F.max(x).alias("max_value"),
-        F.percentile(x, F.array(F.lit(0.05), F.lit(0.25), F.lit(0.5), F.lit(0.75), F.lit(0.95))).alias("q"),
-        F.mode(x, True).alias("mode"),
         F.skewness(x).alias("g1"), F.kurtosis(x).alias("g2"))
+    q = percentile_columns(long, "column_name", "x",
+                           {"p05": 0.05, "q1": 0.25, "median": 0.5, "q3": 0.75, "p95": 0.95})
+    agg = agg.join(q, "column_name", "left").join(most_frequent(long, "column_name", "x"), "column_name", "left")
     n = F.col("n").cast("double")
     m2_zero = F.col("m2").isNull() | (F.col("m2") == 0)
     return agg.select(
-        "*", F.col("q")[0].alias("p05"), F.col("q")[1].alias("q1"), F.col("q")[2].alias("median"),
-        F.col("q")[3].alias("q3"), F.col("q")[4].alias("p95"),
+        "*",
         corrected_skew(n, F.col("g1"), m2_zero).alias("skew"),
         corrected_kurtosis(n, F.col("g2"), m2_zero).alias("kurtosis"),
         m2_zero.alias("constant"))
@@ -86,11 +88,11 @@ def dagostino_k2(n: Column, g1: Column, g2: Column) -> Column:
 
 def outlier_fences(long: DataFrame, k: float = 1.5) -> DataFrame:
     """Per column: q1, q3 and the k x IQR fences."""
-    q = long.groupBy("column_name").agg(
-        F.percentile(F.col("x"), F.array(F.lit(0.25), F.lit(0.75))).alias("q"), F.count("x").alias("n"))
-    iqr = F.col("q")[1] - F.col("q")[0]
-    return q.select("column_name", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"),
-                    (F.col("q")[0] - k * iqr).alias("lower"), (F.col("q")[1] + k * iqr).alias("upper"))
+    q = percentile_columns(long, "column_name", "x", {"q1": 0.25, "q3": 0.75})
+    n = long.groupBy("column_name").agg(F.count("x").alias("n"))
+    iqr = F.col("q3") - F.col("q1")
+    return n.join(q, "column_name", "left").select(
+        "column_name", "n", "q1", "q3", (F.col("q1") - k * iqr).alias("lower"), (F.col("q3") + k * iqr).alias("upper"))
 
 
 def outlier_report(long: DataFrame, k: float = 1.5) -> DataFrame:

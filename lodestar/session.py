@@ -19,6 +19,9 @@ DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Constraint propagation re-derives constraints through every alias of
+    # long expression chains (the amount parser) and dominates planning time.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 

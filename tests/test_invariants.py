@@ -200,3 +200,31 @@ def test_text_jobs(spark, data_root, sf001):
     assert got[2] == ("", 0) and got[3] == ("", 0)
     titles = text.auto_titles(spark, sf001).toPandas()
     assert titles["title"].str.len().max() <= 61
+
+
+def test_rank_within_groups_on_a_hot_group(spark):
+    from pyspark.sql import Window
+    from lodestar.operators.ordering import rank_within_groups
+    # Made-up rows for the test: group 0 holds half of all rows, with ties in the order column.
+    df = spark.range(0, 20000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 50).alias("g"),
+                                      (F.col("id") % 113).alias("o"), F.col("id"))
+    got = {r.id: r.rank for r in rank_within_groups(df, ["g"], [F.col("o").desc(), F.col("id")]).collect()}
+    w = Window.partitionBy("g").orderBy(F.col("o").desc(), F.col("id"))
+    want = {r.id: r.rank for r in df.select("id", F.row_number().over(w).alias("rank")).collect()}
+    assert got == want
+
+
+def test_exact_percentiles_match_spark(spark):
+    from lodestar.operators.quantiles import exact_percentiles, most_frequent
+    # Made-up values for the test: one large group with many ties, one tiny group, one single value.
+    df = spark.range(0, 50000).select(F.when(F.col("id") < 49990, "big").otherwise("tiny").alias("g"),
+                                      (F.col("id") % 1013).cast("double").alias("x"))
+    df = df.unionByName(spark.createDataFrame([("one", 7.0), ("one", None)], "g string, x double"))
+    probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
+    got = {(r.g, r.p): r.value for r in exact_percentiles(df, "g", "x", probs, accuracy=50).collect()}
+    for r in df.groupBy("g").agg(F.percentile("x", F.array(*[F.lit(p) for p in probs])).alias("q")).collect():
+        for p, v in zip(probs, r.q):
+            assert math.isclose(got[(r.g, p)], v), (r.g, p, got[(r.g, p)], v)
+    modes = {r.g: r.mode for r in most_frequent(df, "g", "x").collect()}
+    for r in df.groupBy("g").agg(F.mode("x", True).alias("m")).collect():
+        assert modes[r.g] == r.m
