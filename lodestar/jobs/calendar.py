@@ -125,3 +125,55 @@ cal AS (SELECT unnest(generate_series((SELECT min(week_end) FROM s), (SELECT max
 SELECT cal.week_end, coalesce(s.quantity_sum, 0)::DOUBLE AS quantity_sum, coalesce(s.moves, 0)::BIGINT AS moves
 FROM cal LEFT JOIN s USING (week_end)
 """
+
+# Posting-date text cast to dates in DuckDB terms (accepted shapes only, real days only).
+POSTING_DAYS_CTE = """
+WITH p0 AS (SELECT *, regexp_replace(posting_date, '^\\s+|\\s+$', '', 'g') AS t FROM ledger_lines),
+p1 AS (
+  SELECT *, CASE
+      WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN t
+      WHEN regexp_matches(t, '^[0-9]{4}/[0-9]{2}/[0-9]{2}$') THEN replace(t, '/', '-')
+      WHEN regexp_matches(t, '^[0-9]{8}$') THEN substr(t, 1, 4) || '-' || substr(t, 5, 2) || '-' || substr(t, 7, 2)
+      WHEN regexp_matches(t, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$') OR regexp_matches(t, '^[0-9]{2}[.][0-9]{2}[.][0-9]{4}$')
+           OR regexp_matches(t, '^[0-9]{2}-[0-9]{2}-[0-9]{4}$')
+        THEN substr(t, 7, 4) || '-' || substr(t, 4, 2) || '-' || substr(t, 1, 2) END AS iso FROM p0),
+days AS (SELECT *, try_strptime(iso, '%Y-%m-%d')::DATE AS posting_day FROM p1)
+"""
+
+CAST_POSTING_DATES_SQL = POSTING_DAYS_CTE + """
+SELECT line_id, posting_date, posting_day,
+       CASE WHEN t IS NULL OR t = '' THEN 'empty' WHEN posting_day IS NULL THEN 'bad' ELSE 'ok' END AS date_status
+FROM days
+"""
+
+DATE_GRAINS_SQL = POSTING_DAYS_CTE + """
+, w AS (SELECT line_id, posting_day AS d, (posting_day + ((8 - isodow(posting_day)) % 7) * INTERVAL 1 DAY)::DATE AS e
+        FROM days)
+SELECT line_id, strftime(d, '%Y-%m-%d') AS day,
+       CASE WHEN d IS NOT NULL THEN strftime((e - INTERVAL 6 DAY)::DATE, '%Y-%m-%d') || '/' || strftime(e, '%Y-%m-%d')
+       END AS week,
+       strftime(d, '%Y-%m') AS month, CASE WHEN d IS NOT NULL THEN year(d) || 'Q' || quarter(d) END AS quarter,
+       CAST(year(d) AS VARCHAR) AS year
+FROM w
+"""
+
+DATE_DIMENSION_SQL = POSTING_DAYS_CTE + """
+SELECT DISTINCT posting_day AS day, year(posting_day)::INTEGER AS year, quarter(posting_day)::INTEGER AS quarter,
+       month(posting_day)::INTEGER AS month, isodow(posting_day)::INTEGER AS day_of_week,
+       isodow(posting_day) >= 6 AS is_weekend,
+       (CASE WHEN month(posting_day) >= 4 THEN year(posting_day) + 1 ELSE year(posting_day) END)::INTEGER
+         AS fiscal_year,
+       (floor(((month(posting_day) - 4 + 12) % 12) / 3) + 1)::INTEGER AS fiscal_quarter
+FROM days WHERE posting_day IS NOT NULL
+"""
+
+FISCAL_YEAR_DETECT_SQL = POSTING_DAYS_CTE + """
+, f AS (SELECT regexp_replace(company_code, '^\\s+|\\s+$', '', 'g') AS company, year(posting_day) AS y,
+               month(min(posting_day)) AS m FROM days WHERE posting_day IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT company, m, count(*) AS k FROM f GROUP BY 1, 2),
+best AS (SELECT company, m AS fiscal_start_month FROM (
+           SELECT *, row_number() OVER (PARTITION BY company ORDER BY k DESC, m) AS rn FROM c) t WHERE rn = 1)
+SELECT b.company, b.fiscal_start_month::INTEGER AS fiscal_start_month, count(*)::BIGINT AS years,
+       avg(CASE WHEN f.m = b.fiscal_start_month THEN 1.0 ELSE 0.0 END) AS agreement
+FROM best b JOIN f USING (company) GROUP BY b.company, b.fiscal_start_month
+"""

@@ -331,3 +331,18 @@ SELECT f.column_name, lower, upper, count(*) FILTER (WHERE x < lower OR x > uppe
        max(x) FILTER (WHERE x < lower OR x > upper) AS max_outlier
 FROM f JOIN u USING (column_name) GROUP BY f.column_name, lower, upper
 """
+
+# Completeness and uniqueness of every raw table, one SELECT per table.
+QUALITY_SCORE_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, rows, cells, missing_cells, duplicate_rows,
+       CASE WHEN cells = 0 THEN 100.0 ELSE 100.0 * (cells - missing_cells) / cells END AS completeness,
+       CASE WHEN rows = 0 THEN 100.0 ELSE 100.0 * (rows - duplicate_rows) / rows END AS uniqueness,
+       0.6 * (CASE WHEN cells = 0 THEN 100.0 ELSE 100.0 * (cells - missing_cells) / cells END)
+       + 0.4 * (CASE WHEN rows = 0 THEN 100.0 ELSE 100.0 * (rows - duplicate_rows) / rows END) AS overall
+FROM (WITH s_{t} AS (SELECT coalesce(COLUMNS(*)::VARCHAR, chr(1) || 'null' || chr(1)) FROM {t})
+      SELECT (SELECT count(*) FROM {t})::BIGINT AS rows,
+             count(*)::BIGINT AS cells, count(*) FILTER (WHERE v = chr(1) || 'null' || chr(1))::BIGINT AS missing_cells,
+             ((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) d))::BIGINT
+               AS duplicate_rows
+      FROM (UNPIVOT s_{t} ON COLUMNS(*) INTO NAME c VALUE v) u) q"""
+    for t in QUALITY_TABLES)
