@@ -346,3 +346,30 @@ FROM (WITH s_{t} AS (SELECT coalesce(COLUMNS(*)::VARCHAR, chr(1) || 'null' || ch
                AS duplicate_rows
       FROM (UNPIVOT s_{t} ON COLUMNS(*) INTO NAME c VALUE v) u) q"""
     for t in QUALITY_TABLES)
+
+_CAMPAIGN_NUMERIC_CELLS = """
+WITH u AS (
+  SELECT column_name, x FROM (UNPIVOT (
+    SELECT spend::DOUBLE AS spend, impressions::DOUBLE AS impressions, clicks::DOUBLE AS clicks,
+           leads::DOUBLE AS leads, conversions::DOUBLE AS conversions, ctr::DOUBLE AS ctr, cpl::DOUBLE AS cpl,
+           conversion_rate::DOUBLE AS conversion_rate FROM campaigns)
+    ON spend, impressions, clicks, leads, conversions, ctr, cpl, conversion_rate INTO NAME column_name VALUE x) t)
+"""
+
+NUMERIC_STATS_SQL = _CAMPAIGN_NUMERIC_CELLS + """
+, rows AS (SELECT count(*) AS n_rows FROM campaigns),
+c AS (SELECT column_name, x, count(*) AS k FROM u GROUP BY 1, 2),
+m AS (SELECT column_name, x AS mode FROM (
+        SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY k DESC, x) AS rn FROM c) t WHERE rn = 1),
+s AS (SELECT column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, var_samp(x) AS variance,
+             min(x) AS min_value, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3, max(x) AS max_value FROM u GROUP BY 1),
+mo AS (SELECT u.column_name, avg(power(x - s.mean, 2)) AS m2, avg(power(x - s.mean, 3)) AS m3,
+              avg(power(x - s.mean, 4)) AS m4 FROM u JOIN s USING (column_name) GROUP BY 1)
+SELECT s.column_name, s.n::BIGINT AS count, mean, std, variance, min_value, q1, median, q3, max_value, m.mode,
+       CASE WHEN s.n >= 3 AND m2 > 0 THEN (m3 / power(m2, 1.5)) * sqrt(s.n * (s.n - 1)) / (s.n - 2) END AS skew,
+       CASE WHEN s.n >= 4 AND m2 > 0 THEN (s.n - 1.0) / ((s.n - 2) * (s.n - 3)) * ((s.n + 1) * (m4 / (m2 * m2) - 3) + 6)
+       END AS kurtosis,
+       100.0 * (rows.n_rows - s.n) / rows.n_rows AS missing_pct
+FROM s JOIN mo USING (column_name) JOIN m USING (column_name), rows
+"""
