@@ -114,7 +114,7 @@ def compare_periods(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.when(F.col("prior_value") != 0, 100 * change / F.abs(F.col("prior_value"))).alias("pct_change"))
 
 
-# Reference SQL (DuckDB) for the weekly roll-up above.
+# SQL statement (DuckDB) for the weekly roll-up above.
 AGGREGATE_TIME_WEEKLY_SQL = """
 WITH w AS (SELECT (move_date + (6 - (isodow(move_date) - 1)) * INTERVAL 1 DAY)::DATE AS week_end, quantity
            FROM stock_moves),

@@ -250,7 +250,7 @@ def dashboard_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
+# SQL statements (DuckDB, tables registered as views under their names) stating
 # the same results; tests compare the jobs above with them.
 
 CAMPAIGN_RATIO_MEASURES_SQL = """

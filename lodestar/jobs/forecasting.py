@@ -133,7 +133,7 @@ def clean_fill_median(spark: SparkSession, data_dir: str, cap: float = 0.5) -> D
     return kpi.select(KEY, "month", value.cast("double").alias("avg_deal_size"), was.alias("was_filled"))
 
 
-# Reference SQL (DuckDB) for the closed-form series statistics above.
+# SQL statement (DuckDB) for the closed-form series statistics above.
 
 TREND_DIRECTION_SQL = """
 WITH k AS (SELECT DISTINCT ON (project_id, month) project_id, month, total_revenue FROM kpi_months),

@@ -75,7 +75,7 @@ def append_recommendations(new_rows: DataFrame, target_path: str, as_of) -> int:
     return n
 
 
-# Reference SQL (DuckDB): signals from an explicitly gap-filled daily series and a
+# SQL statement (DuckDB): signals from an explicitly gap-filled daily series and a
 # least-squares fit over it (the job itself uses the closed form without gap filling).
 INVENTORY_SIGNALS_CTE = """
 WITH k AS (SELECT upper(trim(product_code)) AS product_code, move_date, quantity FROM stock_moves

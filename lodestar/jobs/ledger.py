@@ -121,7 +121,7 @@ def detect_ambiguous_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.lit("unknown")).alias("likely_order"))
 
 
-# Reference SQL (DuckDB) stating the same result as value_counts_topk.
+# SQL statement (DuckDB) stating the same result as value_counts_topk.
 VALUE_COUNTS_TOPK_SQL = """
 SELECT value, rows, rank::INTEGER AS rank FROM (
   SELECT cost_center AS value, count(*)::BIGINT AS rows,

@@ -174,7 +174,7 @@ def insights(spark: SparkSession, data_dir: str, limit: int = 8) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB): near pairs by brute force over all row pairs (small tables only).
+# SQL statement (DuckDB): near pairs by brute force over all row pairs (small tables only).
 NEAR_DUPLICATE_ROWS_SQL = """
 WITH r AS (
   SELECT row_number() OVER () AS rid,

@@ -22,7 +22,7 @@ PROPOSAL_TABLES = ["gl_accounts", "ledger_lines", "products", "stock_moves", "re
 def join_normalised_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full outer join of ledger lines and chart of accounts on normalised text keys.
 
-    The chart is a reference table: after a row-count check it is broadcast
+    The chart is a lookup table: after a row-count check it is broadcast
     for the ledger-side left join, and chart rows without a ledger match come
     from an anti join against the ledger's distinct keys. The large ledger is
     scanned once and never shuffled, however skewed its accounts are.
@@ -151,7 +151,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the join checks above.
+# SQL statement (DuckDB) for the join checks above.
 
 JOIN_SIZE_PROJECTION_SQL = """
 WITH l AS (SELECT product_code AS k, count(*) AS n FROM stock_moves GROUP BY 1),

@@ -130,7 +130,7 @@ def page_metrics_import(spark: SparkSession, data_dir: str,
     return normalise(table(spark, data_dir, "page_metrics"), host)
 
 
-# Reference SQL (DuckDB) for the row-wise steps above.
+# SQL statement (DuckDB) for the row-wise steps above.
 
 STEP_MERGE_SQL = """
 SELECT line_id, concat_ws('-', coalesce(company_code, ''), coalesce(doc_number, ''),

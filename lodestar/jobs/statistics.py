@@ -208,7 +208,7 @@ def score_predictions(pairs: DataFrame) -> DataFrame:
     return rows.unionByName(macro)
 
 
-# Reference SQL (DuckDB) for the closed-form results above.
+# SQL statement (DuckDB) for the closed-form results above.
 
 LINEAR_ONE_FEATURE_SQL = """
 WITH r AS (SELECT leads::DOUBLE AS x, conversions::DOUBLE AS y FROM campaigns

@@ -145,7 +145,7 @@ def join_path_multihop(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.unionByName(second).select("project_id", F.col("hops").cast("int"), "path", "used_proposed")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
+# SQL statements (DuckDB, tables registered as views under their names) stating
 # the same results; tests compare the jobs above with them.
 
 PROJECT_ROLLUP_SQL = """
