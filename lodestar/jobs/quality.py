@@ -87,10 +87,25 @@ def daily_pulse_snapshot(spark: SparkSession, data_dir: str, day: str = "2024-12
     return j.select(d.alias("snapshot_date"), "metric", "value", "previous_value", change.alias("change_pct"))
 
 
-def write_snapshot(snapshot: DataFrame, path: str) -> None:
-    """Store a snapshot as one partition per snapshot_date; rerunning a day replaces that partition only."""
+def pulse_anomalies(spark: SparkSession, data_dir: str, day: str = "2024-12-31") -> DataFrame:
+    """z-score flags of the amounts loaded by `day`: count and share beyond 3 standard deviations."""
+    ledger = ledger_with_amounts(spark, data_dir, ["amount_local"])
+    rows = ledger.where(F.col("loaded_at") < F.date_add(F.lit(day).cast("date"), 1).cast("timestamp")) \
+        .select(F.lit("amount_local").alias("column_name"), F.col("amount_local_value").alias("x"))
+    return prof.zscore_counts(rows).select(
+        F.lit(day).cast("date").alias("snapshot_date"), "column_name", "n", "mean", "std", "anomalies",
+        (F.col("anomalies") / F.col("n")).alias("share"))
+
+
+def write_snapshot(snapshot: DataFrame, path: str, anomalies: DataFrame | None = None) -> None:
+    """Store a snapshot as one partition per snapshot_date; rerunning a day replaces that partition only.
+
+    The day's anomaly flags, when given, are stored the same way beside it.
+    """
     snapshot.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    snapshot.write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
+    snapshot.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{path}/metrics")
+    if anomalies is not None:
+        anomalies.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{path}/anomalies")
 
 
 def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ CODE_RE = re.compile(r"(?<![A-Za-z0-9])(" + "|".join(CODES) + r")(?![A-Za-z0-9])
 FLOAT_RE = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 
 
-def reference(text, mode="auto"):
+def by_the_rules(text, mode="auto"):
     """The parsing rules written out step by step in plain Python."""
     if text is None:
         return None, "null_token"
@@ -85,7 +85,7 @@ def test_truth_table(spark, mode):
     df = spark.createDataFrame([(c,) for c in CASES], "s string")
     got = {r.s: (r.v, r.st) for r in add_parsed(df, "s", "v", "st", mode=mode).collect()}
     for c in CASES:
-        want = reference(c, mode)
+        want = by_the_rules(c, mode)
         assert got[c][1] == want[1], (c, got[c], want)
         if want[0] is None:
             assert got[c][0] is None, (c, got[c])
@@ -103,7 +103,7 @@ def test_every_amount_text(spark, data_root, odd_dir, folder):
             texts |= {r[0] for r in df.select(c).distinct().collect()}
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     for r in add_parsed(df, "s", "v", "st").collect():
-        want = reference(r.s)
+        want = by_the_rules(r.s)
         assert r.st == want[1], (r.s, r.v, r.st, want)
         assert (r.v is None and want[0] is None) or math.isclose(r.v, want[0], rel_tol=1e-12), (r.s, r.v, want)
 

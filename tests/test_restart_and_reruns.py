@@ -38,11 +38,13 @@ def test_stream_restart_counts_every_file_once(spark, sf001):
 def test_snapshot_rerun_replaces_its_day(spark, sf001):
     path = _scratch(spark, "snapshots")
     snap = quality.daily_pulse_snapshot(spark, sf001)
-    quality.write_snapshot(snap, path)
-    quality.write_snapshot(snap, path)
+    flags = quality.pulse_anomalies(spark, sf001)
+    quality.write_snapshot(snap, path, flags)
+    quality.write_snapshot(snap, path, flags)
     other = quality.daily_pulse_snapshot(spark, sf001, day="2024-12-30")
     quality.write_snapshot(other, path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.parquet(f"{path}/metrics")
+    assert spark.read.parquet(f"{path}/anomalies").count() == 1
     assert stored.where(F.col("snapshot_date") == "2024-12-31").count() == snap.count()
     assert stored.select("snapshot_date").distinct().count() == 2
 
@@ -62,3 +64,24 @@ def test_recommendation_refresh_is_idempotent(spark, sf001):
         spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(os.path.join(table_dir, f"{name}.parquet"))
     assert new.count() > 0
     assert inventory.refresh_candidates(spark, table_dir).count() == 0
+
+
+def test_typed_ingest_writes_table_and_catalogue_row(spark, sf001):
+    from lodestar.sources.ledger import ingest_ledger
+    typed, catalogue = _scratch(spark, "typed"), _scratch(spark, "catalogue")
+    row = ingest_ledger(spark, f"{sf001}/ledger_lines.parquet", typed, catalogue, dataset_id=1, project_id=2).first()
+    n = spark.read.parquet(f"{sf001}/ledger_lines.parquet").count()
+    assert spark.read.parquet(typed).count() == n == row.row_count
+    assert row.column_types["amount_local"] == "double" and row.column_types["posting_day"] == "date"
+    assert len(row.content_hash) == 64 and "amount_doc" in row.parse_status
+
+
+def test_cleaning_recipe_replays_without_statistics(spark, sf001):
+    from lodestar.operators import clean
+    camp = spark.read.parquet(f"{sf001}/campaigns.parquet")
+    res = clean.clean(camp)
+    again = clean.replay(camp, res.recipe)
+    a = sorted(map(tuple, res.df.collect()), key=repr)
+    b = sorted(map(tuple, again.collect()), key=repr)
+    assert a == b
+    assert res.report[0]["rows_removed"] == camp.count() - camp.dropDuplicates().count()
