@@ -165,3 +165,43 @@ SELECT project_id, month,
        (avg_deal_size IS NULL AND s.missing <= 0.5 AND s.med IS NOT NULL) AS was_filled
 FROM kpi_months, s
 """
+
+# Monthly revenue series, least-squares line and seasonal index per project (DuckDB).
+REVENUE_SERIES_CTE = """
+WITH k AS (SELECT DISTINCT ON (project_id, month) project_id, month, total_revenue AS x FROM kpi_months),
+s AS (SELECT project_id, month, x, (row_number() OVER (PARTITION BY project_id ORDER BY month) - 1)::DOUBLE AS t
+      FROM k),
+fit AS (SELECT project_id, count(*) AS n, regr_slope(x, t) AS b, regr_intercept(x, t) AS a, regr_syy(x, t) AS sst,
+               max(month) AS last_month FROM s GROUP BY 1),
+si_raw AS (SELECT s.project_id, (s.t::INTEGER % 12) AS position, avg(x - (a + b * t)) AS raw
+           FROM s JOIN fit USING (project_id) WHERE fit.n >= 24 GROUP BY 1, 2),
+si AS (SELECT project_id, position, raw - avg(raw) OVER (PARTITION BY project_id) AS seasonal_index FROM si_raw)
+"""
+
+SEASONAL_INDEX_SQL = REVENUE_SERIES_CTE + "SELECT project_id, position::INTEGER AS position, seasonal_index FROM si"
+
+_FORECAST_STEPS = """
+, resid AS (
+  SELECT s.project_id, x - (a + b * t + {season}) AS r
+  FROM s JOIN fit USING (project_id)
+  LEFT JOIN si ON si.project_id = s.project_id AND si.position = s.t::INTEGER % 12 WHERE fit.n >= 8),
+sig AS (SELECT project_id, stddev_pop(r) AS sigma FROM resid GROUP BY 1),
+steps AS (SELECT fit.*, sig.sigma, st.step, (fit.n - 1 + st.step) AS tf
+          FROM fit JOIN sig USING (project_id), range(1, 7) st(step) WHERE fit.n >= 8),
+f AS (SELECT steps.*, a + b * tf + {season} AS forecast FROM steps
+      LEFT JOIN si ON si.project_id = steps.project_id AND si.position = steps.tf % 12)
+"""
+
+FORECAST_SEASONAL_SQL = REVENUE_SERIES_CTE + _FORECAST_STEPS.format(season="coalesce(si.seasonal_index, 0)") + """
+SELECT project_id, step::INTEGER AS step, (last_month + step * INTERVAL 1 MONTH)::DATE AS month, forecast,
+       forecast - 1.96 * sigma AS lower, forecast + 1.96 * sigma AS upper
+FROM f
+"""
+
+FORECAST_LINEAR_SQL = REVENUE_SERIES_CTE + _FORECAST_STEPS.format(season="0") + """
+SELECT project_id, step::INTEGER AS step, (last_month + step * INTERVAL 1 MONTH)::DATE AS month, forecast,
+       forecast - 1.96 * sigma AS lower, forecast + 1.96 * sigma AS upper,
+       CASE WHEN sst > 0 THEN 1 - sigma * sigma * n / sst END AS r2,
+       CASE WHEN b > 0 THEN 'up' WHEN b < 0 THEN 'down' ELSE 'flat' END AS trend
+FROM f
+"""
