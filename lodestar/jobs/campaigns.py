@@ -373,3 +373,35 @@ SELECT s.column_name, s.n::BIGINT AS count, mean, std, variance, min_value, q1,
        100.0 * (rows.n_rows - s.n) / rows.n_rows AS missing_pct
 FROM s JOIN mo USING (column_name) JOIN m USING (column_name), rows
 """
+
+COMPARE_DATASETS_SQL = """
+WITH c AS (SELECT *, CASE year(start_date) WHEN 2023 THEN 'a' WHEN 2024 THEN 'b' END AS cohort FROM campaigns),
+n AS (SELECT column_name, cohort, x FROM (UNPIVOT (
+        SELECT cohort, spend::DOUBLE AS spend, impressions::DOUBLE AS impressions, clicks::DOUBLE AS clicks,
+               leads::DOUBLE AS leads, conversions::DOUBLE AS conversions, ctr::DOUBLE AS ctr, cpl::DOUBLE AS cpl,
+               conversion_rate::DOUBLE AS conversion_rate FROM c WHERE cohort IS NOT NULL)
+      ON spend, impressions, clicks, leads, conversions, ctr, cpl, conversion_rate INTO NAME column_name VALUE x) t),
+num AS (
+  SELECT column_name, metric, value_a, value_b FROM (
+    SELECT column_name,
+           avg(x) FILTER (WHERE cohort = 'a') AS mean_a, avg(x) FILTER (WHERE cohort = 'b') AS mean_b,
+           stddev_samp(x) FILTER (WHERE cohort = 'a') AS std_a, stddev_samp(x) FILTER (WHERE cohort = 'b') AS std_b,
+           min(x) FILTER (WHERE cohort = 'a') AS min_a, min(x) FILTER (WHERE cohort = 'b') AS min_b,
+           max(x) FILTER (WHERE cohort = 'a') AS max_a, max(x) FILTER (WHERE cohort = 'b') AS max_b
+    FROM n GROUP BY column_name) g,
+  LATERAL (VALUES ('mean', mean_a, mean_b), ('std', std_a, std_b), ('min', min_a, min_b), ('max', max_a, max_b))
+    v(metric, value_a, value_b)),
+txt AS (
+  SELECT col AS column_name, 'distinct' AS metric,
+         count(DISTINCT v) FILTER (WHERE cohort = 'a')::DOUBLE AS value_a,
+         count(DISTINCT v) FILTER (WHERE cohort = 'b')::DOUBLE AS value_b
+  FROM (SELECT cohort, 'channel' AS col, channel AS v FROM c UNION ALL SELECT cohort, 'status', status FROM c
+        UNION ALL SELECT cohort, 'region', region FROM c) t
+  WHERE cohort IS NOT NULL GROUP BY col),
+rws AS (SELECT '*' AS column_name, 'rows' AS metric, count(*) FILTER (WHERE cohort = 'a')::DOUBLE AS value_a,
+               count(*) FILTER (WHERE cohort = 'b')::DOUBLE AS value_b FROM c),
+allm AS (SELECT * FROM rws UNION ALL SELECT * FROM num UNION ALL SELECT * FROM txt)
+SELECT column_name, metric, value_a, value_b,
+       CASE WHEN value_a IS NULL OR value_a = 0 THEN NULL ELSE 100 * (value_b - value_a) / abs(value_a) END AS pct_change
+FROM allm
+"""
