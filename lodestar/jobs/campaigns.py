@@ -405,3 +405,17 @@ SELECT column_name, metric, value_a, value_b,
        CASE WHEN value_a IS NULL OR value_a = 0 THEN NULL ELSE 100 * (value_b - value_a) / abs(value_a) END AS pct_change
 FROM allm
 """
+
+_CAMPAIGN_COLUMNS = ["campaign_id", "campaign_name", "channel", "status", "region", "start_date", "budget",
+                     "spend", "impressions", "clicks", "leads", "conversions", "ctr", "cpl", "conversion_rate"]
+
+PROFILE_COLUMNS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count({c})::BIGINT AS non_null,
+       100.0 * (count(*) - count({c})) / count(*) AS missing_pct, count(DISTINCT {c})::BIGINT AS distinct,
+       """ + (f"""min({c})::DOUBLE AS min_value, max({c})::DOUBLE AS max_value, avg({c}) AS mean,
+       quantile_cont({c}::DOUBLE, 0.5) AS median, stddev_samp({c}) AS std,
+       quantile_cont({c}::DOUBLE, 0.05) AS p05, quantile_cont({c}::DOUBLE, 0.95) AS p95"""
+              if c in CAMPAIGN_NUMERIC else
+              """NULL::DOUBLE AS min_value, NULL::DOUBLE AS max_value, NULL::DOUBLE AS mean, NULL::DOUBLE AS median,
+       NULL::DOUBLE AS std, NULL::DOUBLE AS p05, NULL::DOUBLE AS p95""") + " FROM campaigns"
+    for c in _CAMPAIGN_COLUMNS)
