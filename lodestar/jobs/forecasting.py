@@ -205,3 +205,37 @@ SELECT project_id, step::INTEGER AS step, (last_month + step * INTERVAL 1 MONTH)
        CASE WHEN b > 0 THEN 'up' WHEN b < 0 THEN 'down' ELSE 'flat' END AS trend
 FROM f
 """
+
+FORECAST_QUALITY_SQL = """
+WITH k AS (SELECT DISTINCT ON (project_id, month) project_id, month, total_revenue AS x FROM kpi_months),
+s AS (SELECT project_id, x, (row_number() OVER (PARTITION BY project_id ORDER BY month) - 1)::DOUBLE AS t,
+             count(*) OVER (PARTITION BY project_id) AS n FROM k),
+tr AS (SELECT * FROM s WHERE n >= 12 AND t < n - 6),
+te AS (SELECT * FROM s WHERE n >= 12 AND t >= n - 6),
+fit AS (SELECT project_id, regr_slope(x, t) AS b, regr_intercept(x, t) AS a FROM tr GROUP BY 1),
+sc AS (SELECT project_id, avg(abs(x - px)) AS scale FROM (
+         SELECT project_id, x, lag(x) OVER (PARTITION BY project_id ORDER BY t) AS px FROM tr) z GROUP BY 1),
+e AS (SELECT te.project_id, te.x, te.x - (a + b * te.t) AS e FROM te JOIN fit USING (project_id)),
+m AS (SELECT project_id, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae,
+             avg(CASE WHEN x <> 0 THEN 100 * abs(e) / abs(x) END) AS mape FROM e GROUP BY 1)
+SELECT project_id, rmse, mae, mape, CASE WHEN scale > 0 THEN mae / scale END AS mase,
+       CASE WHEN scale > 0 AND mae / scale > 1 THEN 'FAIL' WHEN scale > 0 THEN 'PASS' ELSE 'UNKNOWN' END AS status
+FROM m LEFT JOIN sc USING (project_id)
+"""
+
+ACF_SQL = """
+WITH k AS (SELECT DISTINCT ON (project_id, month) project_id, month, total_revenue AS x FROM kpi_months),
+s AS (SELECT project_id, x, row_number() OVER (PARTITION BY project_id ORDER BY month) - 1 AS t,
+             count(*) OVER (PARTITION BY project_id) AS n, avg(x) OVER (PARTITION BY project_id) AS m FROM k),
+d AS (SELECT project_id, t, n, x - m AS d FROM s WHERE n >= 4),
+den AS (SELECT project_id, max(n) AS n, sum(d * d) AS den FROM d GROUP BY 1),
+lags AS (SELECT project_id, n, den, unnest(range(1, least(20, n // 2) + 1)) AS lag FROM den),
+num AS (SELECT a.project_id, b.t - a.t AS lag, sum(a.d * b.d) AS num FROM d a JOIN d b
+          ON a.project_id = b.project_id AND b.t - a.t BETWEEN 1 AND 20 GROUP BY 1, 2),
+r AS (SELECT lags.project_id, lags.lag::INTEGER AS lag, lags.n,
+             CASE WHEN den <> 0 THEN coalesce(num.num, 0) / den END AS acf
+      FROM lags LEFT JOIN num ON num.project_id = lags.project_id AND num.lag = lags.lag)
+SELECT project_id, lag, acf, coalesce(abs(acf) > 1.96 / sqrt(n), false) AS significant,
+       row_number() OVER (PARTITION BY project_id ORDER BY abs(acf) DESC NULLS LAST, lag) = 1 AS strongest
+FROM r
+"""
