@@ -147,3 +147,14 @@ FROM campaigns
 DERIVE_ARITHMETIC_SQL = """
 SELECT campaign_id, CASE WHEN clicks = 0 THEN NULL ELSE spend / clicks END AS cost_per_click FROM campaigns
 """
+
+# White space as Python's str.strip knows it, as an RE2 class for DuckDB.
+_WS_CLASS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_LEDGER_TEXT_COLUMNS = ["company_code", "doc_number", "posting_date", "gl_account", "cost_center", "currency",
+                        "amount_local", "amount_doc", "line_text"]
+
+STEP_TRIM_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name,
+       count(*) FILTER (WHERE {c} IS NOT NULL
+                        AND regexp_replace({c}, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g') <> {c})::BIGINT AS changed_cells
+FROM ledger_lines""" for c in _LEDGER_TEXT_COLUMNS)
