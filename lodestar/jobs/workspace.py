@@ -247,3 +247,27 @@ walk(project_id, node, hops) AS (
         WHERE w.hops < 64)
 SELECT project_id, node AS dataset_id, min(hops)::INTEGER AS hops FROM walk GROUP BY project_id, node
 """
+
+JOIN_PATH_MULTIHOP_SQL = """
+WITH RECURSIVE r AS (SELECT * FROM relationships WHERE status <> 'rejected' AND left_dataset_id <> right_dataset_id),
+ends AS (SELECT project_id, min(least(left_dataset_id, right_dataset_id)) AS source,
+                max(greatest(left_dataset_id, right_dataset_id)) AS target FROM r GROUP BY 1),
+e AS (SELECT project_id, left_dataset_id AS src, right_dataset_id AS dst, status = 'confirmed' AS conf FROM r
+      UNION SELECT project_id, right_dataset_id, left_dataset_id, status = 'confirmed' FROM r),
+walk(project_id, node, path, all_confirmed) AS (
+  SELECT project_id, source, [source], true FROM ends
+  UNION ALL
+  SELECT w.project_id, e.dst, list_append(w.path, e.dst), w.all_confirmed AND e.conf
+  FROM walk w JOIN e ON e.project_id = w.project_id AND e.src = w.node
+  WHERE NOT list_contains(w.path, e.dst) AND len(w.path) < 12),
+hits AS (SELECT w.project_id, w.path, w.all_confirmed FROM walk w JOIN ends USING (project_id) WHERE w.node = ends.target),
+conf AS (SELECT project_id, min(len(path)) AS l FROM hits WHERE all_confirmed GROUP BY 1),
+best_conf AS (SELECT h.project_id, min(h.path) AS path, false AS used_proposed FROM hits h JOIN conf USING (project_id)
+              WHERE h.all_confirmed AND len(h.path) = conf.l GROUP BY 1),
+anyp AS (SELECT project_id, min(len(path)) AS l FROM hits WHERE project_id NOT IN (SELECT project_id FROM conf)
+         GROUP BY 1),
+best_any AS (SELECT h.project_id, min(h.path) AS path, true AS used_proposed FROM hits h JOIN anyp USING (project_id)
+             WHERE len(h.path) = anyp.l GROUP BY 1)
+SELECT project_id, (len(path) - 1)::INTEGER AS hops, path, used_proposed
+FROM (SELECT * FROM best_conf UNION ALL SELECT * FROM best_any) t
+"""
