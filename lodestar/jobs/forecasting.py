@@ -239,3 +239,18 @@ SELECT project_id, lag, acf, coalesce(abs(acf) > 1.96 / sqrt(n), false) AS signi
        row_number() OVER (PARTITION BY project_id ORDER BY abs(acf) DESC NULLS LAST, lag) = 1 AS strongest
 FROM r
 """
+
+PACF_SQL = """
+WITH RECURSIVE a AS (""" + ACF_SQL.strip().replace("SELECT project_id, lag, acf, coalesce(", "SELECT project_id, lag, n, acf, coalesce(") + """),
+ok AS (SELECT project_id FROM a GROUP BY 1 HAVING count(*) FILTER (WHERE acf IS NULL) = 0),
+rs AS (SELECT a.project_id, max(a.n) AS n, list(a.acf ORDER BY a.lag) AS r FROM a JOIN ok USING (project_id) GROUP BY 1),
+dl(project_id, k, phi, pkk, n, r) AS (
+  SELECT project_id, 1, [r[1]], r[1], n, r FROM rs
+  UNION ALL
+  SELECT project_id, k + 1, list_append(
+           list_transform(range(1, k + 1), lambda j: phi[j] - nk * phi[k + 1 - j]), nk), nk, n, r
+  FROM (SELECT *, (r[k + 1] - list_sum(list_transform(range(1, k + 1), lambda j: phi[j] * r[k + 1 - j])))
+                  / (1 - list_sum(list_transform(range(1, k + 1), lambda j: phi[j] * r[j]))) AS nk
+        FROM dl WHERE k < len(r)) t)
+SELECT project_id, k::INTEGER AS lag, pkk AS pacf, abs(pkk) > 1.96 / sqrt(n) AS significant FROM dl
+"""
