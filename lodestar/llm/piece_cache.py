@@ -1,4 +1,4 @@
-"""Token ids of whole texts from a cache of the ids of their pieces."""
+"""Per-process caches of what belongs to a distinct piece of text: its token ids, its score."""
 
 from __future__ import annotations
 
@@ -15,33 +15,24 @@ MOST_PIECES = 1_000_000
 SLOTS = 1 << 20
 
 
-class PieceCache:
-    """Encodes each distinct piece once per process with `encode`, then only gathers ids."""
+class SpanNumbers:
+    """Numbers the distinct spans seen so far; `_learn` is told the bytes of each new one, in order."""
 
-    def __init__(self, encode: Callable[[list[bytes]], Sequence[Sequence[int]]], dtype: type = np.uint32):
-        self.encode, self.dtype = encode, dtype
+    def __init__(self) -> None:
         self._clear()
 
     def _clear(self) -> None:
         self.numbers: dict[int, int] = {}
         self.slots = np.zeros(SLOTS, dtype=np.int32)
         self.hashes = np.zeros(1, dtype=np.uint64)
-        self.starts = np.zeros(1, dtype=np.int64)
-        self.lengths = np.zeros(1, dtype=np.int64)
-        self.ids = np.zeros(0, dtype=self.dtype)
 
-    def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
-        found = self.encode(pieces)
-        lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        ids = np.fromiter((i for x in found for i in x), dtype=self.dtype, count=int(lengths.sum()))
-        self.numbers.update(zip(hashes.tolist(), range(len(self.hashes), len(self.hashes) + len(hashes))))
-        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
-        self.lengths = np.append(self.lengths, lengths)
-        self.hashes = np.append(self.hashes, hashes)
-        self.ids = np.append(self.ids, ids)
+    def _learn(self, pieces: list[bytes]) -> None:
+        raise NotImplementedError
 
-    def _piece_numbers(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Number of every piece: one look into a slot by its hash; only the misses are searched and merged."""
+    def of(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Number of every span: one look into a slot by its hash; only the misses are searched and learnt."""
+        if len(self.hashes) > MOST_PIECES:
+            self._clear()
         hashes = span_hashes(data, starts, ends)
         slot = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
         numbers = self.slots[slot]
@@ -53,17 +44,39 @@ class PieceCache:
             if len(new):
                 raw, which = data.tobytes(), missed[first[new]]
                 known[new] = np.arange(len(self.hashes), len(self.hashes) + len(new))
-                self._learn(distinct[new], [raw[a:b] for a, b in zip(starts[which].tolist(), ends[which].tolist())])
+                self.numbers.update(zip(distinct[new].tolist(), known[new].tolist()))
+                self.hashes = np.append(self.hashes, distinct[new])
+                self._learn([raw[a:b] for a, b in zip(starts[which].tolist(), ends[which].tolist())])
             numbers[missed] = known[inverse]
             self.slots[slot[missed]] = numbers[missed]
         return numbers
 
+
+class PieceCache(SpanNumbers):
+    """Encodes each distinct piece once per process with `encode`, then only gathers ids."""
+
+    def __init__(self, encode: Callable[[list[bytes]], Sequence[Sequence[int]]], dtype: type = np.uint32):
+        self.encode, self.dtype = encode, dtype
+        super().__init__()
+
+    def _clear(self) -> None:
+        super()._clear()
+        self.starts = np.zeros(1, dtype=np.int64)
+        self.lengths = np.zeros(1, dtype=np.int64)
+        self.ids = np.zeros(0, dtype=self.dtype)
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        found = self.encode(pieces)
+        lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        ids = np.fromiter((i for x in found for i in x), dtype=self.dtype, count=int(lengths.sum()))
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
+        self.lengths = np.append(self.lengths, lengths)
+        self.ids = np.append(self.ids, ids)
+
     def text_ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a UTF-8 buffer one after another, and where each text's ids begin."""
-        if len(self.hashes) > MOST_PIECES:
-            self._clear()
         starts, ends, rows = piece_spans(data, offsets)
-        numbers = self._piece_numbers(data, starts, ends)
+        numbers = self.of(data, starts, ends)
         lengths = self.lengths[numbers]
         text_starts = np.append(0, np.cumsum(lengths))[rows]
         return gather_spans(self.ids, self.starts[numbers], lengths), text_starts
