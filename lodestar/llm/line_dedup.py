@@ -7,8 +7,9 @@ such pairs are the join keys. They are selective even where every single word is
 
 A line needs only one earlier match to go. It is first compared with the first and the
 preceding line of each key's group, which settles nearly all copies without pairing a group
-with itself; only lines that these don't settle meet the rest of their groups. Everything is
-a DataFrame expression.
+with itself; only lines that these don't settle meet the rest of their groups. Lengths and a
+64-bit parity of the words rule most pairs out inside the joins: each word that only one of
+two lines has changes one bit. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ MOST_BROADCAST_ROWS = 1_000_000
 MOST_BROADCAST_LINES = 4_000_000
 """The lists of lines to remove are sent to all executors up to this size (about 50 MB), else joined by a shuffle."""
 
+HAS_WORD = r"[^\x20\x09-\x0D]"
 WHITE = " \t\n\x0b\f\r"
 
 
@@ -57,50 +59,72 @@ def _differences(n: Column) -> Column:
 
 
 def line_keys(lines: DataFrame, ranks: Column) -> DataFrame:
-    """`key`, `doc`, `line` and `n` (words): every pair of neighbours in the prefix, or the whole set of a line that admits no difference.
+    """`key`, `doc`, `line`, `n` (words) and `parity`: every pair of neighbours in the prefix, or the whole set of a line that admits no difference.
 
     With at most d words in only one of two lines, their merged order can't alternate for more
     than 2 d + 1 words; the next two are neighbours that both lines have.
     """
     rows = lines.select("doc", "line", ordered_words(F.col("text"), ranks).alias("words"))
     rows = rows.select("doc", "line", "words", F.size("words").alias("n"))
-    rows = rows.select("doc", "line", "n", "words", _differences(F.col("n")).alias("d"))
+    parity = F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
+    rows = rows.select("doc", "line", "n", "words", _differences(F.col("n")).alias("d"), parity.alias("parity"))
     prefix = F.slice("words", F.lit(1), 2 * F.col("d") + 1)
     pairs = F.transform(prefix, lambda w, i: F.when(F.get("words", i + 1).isNotNull(), F.xxhash64(w, F.get("words", i + 1))))
     keys = F.when(F.col("d") == 0, F.array(F.xxhash64("words", "n"))).otherwise(pairs)
-    return rows.select(F.explode(keys).alias("key"), "doc", "line", "n").where("key is not null")
+    return rows.select(F.explode(keys).alias("key"), "doc", "line", "n", "parity").where("key is not null")
 
 
-def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Distinct later lines of the pairs that match their earlier line."""
-    later = lines.select(F.col("doc").alias("l_doc"), F.col("line").alias("l_line"), F.array_distinct(_words(F.col("text"))).alias("a"))
-    earlier = lines.select(F.col("doc").alias("e_doc"), F.col("line").alias("e_line"), F.array_distinct(_words(F.col("text"))).alias("b"))
-    both = F.size(F.array_intersect("a", "b"))
-    return (pairs.distinct().join(later, ["l_doc", "l_line"]).join(earlier, ["e_doc", "e_line"])
-            .where(both >= SIMILARITY * (F.size("a") + F.size("b") - both) - 1e-9).select("l_doc", "l_line").distinct())
+def _line_lists(places: DataFrame) -> DataFrame:
+    """`__doc` and the sorted set `__lines` of its places (`doc`, `line`); marked for broadcast if it is small."""
+    lists = stored(places.groupBy(F.col("doc").alias("__doc")).agg(F.sort_array(F.collect_set("line")).alias("__lines")))
+    docs, lines = lists.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("__lines")), F.lit(0))).first()
+    return F.broadcast(lists) if docs <= MOST_BROADCAST_ROWS and lines <= MOST_BROADCAST_LINES else lists
 
 
-def near_repeats(lines: DataFrame, ranks: Column) -> DataFrame:
-    """`l_doc` and `l_line` of the distinct lines that nearly repeat an earlier one."""
+def _pick_lines(texts: DataFrame, lists: DataFrame, listed: bool) -> DataFrame:
+    """`doc`, `line` and `text` of the lines with words that a list names, or of those that none names."""
+    lines = F.split("text", "\n")
+    every = F.sequence(F.lit(0), F.size(lines) - 1)
+    at = F.col("__lines") if listed else F.when(F.col("__lines").isNull(), every).otherwise(F.array_except(every, "__lines"))
+    rows = texts.where("text is not null").join(lists, F.col("doc").eqNullSafe(F.col("__doc")), "inner" if listed else "left")
+    rows = rows.select("doc", F.explode(F.transform(at, lambda i: F.struct(i.alias("line"), F.get(lines, i).alias("text")))).alias("at"))
+    return rows.select("doc", "at.line", "at.text").where(F.col("text").rlike(HAS_WORD))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Distinct later lines (`doc`, `line`) of the pairs that match their earlier line."""
+    pairs = stored(pairs.distinct())
+    places = pairs.select(F.col("doc"), F.col("line")).unionByName(pairs.select(F.col("e_doc").alias("doc"), F.col("e_line").alias("line")))
+    words = _pick_lines(texts, _line_lists(places), True).select("doc", "line", F.array_distinct(_words(F.col("text"))).alias("words")).dropDuplicates(["doc", "line"])
+    earlier = words.select(F.col("doc").alias("e_doc"), F.col("line").alias("e_line"), F.col("words").alias("e_words"))
+    both = F.size(F.array_intersect("words", "e_words"))
+    return (pairs.join(words, ["doc", "line"]).join(earlier, ["e_doc", "e_line"])
+            .where(both >= SIMILARITY * (F.size("words") + F.size("e_words") - both) - 1e-9).select("doc", "line").distinct())
+
+
+def near_repeats(lines: DataFrame, texts: DataFrame, ranks: Column) -> DataFrame:
+    """`doc` and `line` of the lines that nearly repeat an earlier one of `lines`, which are distinct."""
     order = Window.partitionBy("key").orderBy("doc", "line")
-    place = F.struct("doc", "line", "n")
+    place = F.struct("doc", "line", "n", "parity")
     groups = stored(line_keys(lines, ranks)
                     .withColumns({"first": F.first(place).over(order), "before": F.lag(place).over(order),
                                   "place": F.row_number().over(order), "after": F.lead("n").over(order)})
                     .where("before is not null or after is not null").drop("after"))
 
-    def alike(n: Column, m: Column) -> Column:
-        return F.least(n, m) >= SIMILARITY * F.greatest(n, m) - 1e-9
+    def alike(other: str) -> Column:
+        n, m = F.col("n"), F.col(f"{other}n")
+        return (F.least(n, m) >= SIMILARITY * F.greatest(n, m) - 1e-9) & (
+            F.bit_count(F.col("parity").bitwiseXOR(F.col(f"{other}parity"))) <= (n + m) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9)
 
-    close = groups.where("before is not null").select(F.col("doc").alias("l_doc"), F.col("line").alias("l_line"), "n",
-                                                      F.explode(F.array("first", "before")).alias("e"))
-    close = close.where(alike(F.col("n"), F.col("e.n"))).select("l_doc", "l_line", F.col("e.doc").alias("e_doc"), F.col("e.line").alias("e_line"))
-    settled = stored(_verified(close, lines))
-    open_lines = groups.where("place > 2").join(settled, (F.col("doc") == F.col("l_doc")) & (F.col("line") == F.col("l_line")), "left_anti")
-    rest = open_lines.select("key", F.col("doc").alias("l_doc"), F.col("line").alias("l_line"), F.col("n").alias("l_n"), F.col("place").alias("l_place"))
-    rest = rest.join(groups.select("key", F.col("doc").alias("e_doc"), F.col("line").alias("e_line"), "n", "place"), "key")
-    rest = rest.where((F.col("place") < F.col("l_place")) & alike(F.col("n"), F.col("l_n"))).select("l_doc", "l_line", "e_doc", "e_line")
-    return settled.unionByName(_verified(rest, lines))
+    close = groups.where("before is not null").select("doc", "line", "n", "parity", F.explode(F.array("first", "before")).alias("e"))
+    close = close.where(alike("e.")).select("doc", "line", F.col("e.doc").alias("e_doc"), F.col("e.line").alias("e_line"))
+    settled = stored(_verified(close, texts))
+    rest = groups.where("place > 2").join(settled, ["doc", "line"], "left_anti").select("key", "doc", "line", "n", "parity", "place")
+    earlier = groups.select("key", F.col("doc").alias("e_doc"), F.col("line").alias("e_line"), F.col("n").alias("e_n"),
+                            F.col("parity").alias("e_parity"), F.col("place").alias("e_place"))
+    rest = rest.join(earlier, "key").where((F.col("e_place") < F.col("place")) & alike("e_"))
+    return settled.unionByName(_verified(rest.select("doc", "line", "e_doc", "e_line"), texts))
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -108,25 +132,19 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     Lines end at a line feed. Lines without words stay. A document may lose all its lines; its
     text is then empty. A null text stays null. A document without id (null) comes before all
-    others. Rows that repeat a document id count as one document: their lines aren't compared
-    with each other's lines at the same place. Ids must be of an orderable type.
+    others. Rows that repeat a document id count as one document: lines at the same place are
+    not compared with each other. Ids must be of an orderable type.
     """
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).cast("string").alias("text"))
-    occurrences = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    hashed = occurrences.select(F.xxhash64("text").alias("h1"), F.xxhash64("text", F.lit(1)).alias("h2"), "doc", "line", "text")
-    distinct = stored(hashed.groupBy("h1", "h2").agg(F.min(F.struct("doc", "line")).alias("at"), F.any_value("text").alias("text"))
-                      .select("h1", "h2", F.col("at.doc").alias("doc"), F.col("at.line").alias("line"), "text"))
-    near = near_repeats(distinct.select("doc", "line", "text"), word_ranks(texts)).withColumn("near", F.lit(True))
-    firsts = distinct.select("h1", "h2", F.col("doc").alias("l_doc"), F.col("line").alias("l_line")).join(near, ["l_doc", "l_line"], "left")
-    gone = (hashed.select("h1", "h2", "doc", "line").join(firsts, ["h1", "h2"])
-            .where(F.col("near") | ~F.col("doc").eqNullSafe(F.col("l_doc")) | (F.col("line") != F.col("l_line"))))
-    gone = stored(gone.groupBy(F.col("doc").alias("__doc")).agg(F.collect_set("line").alias("__gone")))
-    size = gone.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("__gone")), F.lit(0))).first()
-    if size[0] <= MOST_BROADCAST_ROWS and size[1] <= MOST_BROADCAST_LINES:
-        gone = F.broadcast(gone)
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.col("text").rlike(HAS_WORD))
+    hashed = lines.select(F.xxhash64("text").alias("h1"), F.xxhash64("text", F.lit(1)).alias("h2"), "doc", "line")
+    firsts = stored(hashed.groupBy("h1", "h2").agg(F.min(F.struct("doc", "line")).alias("first")))
+    copies = stored(hashed.join(firsts, ["h1", "h2"]).where(F.struct("doc", "line") != F.col("first")).select("doc", "line"))
+    near = near_repeats(_pick_lines(texts, _line_lists(copies), False), texts, word_ranks(texts))
+    gone = _line_lists(copies.unionByName(near))
     lines = F.split(F.col(text_column).cast("string"), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__gone"))
-    text = F.when(F.col("__gone").isNull(), F.col(text_column)).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__lines"))
+    text = F.when(F.col("__lines").isNull(), F.col(text_column)).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
     joined = docs.join(gone, F.col(id_column).eqNullSafe(F.col("__doc")), "left")
     return joined.select(*[text.alias(c) if c == text_column else F.col(c) for c in docs.columns])
 
