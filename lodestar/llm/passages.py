@@ -188,14 +188,14 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         raw = (row["text"] or "").encode()
         words, *_ = _words(np.frombuffer(raw, dtype=np.uint8), np.array([0, len(raw)]))
         for span in row["spans"]:
-            yield row["id"], span["s"], span["e"], words[span["s"] : span["e"]].tobytes()
+            yield row["id"], span["s"], span["e"], words[span["s"] : span["e"]].astype(np.uint32).tobytes()
 
     slices = stored(_rows(_with_lists(texts, wanted), "id long, s long, e long, words binary", cut, [number] * 3 + [pa.binary()]))
     both = linked.join(slices, ["id", "s", "e"]).join(slices.select(
         F.col("id").alias("source"), F.col("s").alias("source_s"), F.col("e").alias("source_e"), F.col("words").alias("source_words")), ["source", "source_s", "source_e"])
 
     def aligned(row: dict) -> Iterator[tuple]:
-        a, b = (np.frombuffer(row[c], dtype=np.uint64) for c in ("words", "source_words"))
+        a, b = (np.frombuffer(row[c], dtype=np.uint32) for c in ("words", "source_words"))
         for s, e in align(a, b, list(zip(row["x"], row["y"]))):
             yield row["id"], row["s"] + s, row["s"] + e, row["source"]
 
