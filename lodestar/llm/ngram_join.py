@@ -6,8 +6,8 @@ enough share a tile. Within a tile, documents are ordered by size, since sizes b
 possible partners. Pairs of plausible size are compared by hashed bitmaps, whose bit counts
 bound the overlap from above, and only those that pass by intersecting the sorted sets.
 
-First each document meets the first and the preceding one of its tiles, then again in another
-order while that pays. It joins nearly all copies into components, so afterwards only pairs in
+First each document meets the first and the preceding one of its tiles, then one of another
+component while that pays. It joins nearly all copies into components, so afterwards only pairs in
 different components are left to compare; a bitmap of parities keeps most of those out of the
 join's result.
 """
@@ -36,6 +36,8 @@ MOST_COMMON = 1_000_000
 COMMON = 16
 """Documents from which a shingle counts as common."""
 
+PARITY_WORDS = 16
+
 MOST_BROADCAST_IDS = 2_000_000
 
 
@@ -122,8 +124,9 @@ def overlap_bound(a: bytes, b: bytes, n: int, m: int) -> int:
 
 
 def parities(shingles: np.ndarray) -> list[int]:
-    """256 bits, each the parity of the shingles hashed to it: two sets differ in at least as many shingles as bits."""
-    odd = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256).astype(np.uint8) & 1
+    """64 `PARITY_WORDS` bits, each the parity of the shingles hashed to it: two sets differ in at least as many shingles as bits."""
+    size = 64 * PARITY_WORDS
+    odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(np.uint8) & 1
     return np.packbits(odd, bitorder="little").view(np.int64).tolist()
 
 
@@ -189,39 +192,40 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     def tiles(i: int, s: np.ndarray) -> list[tuple]:
         n = len(s)
         keys = in_order(s, common.value)[: n - -(-PERCENT * n // 100) + 1]
-        return [(key, i, n) for key in keys.view(np.int64).tolist()]
-
-    def neighbours(rows: DataFrame, *order: str | Column) -> DataFrame:
-        """Each row's `head` and `before` in its tile, and `after`, which tells if a tile has other rows."""
-        tile, place = Window.partitionBy("key").orderBy(*order), F.struct(*[c for c in rows.columns if c != "key"])
-        return rows.withColumns({"head": F.first(place).over(tile), "before": F.lag(place).over(tile), "after": F.lead("id").over(tile)})
-
-    def star(rows: DataFrame) -> DataFrame:
-        """Pairs of plausible size of each row with its head and the row before."""
-        close = rows.where("before is not null").select("*", F.explode(F.array("head", "before")).alias("e"))
-        apart = F.col("component") != F.col("e.component") if "component" in rows.columns else F.col("id") != F.col("e.id")
-        close = close.where(apart & _enough(F.least("n", "e.n"), F.col("n"), F.col("e.n")))
-        return close.select(F.greatest("id", "e.id").alias("a"), F.least("id", "e.id").alias("b"))
-
-    members = stored(neighbours(_per_text(singles, "key long, id long, n int", tiles), "n", "id").where("before is not null or after is not null"))
-    links, turn = _linked(star(members), singles), 0
+        return [(key, i, n, at) for at, key in enumerate(keys.view(np.int64).tolist())]
+
+    tile, place = Window.partitionBy("key").orderBy("n", "id"), F.struct("id", "n")
+    members = stored(_per_text(singles, "key long, id long, n int, at int", tiles)
+                     .withColumns({"head": F.first(place).over(tile), "before": F.lag(place).over(tile), "after": F.lead("id").over(tile)})
+                     .where("before is not null or after is not null"))
+
+    def plausible(rows: DataFrame) -> DataFrame:
+        """Distinct ends of the pairs of a row and `e` that sizes allow."""
+        rows = rows.where((F.col("id") != F.col("e.id")) & _enough(F.least("n", "e.n"), F.col("n"), F.col("e.n")))
+        return rows.select(F.greatest("id", "e.id").alias("a"), F.least("id", "e.id").alias("b"))
+
+    close = members.where("before is not null").select("id", "n", F.explode(F.array("head", "before")).alias("e"))
+    links, turn = _linked(plausible(close), singles), 0
     while True:
         found = connected_components(links).withColumnRenamed("node", "id")
-        named = members.select("key", "id", "n").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = named.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("of")).where("x < y and of > 2")
-        named = stored(named.join(mixed.select("key"), "key"))
+        named = members.select("key", "id", "n", "at").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
         turn += 1
-        new = _linked(star(neighbours(named, F.xxhash64("id", F.lit(turn)), "id")), singles)
-        links = links.unionByName(new)
-        if 1000 * new.count() <= named.count():
+        one, by = F.struct("id", "n", "component"), F.struct("component", F.xxhash64("id", F.lit(turn)))
+        mixed = named.groupBy("key").agg(F.min_by(one, by).alias("x"), F.max_by(one, by).alias("y"), F.count(F.lit(1)).alias("of"))
+        named = stored(named.join(mixed.where("x.component < y.component and of > 2").drop("of"), "key"))
+        other = F.when(F.col("component") != F.col("x.component"), F.col("x")).otherwise(F.col("y"))
+        new = _linked(plausible(named.select("id", "n", other.alias("e"))), singles)
+        links, named = links.unionByName(new), named.drop("x", "y")
+        if 200 * new.count() <= named.count():
             break
-    marks = stored(_per_text(_with_ids(singles, stored(named.select("id").distinct())), "id long, p0 long, p1 long, p2 long, p3 long",
+    marks = stored(_per_text(_with_ids(singles, stored(named.select("id").distinct())), ", ".join(["id long", *[f"p{i} long" for i in range(PARITY_WORDS)]]),
                              lambda i, s: [(i, *parities(s))]))
     named = named.join(marks, "id")
-    other = named.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"), *[F.col(f"p{i}").alias(f"q{i}") for i in range(4)])
-    apart = sum((F.bit_count(F.col(f"p{i}").bitwiseXOR(F.col(f"q{i}"))) for i in range(4)), F.lit(0))
+    other = named.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("at").alias("b_at"), F.col("component").alias("other"), *[F.col(f"p{i}").alias(f"q{i}") for i in range(PARITY_WORDS)])
+    apart = sum((F.bit_count(F.col(f"p{i}").bitwiseXOR(F.col(f"q{i}"))) for i in range(PARITY_WORDS)), F.lit(0))
+    shared = F.ceil(PERCENT * (F.col("n") + F.col("m")) / (100 + PERCENT) - 1e-9)  # at least, so the first of these lies early in both
     rest = named.join(other, "key").where((F.col("id") > F.col("b")) & (F.col("component") != F.col("other"))
-                                          & _enough(F.least("n", "m"), F.col("n"), F.col("m"))
+                                          & (F.col("at") <= F.col("n") - shared) & (F.col("b_at") <= F.col("m") - shared)
                                           & (2 * PERCENT * (F.col("n") + F.col("m")) <= (100 + PERCENT) * (F.col("n") + F.col("m") - apart)))
     links = links.unionByName(_linked(rest.select(F.col("id").alias("a"), "b"), singles)).unionByName(copies)
     found = connected_components(links).withColumnRenamed("node", "id")
