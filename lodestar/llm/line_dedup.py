@@ -7,9 +7,9 @@ such pairs are the join keys. They are selective even where every single word is
 
 A line needs only one earlier match to go. It is first compared with the first and the
 preceding line of each key's group, which settles nearly all copies without pairing a group
-with itself; only lines that these don't settle meet the rest of their groups. Lengths and a
-64-bit parity of the words rule most pairs out inside the joins: each word that only one of
-two lines has changes one bit. Everything is a DataFrame expression.
+with itself; only lines that these don't settle meet the rest of their groups. Lengths and two
+64-bit parities of the words rule most pairs out inside the joins: each word that only one of
+two lines has changes one bit of either. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -59,20 +59,24 @@ def _differences(n: Column) -> Column:
 
 
 def line_keys(lines: DataFrame, ranks: Column) -> DataFrame:
-    """`key`, `doc`, `line`, `n` (words) and `parity`: every pair of neighbours in the prefix, or the whole set of a line that admits no difference.
+    """`key`, `doc`, `line`, `n` (words), `parity` and `parity_b`: every pair of neighbours in the prefix, or the whole set of a line that admits no difference.
 
     With at most d words in only one of two lines, their merged order can't alternate for more
     than 2 d + 1 words; the next two are neighbours that both lines have.
     """
     rows = lines.select("doc", "line", ordered_words(F.col("text"), ranks).alias("words"))
     rows = rows.select("doc", "line", "words", F.size("words").alias("n"))
-    parity = F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
-    rows = rows.select("doc", "line", "n", "words", _differences(F.col("n")).alias("d"), parity.alias("parity"))
+
+    def parity(bits: int) -> Column:
+        """Each bit tells if an odd number of words has its place in six bits of their hash."""
+        place = lambda w: F.call_function("shiftright", w, F.lit(bits)).bitwiseAND(F.lit(63)).cast("int")
+        return F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place(w))))
+
+    rows = rows.select("doc", "line", "n", "words", _differences(F.col("n")).alias("d"), parity(0).alias("parity"), parity(6).alias("parity_b"))
     prefix = F.slice("words", F.lit(1), 2 * F.col("d") + 1)
     pairs = F.transform(prefix, lambda w, i: F.when(F.get("words", i + 1).isNotNull(), F.xxhash64(w, F.get("words", i + 1))))
     keys = F.when(F.col("d") == 0, F.array(F.xxhash64("words", "n"))).otherwise(pairs)
-    return rows.select(F.explode(keys).alias("key"), "doc", "line", "n", "parity").where("key is not null")
+    return rows.select(F.explode(keys).alias("key"), "doc", "line", "n", "parity", "parity_b").where("key is not null")
 
 
 def _line_lists(places: DataFrame) -> DataFrame:
@@ -106,7 +110,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def near_repeats(lines: DataFrame, texts: DataFrame, ranks: Column) -> DataFrame:
     """`doc` and `line` of the lines that nearly repeat an earlier one of `lines`, which are distinct."""
     order = Window.partitionBy("key").orderBy("doc", "line")
-    place = F.struct("doc", "line", "n", "parity")
+    place = F.struct("doc", "line", "n", "parity", "parity_b")
     groups = stored(line_keys(lines, ranks)
                     .withColumns({"first": F.first(place).over(order), "before": F.lag(place).over(order),
                                   "place": F.row_number().over(order), "after": F.lead("n").over(order)})
@@ -114,15 +118,16 @@ def near_repeats(lines: DataFrame, texts: DataFrame, ranks: Column) -> DataFrame
 
     def alike(other: str) -> Column:
         n, m = F.col("n"), F.col(f"{other}n")
+        apart = [F.bit_count(F.col(c).bitwiseXOR(F.col(f"{other}{c}"))) for c in ("parity", "parity_b")]
         return (F.least(n, m) >= SIMILARITY * F.greatest(n, m) - 1e-9) & (
-            F.bit_count(F.col("parity").bitwiseXOR(F.col(f"{other}parity"))) <= (n + m) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9)
+            F.greatest(*apart) <= (n + m) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9)
 
-    close = groups.where("before is not null").select("doc", "line", "n", "parity", F.explode(F.array("first", "before")).alias("e"))
+    close = groups.where("before is not null").select("doc", "line", "n", "parity", "parity_b", F.explode(F.array("first", "before")).alias("e"))
     close = close.where(alike("e.")).select("doc", "line", F.col("e.doc").alias("e_doc"), F.col("e.line").alias("e_line"))
     settled = stored(_verified(close, texts))
-    rest = groups.where("place > 2").join(settled, ["doc", "line"], "left_anti").select("key", "doc", "line", "n", "parity", "place")
+    rest = groups.where("place > 2").join(settled, ["doc", "line"], "left_anti").select("key", "doc", "line", "n", "parity", "parity_b", "place")
     earlier = groups.select("key", F.col("doc").alias("e_doc"), F.col("line").alias("e_line"), F.col("n").alias("e_n"),
-                            F.col("parity").alias("e_parity"), F.col("place").alias("e_place"))
+                            F.col("parity").alias("e_parity"), F.col("parity_b").alias("e_parity_b"), F.col("place").alias("e_place"))
     rest = rest.join(earlier, "key").where((F.col("e_place") < F.col("place")) & alike("e_"))
     return settled.unionByName(_verified(rest.select("doc", "line", "e_doc", "e_line"), texts))
 
