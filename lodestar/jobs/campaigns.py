@@ -82,10 +82,18 @@ def crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_crosstab_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regions by channels, summed spend; cells without rows stay empty (null)."""
+    """Regions by channels, summed spend; cells without rows stay empty (null).
+
+    Column names ignore case, so a channel that differs from an earlier one only in case gets a number.
+    """
     camp = table(spark, data_dir, "campaigns").where(F.col("channel").isNotNull())
     channels = sorted(r[0] for r in camp.select("channel").distinct().collect())
     wide = camp.groupBy("region").pivot("channel", channels).agg(F.sum("spend"))
+    names: list[str] = []
+    for channel in ["region", *channels]:
+        alike = sum(n.lower() == channel.lower() for n in ["region", *channels][:len(names)])
+        names.append(f"{channel} ({alike + 1})" if alike else channel)
+    wide = wide.toDF(*names)
     return wide.orderBy(F.col("region").asc_nulls_last())
 
 

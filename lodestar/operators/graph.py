@@ -10,6 +10,8 @@ search goes.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def _expand(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     return frontier.join(e, (F.col("project_id") == F.col("e_project")) & (F.col("node") == F.col("e_src")))
 
 
-def bfs_levels(edges: DataFrame, starts: DataFrame, max_levels: int = 1000) -> DataFrame:
+def bfs_levels(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Hop distance from each project's start node to every reachable node.
 
     edges: (project_id, src, dst) directed both ways; starts: (project_id, node).
@@ -42,7 +44,7 @@ def bfs_levels(edges: DataFrame, starts: DataFrame, max_levels: int = 1000) -> D
     """
     visited = _cut(starts.select("project_id", "node", F.lit(0).alias("hops")))
     frontier = visited
-    for level in range(1, max_levels + 1):
+    for level in count(1):
         step = _expand(frontier, edges).select("project_id", F.col("e_dst").alias("node")).distinct()
         new = _cut(step.join(visited, ["project_id", "node"], "left_anti").withColumn("hops", F.lit(level)))
         if new.isEmpty():
@@ -52,7 +54,7 @@ def bfs_levels(edges: DataFrame, starts: DataFrame, max_levels: int = 1000) -> D
     return visited
 
 
-def bfs_paths(edges: DataFrame, starts: DataFrame, max_levels: int = 1000) -> DataFrame:
+def bfs_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Shortest paths from each start, keeping per node the element-wise smallest path.
 
     A prefix of the smallest shortest path is itself the smallest shortest
@@ -62,7 +64,7 @@ def bfs_paths(edges: DataFrame, starts: DataFrame, max_levels: int = 1000) -> Da
     visited = _cut(starts.select("project_id", "node", F.lit(0).alias("hops"),
                                  F.array(F.col("node")).alias("path")))
     frontier = visited
-    for level in range(1, max_levels + 1):
+    for level in count(1):
         step = _expand(frontier, edges).select(
             "project_id", F.col("e_dst").alias("node"), F.concat(F.col("path"), F.array(F.col("e_dst"))).alias("path"))
         new = _cut(step.join(visited.select("project_id", "node"), ["project_id", "node"], "left_anti")

@@ -69,8 +69,7 @@ def dagostino_k2(n: Column, g1: Column, g2: Column) -> Column:
     w2 = -1 + F.sqrt(2 * (beta2 - 1))
     delta = 1 / F.sqrt(0.5 * F.log(w2))
     alpha = F.sqrt(2.0 / (w2 - 1))
-    y = F.when(y0 == 0, F.lit(1.0)).otherwise(y0)
-    z1 = delta * F.log(y / alpha + F.sqrt((y / alpha) * (y / alpha) + 1))
+    z1 = delta * F.asinh(y0 / alpha)
 
     b2 = g2 + 3
     e = 3.0 * (n - 1) / (n + 1)
