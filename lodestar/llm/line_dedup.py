@@ -7,13 +7,15 @@ such pairs are the join keys. They are selective even where every single word is
 
 A line needs only one earlier match to go. It is first compared with the first and the
 preceding line of each key's group, which settles nearly all copies without pairing a group
-with itself; only lines that these don't settle meet the rest of their groups. Lengths and two
-64-bit parities of the words rule most pairs out inside the joins: each word that only one of
-two lines has changes one bit of either. Everything is a DataFrame expression.
+with itself; only lines that these don't settle meet the rest of their groups. Lengths, places
+of the key and parities of the words rule most pairs out inside the joins: each word that only
+one of two lines has changes one bit of the parities. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,26 +32,38 @@ MOST_BROADCAST_ROWS = 1_000_000
 MOST_BROADCAST_LINES = 4_000_000
 """The lists of lines to remove are sent to all executors up to this size (about 50 MB), else joined by a shuffle."""
 
+PARITIES = 4
+"""Numbers of 64 parity bits for each line."""
+
 HAS_WORD = r"[^\x20\x09-\x0D]"
-WHITE = " \t\n\x0b\f\r"
+RARE_WHITE = r"[\x09-\x0D]"
 
 
 def _words(line: Column) -> Column:
-    return F.split(F.btrim(F.lower(line), F.lit(WHITE)), r"[\x20\x09-\x0D]+")
+    """The lower-cased words of a line. Only blanks split, which needs no regular expression; other white space becomes a blank first."""
+    blanks = F.when(line.rlike(RARE_WHITE), F.regexp_replace(line, RARE_WHITE, " ")).otherwise(line)
+    return F.array_remove(F.split(F.lower(blanks), " "), "")
+
+
+def _hashes(line: Column) -> Column:
+    return F.array_distinct(F.transform(_words(line), lambda w: F.xxhash64(w)))
+
+
+def _bucket(word_hash: Column) -> Column:
+    return word_hash.bitwiseAND(F.lit(WORD_BUCKETS - 1)).cast("int")
 
 
 def word_ranks(docs: DataFrame, text_column: str = "text") -> Column:
     """Binary logarithm of the number of words in each hash bucket, over all texts, as an array."""
     words = docs.select(F.explode(_words(F.col(text_column))).alias("w"))
-    counts = dict(words.groupBy(F.pmod(F.xxhash64("w"), F.lit(WORD_BUCKETS)).alias("b")).count().collect())
+    counts = dict(words.groupBy(_bucket(F.xxhash64("w")).alias("b")).count().collect())
     return F.split(F.lit(",".join(str(counts.get(b, 1).bit_length()) for b in range(WORD_BUCKETS))), ",").cast("array<bigint>")
 
 
 def ordered_words(line: Column, ranks: Column) -> Column:
     """The distinct words of a line as numbers that sort from rare to common: the rank of the count, then a hash."""
-    return F.sort_array(F.array_distinct(F.transform(_words(line), lambda w: F.call_function(
-        "shiftleft", F.get(ranks, F.pmod(F.xxhash64(w), F.lit(WORD_BUCKETS)).cast("int")), F.lit(56)).bitwiseOR(
-        F.call_function("shiftrightunsigned", F.xxhash64(w), F.lit(8))))))
+    return F.sort_array(F.transform(_hashes(line), lambda h: F.call_function("shiftleft", F.get(ranks, _bucket(h)), F.lit(56)).bitwiseOR(
+        F.call_function("shiftrightunsigned", h, F.lit(8)))))
 
 
 def _differences(n: Column) -> Column:
@@ -59,24 +73,31 @@ def _differences(n: Column) -> Column:
 
 
 def line_keys(lines: DataFrame, ranks: Column) -> DataFrame:
-    """`key`, `doc`, `line`, `n` (words), `parity` and `parity_b`: every pair of neighbours in the prefix, or the whole set of a line that admits no difference.
+    """`key`, `at` (its place), `doc`, `line` and `n` (words): every pair of neighbours in the prefix, or the whole set of a line that admits no difference.
 
     With at most d words in only one of two lines, their merged order can't alternate for more
     than 2 d + 1 words; the next two are neighbours that both lines have.
     """
     rows = lines.select("doc", "line", ordered_words(F.col("text"), ranks).alias("words"))
-    rows = rows.select("doc", "line", "words", F.size("words").alias("n"))
-
-    def parity(bits: int) -> Column:
-        """Each bit tells if an odd number of words has its place in six bits of their hash."""
-        place = lambda w: F.call_function("shiftright", w, F.lit(bits)).bitwiseAND(F.lit(63)).cast("int")
-        return F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place(w))))
-
-    rows = rows.select("doc", "line", "n", "words", _differences(F.col("n")).alias("d"), parity(0).alias("parity"), parity(6).alias("parity_b"))
+    rows = rows.select("doc", "line", "words", F.size("words").alias("n"), _differences(F.size("words")).alias("d"))
     prefix = F.slice("words", F.lit(1), 2 * F.col("d") + 1)
     pairs = F.transform(prefix, lambda w, i: F.when(F.get("words", i + 1).isNotNull(), F.xxhash64(w, F.get("words", i + 1))))
     keys = F.when(F.col("d") == 0, F.array(F.xxhash64("words", "n"))).otherwise(pairs)
-    return rows.select(F.explode(keys).alias("key"), "doc", "line", "n", "parity", "parity_b").where("key is not null")
+    return rows.select(F.posexplode(keys).alias("at", "key"), "doc", "line", "n").where("key is not null")
+
+
+def _parities(hashes: Column) -> Column:
+    """64 `PARITIES` bits, each telling if an odd number of words has its place in some bits of their hash."""
+    def parity(k: int) -> Column:
+        place = lambda h: F.call_function("shiftrightunsigned", h, F.lit(6 * k)).bitwiseAND(F.lit(63)).cast("int")
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda a, h: a.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place(h))))
+
+    return F.struct(*[parity(k).alias(f"p{k}") for k in range(PARITIES)])
+
+
+def _at_lines(text: Column, at: Column, pick: Callable[[Column, Column], Column]) -> Column:
+    """`pick(lines, i)` for every i in `at`. The outer transform splits the text once; in the inner one the split would run for each line."""
+    return F.get(F.transform(F.array(F.split(text, "\n")), lambda lines: F.transform(at, lambda i: pick(lines, i))), 0)
 
 
 def _line_lists(places: DataFrame) -> DataFrame:
@@ -88,11 +109,10 @@ def _line_lists(places: DataFrame) -> DataFrame:
 
 def _pick_lines(texts: DataFrame, lists: DataFrame, listed: bool) -> DataFrame:
     """`doc`, `line` and `text` of the lines with words that a list names, or of those that none names."""
-    lines = F.split("text", "\n")
-    every = F.sequence(F.lit(0), F.size(lines) - 1)
+    every = F.sequence(F.lit(0), F.size(F.split("text", "\n")) - 1)
     at = F.col("__lines") if listed else F.when(F.col("__lines").isNull(), every).otherwise(F.array_except(every, "__lines"))
     rows = texts.where("text is not null").join(lists, F.col("doc").eqNullSafe(F.col("__doc")), "inner" if listed else "left")
-    rows = rows.select("doc", F.explode(F.transform(at, lambda i: F.struct(i.alias("line"), F.get(lines, i).alias("text")))).alias("at"))
+    rows = rows.select("doc", F.explode(_at_lines(F.col("text"), at, lambda lines, i: F.struct(i.alias("line"), F.get(lines, i).alias("text")))).alias("at"))
     return rows.select("doc", "at.line", "at.text").where(F.col("text").rlike(HAS_WORD))
 
 
@@ -110,24 +130,25 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def near_repeats(lines: DataFrame, texts: DataFrame, ranks: Column) -> DataFrame:
     """`doc` and `line` of the lines that nearly repeat an earlier one of `lines`, which are distinct."""
     order = Window.partitionBy("key").orderBy("doc", "line")
-    place = F.struct("doc", "line", "n", "parity", "parity_b")
-    groups = stored(line_keys(lines, ranks)
-                    .withColumns({"first": F.first(place).over(order), "before": F.lag(place).over(order),
-                                  "place": F.row_number().over(order), "after": F.lead("n").over(order)})
-                    .where("before is not null or after is not null").drop("after"))
+    shared = stored(line_keys(lines, ranks).withColumns({"before": F.lag("n").over(order), "after": F.lead("n").over(order)})
+                    .where("before is not null or after is not null").drop("before", "after"))
+    marks = _pick_lines(texts, _line_lists(shared), True).select("doc", "line", _hashes(F.col("text")).alias("hashes"))
+    marks = stored(marks.select("doc", "line", _parities(F.col("hashes")).alias("parities")).dropDuplicates(["doc", "line"]))
+    place = F.struct("doc", "line", "n", "at", "parities")
+    groups = stored(shared.join(marks, ["doc", "line"]).withColumns({"first": F.first(place).over(order), "before": F.lag(place).over(order), "place": F.row_number().over(order)}))
 
     def alike(other: str) -> Column:
-        n, m = F.col("n"), F.col(f"{other}n")
-        apart = [F.bit_count(F.col(c).bitwiseXOR(F.col(f"{other}{c}"))) for c in ("parity", "parity_b")]
-        return (F.least(n, m) >= SIMILARITY * F.greatest(n, m) - 1e-9) & (
-            F.greatest(*apart) <= (n + m) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9)
+        """False for pairs that differ in too many words: by their lengths before and after the key, or by their parities."""
+        n, m, i, j = F.col("n"), F.col(f"{other}n"), F.col("at"), F.col(f"{other}at")
+        apart = [F.bit_count(F.col(f"parities.p{k}").bitwiseXOR(F.col(f"{other}parities.p{k}"))) for k in range(PARITIES)]
+        most = (n + m) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9
+        return (F.least(n, m) >= SIMILARITY * F.greatest(n, m) - 1e-9) & (F.abs(i - j) + F.abs(n - i - m + j) <= most) & (F.greatest(*apart) <= most)
 
-    close = groups.where("before is not null").select("doc", "line", "n", "parity", "parity_b", F.explode(F.array("first", "before")).alias("e"))
+    close = groups.where("before is not null").select("doc", "line", "n", "at", "parities", F.explode(F.array("first", "before")).alias("e"))
     close = close.where(alike("e.")).select("doc", "line", F.col("e.doc").alias("e_doc"), F.col("e.line").alias("e_line"))
     settled = stored(_verified(close, texts))
-    rest = groups.where("place > 2").join(settled, ["doc", "line"], "left_anti").select("key", "doc", "line", "n", "parity", "parity_b", "place")
-    earlier = groups.select("key", F.col("doc").alias("e_doc"), F.col("line").alias("e_line"), F.col("n").alias("e_n"),
-                            F.col("parity").alias("e_parity"), F.col("parity_b").alias("e_parity_b"), F.col("place").alias("e_place"))
+    rest = groups.where("place > 2").join(settled, ["doc", "line"], "left_anti").select("key", "doc", "line", "n", "at", "parities", "place")
+    earlier = groups.select("key", *[F.col(c).alias(f"e_{c}") for c in ("doc", "line", "n", "at", "parities", "place")])
     rest = rest.join(earlier, "key").where((F.col("e_place") < F.col("place")) & alike("e_"))
     return settled.unionByName(_verified(rest.select("doc", "line", "e_doc", "e_line"), texts))
 
@@ -147,9 +168,9 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     copies = stored(hashed.join(firsts, ["h1", "h2"]).where(F.struct("doc", "line") != F.col("first")).select("doc", "line"))
     near = near_repeats(_pick_lines(texts, _line_lists(copies), False), texts, word_ranks(texts))
     gone = _line_lists(copies.unionByName(near))
-    lines = F.split(F.col(text_column).cast("string"), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__lines"))
-    text = F.when(F.col("__lines").isNull(), F.col(text_column)).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    whole = F.col(text_column).cast("string")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(F.split(whole, "\n")) - 1), F.col("__lines"))
+    text = F.when(F.col("__lines").isNull(), F.col(text_column)).otherwise(F.array_join(_at_lines(whole, kept, F.get), "\n"))
     joined = docs.join(gone, F.col(id_column).eqNullSafe(F.col("__doc")), "left")
     return joined.select(*[text.alias(c) if c == text_column else F.col(c) for c in docs.columns])
 
