@@ -1,115 +1,91 @@
-"""Column from examples: find the transformation that reproduces typed example values, apply it to all rows.
+"""Column from examples: find the rule that turns source cells into the values a user typed, apply it to all rows.
 
-A fixed, ordered catalogue of candidate expressions over the source columns
-(concatenations, case changes, slices, split parts, regex extractions,
-arithmetic) is evaluated on the example rows only, all candidates in one
-select and one aggregate: the score of a candidate is the share of examples
-it reproduces. The first best candidate is then applied to the whole table
-as an ordinary column expression.
-
-The example rows are the few a user typed; they are joined to the table by
-key with a broadcast of the examples (their size is checked).
+Each typed value is looked up in the cells of its own row. Where it is found tells which rules
+could have made it: the text between two cells is a separator, the character beside a part a
+delimiter, its place a slice. The rules found are then scored by Spark on all examples,
+and the best one, as an ordinary column expression, gives the new column of the whole table.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lodestar.functions.text import title_case
-from lodestar.operators.joins import broadcast_if_small
-
-SEPARATORS = [" ", "-", "_", ", ", "/", "|", ""]
-SPLIT_SEPARATORS = [" ", "-", "_", ",", "/", "|", ".", ":"]
-SLICE_LENGTHS = list(range(1, 11))
-# Regular expressions whose first group is a commonly wanted part of a text.
-REGEXES = [r"([0-9]+)", r"([A-Za-z]+)", r"^(\S+)", r"(\S+)$", r"@(.+)$", r"^([^@]+)@", r"([0-9]{4})",
-           r"([0-9]+(?:\.[0-9]+)?)", r"\(([^)]*)\)", r"\[([^\]]*)\]", r"^([A-Z]+)", r"([A-Z]{2,})",
-           r"([0-9]+)$", r"^([0-9]+)", r"([A-Za-z]+)$", r"^([A-Za-z]+)", r"#([0-9A-Za-z]+)", r"(Q[1-4])"]
-MAX_EXAMPLES = 1000
-
-
-@dataclass
-class Candidate:
-    op: str
-    params: dict
-    expr: Column
-
-
-def _text(c: str) -> Column:
-    return F.col(c).cast("string")
-
-
-def catalogue(columns: list[str], numeric: list[str]) -> list[Candidate]:
-    """Candidate expressions in a fixed order (earlier wins ties)."""
-    out: list[Candidate] = []
-    for i, a in enumerate(columns):
-        for b in columns[i + 1:]:
-            for sep in SEPARATORS:
-                out.append(Candidate("concat", {"columns": [a, b], "separator": sep},
-                                     F.concat_ws(sep, _text(a), _text(b))))
-    for a in numeric:
-        for b in numeric:
-            if a == b:
-                continue
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            for sym, e in (("+", x + y), ("-", x - y), ("*", x * y), ("/", F.try_divide(x, y))):
-                out.append(Candidate("arithmetic", {"left": a, "op": sym, "right": b},
-                                     F.when(e == F.floor(e), e.cast("bigint").cast("string"))
-                                     .otherwise(e.cast("string"))))
-    for c in columns:
-        out.append(Candidate("case", {"column": c, "case": "upper"}, F.upper(_text(c))))
-        out.append(Candidate("case", {"column": c, "case": "lower"}, F.lower(_text(c))))
-        out.append(Candidate("case", {"column": c, "case": "title"}, title_case(_text(c))))
-    for c in columns:
-        for sep in SPLIT_SEPARATORS:
-            parts = F.split(_text(c), "\\Q" + sep + "\\E", -1)
-            for n in range(3):
-                out.append(Candidate("split_take", {"column": c, "separator": sep, "part": n}, F.get(parts, n)))
-    for c in columns:
-        for k in SLICE_LENGTHS:
-            out.append(Candidate("slice", {"column": c, "start": 0, "length": k}, F.substring(_text(c), 1, k)))
-            out.append(Candidate("slice", {"column": c, "start": -k}, F.substring(_text(c), -k, k)))
-    for c in columns:
-        for pattern in REGEXES:
-            t = _text(c)
-            out.append(Candidate("regex_extract", {"column": c, "pattern": pattern},
-                                 F.when(t.rlike(pattern), F.regexp_extract(t, pattern, 1))))
-    return out
-
-
-@dataclass
-class Inference:
-    op: str
-    params: dict
-    coverage: float
-    expr: Column
-
-
-def infer(df: DataFrame, key: str, source_columns: list[str], examples: DataFrame) -> Inference:
-    """Best candidate for examples (key, target): one aggregate over the example rows."""
-    types = dict(df.dtypes)
-    numeric = [c for c in source_columns if types[c] in ("int", "bigint", "double", "float", "smallint")]
-    cands = catalogue(source_columns, numeric)
-    ex = broadcast_if_small(examples.select(key, F.col("target").cast("string").alias("__target")), MAX_EXAMPLES)
-    rows = df.select(key, *source_columns).join(ex, key)
-    scores = rows.agg(*[F.avg((F.coalesce(c.expr == F.col("__target"), F.lit(False))).cast("double")).alias(f"c{i}")
-                        for i, c in enumerate(cands)]).first()
-    best_i, best = 0, -1.0
-    for i in range(len(cands)):
-        s = scores[f"c{i}"] or 0.0
-        if s > best:
-            best_i, best = i, s
-    c = cands[best_i]
-    return Inference(c.op, c.params, best, c.expr)
-
-
-def apply_examples(df: DataFrame, key: str, source_columns: list[str], examples: DataFrame,
-                   new_column: str = "derived") -> DataFrame:
-    """The whole table with the inferred column, the chosen operation and its example coverage."""
-    inf = infer(df, key, source_columns, examples)
-    return df.select(key, *source_columns, inf.expr.alias(new_column),
-                     F.lit(inf.op).alias("operation"), F.lit(str(inf.params)).alias("parameters"),
-                     F.lit(inf.coverage).alias("coverage"))
+
+MOST_EXAMPLES = 1000
+"""Examples are typed by hand; more than this is a mistake in the call."""
+
+RUNS = {"digits": "[0-9]+", "letters": r"\p{L}+"}
+CASES = {"upper": F.upper, "lower": F.lower, "title": title_case}
+ARITHMETIC = {"+": lambda x, y: x + y, "-": lambda x, y: x - y, "*": lambda x, y: x * y, "/": F.try_divide}
+
+Rule = tuple  # its kind, then its parameters
+
+
+def rules_for(cells: dict[str, str], typed: str) -> list[Rule]:
+    """Rules that could make the typed value of these cells, the more general kinds first."""
+    joins = [("concat", a, b, typed[len(cells[a]) : len(typed) - len(cells[b])]) for a, b in permutations(cells, 2)
+             if len(cells[a]) + len(cells[b]) <= len(typed) and typed.startswith(cells[a]) and typed.endswith(cells[b])]
+    cases = [("case", c, case) for c, text in cells.items() if text.lower() == typed.lower() for case in CASES]
+    parts, runs, slices = [], [], []
+    for c, text in cells.items():
+        at = text.find(typed) if typed else -1
+        if at < 0:
+            continue
+        end = at + len(typed)
+        for delimiter in sorted({x for x in text[max(at - 1, 0) : at] + text[end : end + 1] if not x.isalnum()}):
+            parts.append(("split_take", c, delimiter, text[:at].count(delimiter)))
+        for kind, pattern in RUNS.items():
+            runs += [("run_take", c, kind, n) for n, found in enumerate(re.findall(pattern.replace(r"\p{L}", r"[^\W\d_]"), text)) if found == typed]
+        slices += [("slice", c, at + 1, len(typed)), ("slice", c, at - len(text), len(typed))]
+    return joins + cases + parts + runs + slices
+
+
+def expression(rule: Rule) -> Column:
+    """The rule as a text column; a null cell is an empty part of a concatenation and makes any other result null."""
+    kind, column, *more = rule
+    text = F.col(column).cast("string")
+    if kind == "concat":
+        return F.concat(F.coalesce(text, F.lit("")), F.lit(more[1]), F.coalesce(F.col(more[0]).cast("string"), F.lit("")))
+    if kind == "case":
+        return CASES[more[0]](text)
+    if kind == "split_take":
+        return F.get(F.split(text, rf"\Q{more[0]}\E", -1), more[1])
+    if kind == "run_take":
+        return F.get(F.regexp_extract_all(text, F.lit(RUNS[more[0]]), 0), more[1])
+    if kind == "slice":
+        return F.substring(text, *more)
+    value = ARITHMETIC[more[0]](F.col(column).cast("double"), F.col(more[1]).cast("double"))
+    return F.when(value == F.floor(value), value.cast("bigint").cast("string")).otherwise(value.cast("string"))
+
+
+def best_rule(rows: DataFrame, source_columns: list[str]) -> tuple[Rule, float]:
+    """The rule that gives the most values of `typed`, and their share; of equally good ones the most general."""
+    examples: list[Row] = rows.limit(MOST_EXAMPLES + 1).collect()
+    if len(examples) > MOST_EXAMPLES:
+        raise ValueError(f"more than {MOST_EXAMPLES} examples")
+    numeric = [c for c, kind in rows.dtypes if c in source_columns and kind in ("smallint", "int", "bigint", "float", "double")]
+    found = [("arithmetic", a, sign, b) for a, b in permutations(numeric, 2) for sign in ARITHMETIC]
+    for row in examples:
+        if row["typed"] is not None:
+            found += rules_for({c: str(row[c]) for c in source_columns if row[c] is not None}, row["typed"])
+    kinds = ["concat", "arithmetic", "case", "split_take", "run_take", "slice"]
+    rules = sorted(dict.fromkeys(found), key=lambda r: kinds.index(r[0]))
+    if rules:
+        scores = rows.agg(*[F.avg(F.coalesce(expression(r) == F.col("typed"), F.lit(False)).cast("double")) for r in rules]).first()
+        best = max(range(len(rules)), key=lambda i: scores[i] or 0.0)
+        if scores[best]:
+            return rules[best], scores[best]
+    raise ValueError("no rule gives any of the typed examples")
+
+
+def apply_examples(df: DataFrame, key: str, source_columns: list[str], examples: DataFrame, new_column: str = "derived") -> DataFrame:
+    """The whole table with the new column, its rule and the share of examples (`key`, `target`) that the rule gives."""
+    rows = df.select(key, *source_columns).join(examples.select(key, F.col("target").cast("string").alias("typed")), key)
+    rule, coverage = best_rule(rows, source_columns)
+    return df.select(key, *source_columns, expression(rule).alias(new_column), F.lit(rule[0]).alias("operation"),
+                     F.lit(str(list(rule[1:]))).alias("parameters"), F.lit(coverage).alias("coverage"))
