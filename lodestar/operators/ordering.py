@@ -14,14 +14,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.operators.materialise import materialise
+
 
 def rank_and_running_sum(df: DataFrame, order: list[Column], value: str) -> DataFrame:
     """Adds `rank` (1-based global position) and `running` (sum of value up to and including the row)."""
     sorted_df = df.orderBy(*order).withColumn("__pid", F.spark_partition_id())
     w = Window.partitionBy("__pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Persisted so that the partition totals and the final pass see the same ranges.
-    local = sorted_df.select("*", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)).alias("__lrank"),
-                             F.sum(value).over(w).alias("__lsum")).persist()
+    # Written once, so that the partition totals and the final pass see the same ranges even if an executor is lost.
+    local = materialise(sorted_df.select("*", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)).alias("__lrank"),
+                             F.sum(value).over(w).alias("__lsum")))
     parts = sorted(local.groupBy("__pid").agg(F.count(F.lit(1)).alias("n"),
                                                   F.coalesce(F.sum(value), F.lit(0.0)).alias("s")).collect(),
                    key=lambda r: r["__pid"])
@@ -45,10 +47,10 @@ def rank_within_groups(df: DataFrame, group: list[str], order: list[Column], nam
     """
     keys = [F.col(g) for g in group]
     sorted_df = df.orderBy(*keys, *order).withColumn("__pid", F.spark_partition_id())
-    local = sorted_df.select("*", F.row_number().over(
-        Window.partitionBy("__pid", *group).orderBy(*order)).alias("__lrank")).persist()
+    local = materialise(sorted_df.select("*", F.row_number().over(
+        Window.partitionBy("__pid", *group).orderBy(*order)).alias("__lrank")))
     pieces = local.groupBy("__pid", *group).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select("__pid", *group, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    out = local.join(offsets, ["__pid", *group])
+    offsets = pieces.select(F.struct("__pid", *group).alias("__piece"), F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    out = local.join(offsets, F.struct("__pid", *group).eqNullSafe(F.col("__piece")))
     return out.select(*df.columns, (F.col("__lrank") + F.col("__off")).cast("int").alias(name))
