@@ -33,6 +33,8 @@ GAP_COST = 0.05
 IDENTITY = 0.7
 """Share of equal words between two seeds from which the gap belongs to the passage."""
 MOST_BROADCAST_LISTS = 500_000
+MOST_BROADCAST_SPANS = 2_000_000
+"""Lists of spans are sent to all executors up to these numbers of lists and of spans in them, else joined by a shuffle."""
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -139,9 +141,10 @@ def _rows(df: DataFrame, schema: str, work: Callable[[dict], Iterator[tuple]], k
     return df.mapInArrow(run, schema)
 
 
-def _with_lists(texts: DataFrame, lists: DataFrame) -> DataFrame:
-    """The texts that have a list; a stored table of lists is broadcast up to a size."""
-    return texts.join(F.broadcast(lists) if lists.count() <= MOST_BROADCAST_LISTS else lists, "id")
+def _sendable(lists: DataFrame, spans: str) -> DataFrame:
+    """A stored table of lists, marked for broadcast if it is small."""
+    n, inside = lists.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size(spans)), F.lit(0))).first()
+    return F.broadcast(lists) if n <= MOST_BROADCAST_LISTS and inside <= MOST_BROADCAST_SPANS else lists
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -190,7 +193,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         for span in row["spans"]:
             yield row["id"], span["s"], span["e"], words[span["s"] : span["e"]].astype(np.uint32).tobytes()
 
-    slices = stored(_rows(_with_lists(texts, wanted), "id long, s long, e long, words binary", cut, [number] * 3 + [pa.binary()]))
+    slices = stored(_rows(texts.join(_sendable(wanted, "spans"), "id"), "id long, s long, e long, words binary", cut, [number] * 3 + [pa.binary()]))
     both = linked.join(slices, ["id", "s", "e"]).join(slices.select(
         F.col("id").alias("source"), F.col("s").alias("source_s"), F.col("e").alias("source_e"), F.col("words").alias("source_words")), ["source", "source_s", "source_e"])
 
@@ -234,7 +237,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_
             out.append(text)
         return type(texts)(out, dtype=object)
 
-    joined = docs.join(F.broadcast(lists) if lists.count() <= MOST_BROADCAST_LISTS else lists, F.col(id_column) == F.col("__id"), "left")
+    joined = docs.join(_sendable(lists, "__spans"), F.col(id_column) == F.col("__id"), "left")
     return joined.select(*[without(c, "__spans").alias(c) if c == text_column else F.col(c) for c in docs.columns])
 
 
