@@ -215,7 +215,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         named = stored(named.join(mixed.where("x.component < y.component and of > 2").drop("of"), "key"))
         other = F.when(F.col("component") != F.col("x.component"), F.col("x")).otherwise(F.col("y"))
         new = _linked(plausible(named.select("id", "n", other.alias("e"))), singles)
-        links, named = links.unionByName(new), named.drop("x", "y")
+        links = found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(new)  # components are stars by now, which join in fewer rounds
+        named = named.drop("x", "y")
         if 200 * new.count() <= named.count():
             break
     marks = stored(_per_text(_with_ids(singles, stored(named.select("id").distinct())), ", ".join(["id long", *[f"p{i} long" for i in range(PARITY_WORDS)]]),
