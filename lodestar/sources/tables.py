@@ -1,9 +1,10 @@
-"""Readers for the workspace tables stored as Parquet, one folder per table set."""
+"""Readers for the workspace tables stored as Parquet, one folder per table set, and for what jobs have written."""
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,3 +15,21 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazy Parquet scan: column pruning and filter pushdown come from Catalyst."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that driver and executors share, as the session names it in `spark.checkpoint.dir`."""
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
+    return folder
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a job has written; an empty table of the given schema if it hasn't written anything yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)
