@@ -14,6 +14,7 @@ from lodestar.operators.aggregate import crosstab_counts, quantile_summary, top_
 from lodestar.operators.grain import table_quality
 from lodestar.operators.quantiles import percentile_columns
 from lodestar.plans.pivot import Measure, PivotSpec, build_pivot, is_rate_column
+from lodestar.sources.results import results_folder, store_result
 
 log = logging.getLogger(__name__)
 
@@ -97,17 +98,9 @@ def export_crosstab_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.orderBy(F.col("region").asc_nulls_last())
 
 
-def export_crosstab(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Cross-tab of summed spend (regions by channels), written as CSV when a path is given.
-
-    Empty cells are written as blanks; the frame is small (regions x
-    channels), so one CSV part file is produced.
-    """
-    wide = export_crosstab_frame(spark, data_dir)
-    if out_path:
-        wide.coalesce(1).write.mode("overwrite").option("header", True).option("nullValue", "") \
-            .option("emptyValue", "").csv(out_path)
-    return wide
+def export_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-tab of summed spend (regions by channels), also written as one CSV file with blanks for empty cells."""
+    return store_result(export_crosstab_frame(spark, data_dir), results_folder(spark, "export_crosstab", data_dir), csv=True)
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,10 @@ from lodestar.functions.text import title_case
 from lodestar.jobs.inputs import table
 from lodestar.operators import clean as C
 from lodestar.operators import shape as S
+from lodestar.plans.model_query import infer_edges_by_name
+from lodestar.sources.ledger import ledger_details, read_raw_ledger, type_ledger
+from lodestar.sources.results import results_folder, store_result
+from lodestar.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -29,15 +33,11 @@ CAMPAIGN_RECIPE = [
 
 
 def step_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells per ledger text column that lose leading or trailing white space when trimmed."""
-    return S.trim_changes(table(spark, data_dir, "ledger_lines"))
-
-
-def trim_ledger(spark: SparkSession, data_dir: str, out_path: str) -> tuple[DataFrame, dict]:
-    """Write the trimmed ledger and return it with the recipe step that produced it."""
-    trimmed = S.trim_text_columns(table(spark, data_dir, "ledger_lines"))
-    trimmed.write.mode("overwrite").parquet(out_path)
-    return trimmed, {"type": "trim", "enabled": True}
+    """Cells per ledger text column that lose leading or trailing white space; the trimmed ledger is stored with its recipe step."""
+    ledger = table(spark, data_dir, "ledger_lines")
+    store_result(S.trim_text_columns(ledger), results_folder(spark, "step_trim", data_dir),
+                 lambda _: {"recipe": [{"type": "trim", "enabled": True}]})
+    return S.trim_changes(ledger)
 
 
 def step_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,14 +77,10 @@ def derive_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct ledger row once (nulls equal)."""
-    df, _ = C.remove_duplicates(table(spark, data_dir, "ledger_lines"))
-    return df
-
-
-def dedup_report(spark: SparkSession, data_dir: str) -> dict:
-    src = table(spark, data_dir, "ledger_lines")
-    return {"removed_rows": src.count() - C.remove_duplicates(src)[0].count()}
+    """Each distinct ledger row once (nulls equal), stored with the number of rows removed."""
+    ledger = table(spark, data_dir, "ledger_lines")
+    return store_result(C.remove_duplicates(ledger)[0], results_folder(spark, "clean_dedup", data_dir),
+                        lambda kept: {"removed_rows": ledger.count() - kept.count()})
 
 
 def clip_quantities(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
@@ -105,10 +101,12 @@ def clean_clip_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four-step cleaning recipe on the campaign export (repeats, median fill, mode fill, IQR clip)."""
+    """Four-step cleaning recipe on the campaign export (repeats, median fill, mode fill, IQR clip).
+
+    The cleaned table is stored with the change report and the recipe, whose medians, modes and fences replay it.
+    """
     res = C.clean(table(spark, data_dir, "campaigns"))
-    log.info("cleaning report: %s", res.report)
-    return res.df
+    return store_result(res.df, results_folder(spark, "clean_campaigns", data_dir), lambda _: {"report": res.report, "recipe": res.recipe})
 
 
 def recipe_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,10 +115,18 @@ def recipe_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed ledger: declared schema, every column cast to its type, bad cells null, no row dropped."""
-    from lodestar.sources.ledger import read_raw_ledger, type_ledger
-    from lodestar.sources.tables import table_path
-    return type_ledger(read_raw_ledger(spark, table_path(data_dir, "ledger_lines")))
+    """Typed ledger: declared schema, every column cast to its type, bad cells null, no row dropped.
+
+    The typed table is stored and registered with parse-status counts, column profiles and the
+    columns that may relate it to the chart of accounts.
+    """
+    raw = read_raw_ledger(spark, table_path(data_dir, "ledger_lines"))
+
+    def describe(typed: DataFrame) -> dict:
+        edges = infer_edges_by_name({"ledger_lines": typed, "gl_accounts": table(spark, data_dir, "gl_accounts")})
+        return {**ledger_details(raw, typed), "relationship_candidates": [[e.left_table, e.left_column, e.right_table, e.right_column] for e in edges]}
+
+    return store_result(type_ledger(raw), results_folder(spark, "upload_ledger", data_dir), describe)
 
 
 def page_metrics_import(spark: SparkSession, data_dir: str,

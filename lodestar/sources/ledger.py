@@ -1,16 +1,12 @@
-"""Typed ingest of a raw general-ledger extract and its catalogue entry.
+"""Typed ingest of a raw general-ledger extract and what is registered about it.
 
 The raw extract is read with a declared schema (no inference pass over the
 data), every column is cast to its business type with the canonical parsers
-(a bad cell becomes null, no row is dropped), and the typed table is written
-together with one catalogue row holding counts, the column-to-type map, the
-content fingerprint and per-column parse statistics.
+(a bad cell becomes null, no row is dropped).
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
@@ -19,7 +15,6 @@ from lodestar.functions.dates import cast_date_text
 from lodestar.functions.parse import add_parsed, strip_ws
 from lodestar.functions.text import account_code, empty_to_null
 from lodestar.operators.amounts import amount_column_stats, parse_status_counts
-from lodestar.operators.grain import fingerprint
 
 RAW_LEDGER_SCHEMA = StructType([
     StructField("line_id", LongType()), StructField("company_code", StringType()),
@@ -57,27 +52,10 @@ def type_ledger(raw: DataFrame) -> DataFrame:
         "line_text", "loaded_at")
 
 
-def catalogue_row(spark: SparkSession, typed: DataFrame, raw: DataFrame, dataset_id: int, project_id: int,
-                  file_name: str) -> DataFrame:
-    """One catalogue row: counts, column -> type map, fingerprint, parse-status counts as JSON."""
-    fp = fingerprint(typed).first()
-    status = parse_status_counts(amount_column_stats(raw, "ledger_lines", ["amount_local", "amount_doc"]))
-    status_json = json.dumps([r.asDict() for r in status.collect()])
-    types = {f.name: f.dataType.simpleString() for f in typed.schema.fields}
-    row = [(dataset_id, project_id, file_name, fp["row_count"], len(typed.columns), fp["fingerprint"],
-            types, status_json)]
-    return spark.createDataFrame(
-        row, "dataset_id bigint, project_id bigint, file_name string, row_count bigint, column_count int, "
-             "content_hash string, column_types map<string,string>, parse_status string")
-
-
-def ingest_ledger(spark: SparkSession, raw_path: str, typed_path: str, catalogue_path: str, dataset_id: int,
-                  project_id: int, fmt: str = "parquet") -> DataFrame:
-    """Read, type and store a ledger extract, then append its catalogue row. Returns the catalogue row."""
-    raw = read_raw_ledger(spark, raw_path, fmt)
-    typed = type_ledger(raw)
-    typed.write.mode("overwrite").parquet(typed_path)
-    stored = spark.read.parquet(typed_path)
-    cat = catalogue_row(spark, stored, raw, dataset_id, project_id, raw_path.rstrip("/").split("/")[-1])
-    cat.write.mode("append").parquet(catalogue_path)
-    return cat
+def ledger_details(raw: DataFrame, typed: DataFrame) -> dict:
+    """Parse-status counts of the amount columns and a profile of every typed column."""
+    status = parse_status_counts(amount_column_stats(raw, "ledger_lines", ["amount_local", "amount_doc"])).collect()
+    measures = {"non_null": F.count, "distinct_about": F.approx_count_distinct, "min": F.min, "max": F.max}
+    row = typed.agg(*[f(c).alias(f"{c}.{name}") for c in typed.columns for name, f in measures.items()]).first()
+    return {"parse_status": [r.asDict() for r in status],
+            "profile": {c: {name: row[f"{c}.{name}"] for name in measures} for c in typed.columns}}

@@ -6,6 +6,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """What a job has written; an empty table of the given schema if it hasn't written anything yet."""
     try:
         return spark.read.parquet(path)

@@ -66,16 +66,6 @@ def test_recommendation_refresh_is_idempotent(spark, sf001):
     assert inventory.refresh_candidates(spark, table_dir).count() == 0
 
 
-def test_typed_ingest_writes_table_and_catalogue_row(spark, sf001):
-    from lodestar.sources.ledger import ingest_ledger
-    typed, catalogue = _scratch(spark, "typed"), _scratch(spark, "catalogue")
-    row = ingest_ledger(spark, f"{sf001}/ledger_lines.parquet", typed, catalogue, dataset_id=1, project_id=2).first()
-    n = spark.read.parquet(f"{sf001}/ledger_lines.parquet").count()
-    assert spark.read.parquet(typed).count() == n == row.row_count
-    assert row.column_types["amount_local"] == "double" and row.column_types["posting_day"] == "date"
-    assert len(row.content_hash) == 64 and "amount_doc" in row.parse_status
-
-
 def test_cleaning_recipe_replays_without_statistics(spark, sf001):
     from lodestar.operators import clean
     camp = spark.read.parquet(f"{sf001}/campaigns.parquet")
