@@ -4,7 +4,7 @@ Each text is sampled by k-mers of words: the smallest hash of every window, so t
 with 23 equal words in a row share a seed. A seed is matched with its first occurrence in the
 corpus and the one before, never with all others. The matches of two documents are chained in
 order by a Fenwick tree that charges for gaps, chains are aligned word by word and extended to
-both sides, and aligned parts that touch are one passage, even if they come from several
+both sides over changes of a few words, and aligned parts that touch are one passage, even if they come from several
 earlier documents.
 """
 
@@ -29,7 +29,12 @@ LEAST_PART = 16
 """Words of an aligned part, before parts are joined."""
 MOST_GAP = 40
 """Words between two seeds of a chain."""
-GAP_COST = 0.05
+GAP_COST = 0.01
+"""Charge for each word between two seeds, in either text. So low that a single seed reaches all others within `MOST_GAP`."""
+MOST_CHANGED = 3
+"""Neighbouring words that may differ between two runs of equal ones."""
+MARGIN = 2 * (K + WINDOW)
+"""Words read on both sides of a chain: the rest of a run of equal words, a change, and a run too short for a seed."""
 IDENTITY = 0.7
 """Share of equal words between two seeds from which the gap belongs to the passage."""
 MOST_BROADCAST_LISTS = 500_000
@@ -70,19 +75,26 @@ def chains(x: list[int], y: list[int]) -> list[list[int]]:
 
     A chain's score is its matches less a charge for the words between them. The charge splits
     into a part of each end, so the best predecessor is a prefix maximum in a Fenwick tree over y.
+    If that one is too far away, the best of the near ones is looked for among the last few words.
     """
     rank = {v: i + 1 for i, v in enumerate(sorted(set(y)))}
     tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(rank) + 1)
     score, before = [0.0] * len(x), [-1] * len(x)
     order = sorted(range(len(x)), key=lambda i: (x[i], -y[i]))
-    for i in order:
+    most = K + MOST_GAP
+    for place, i in enumerate(order):
         best, r = (-np.inf, -1), rank[y[i]] - 1
         while r:
             best = max(best, tree[r])
             r &= r - 1
+        if best[1] >= 0 and (x[i] - x[best[1]] > most or y[i] - y[best[1]] > most):
+            best, k = (-np.inf, -1), place - 1
+            while k >= 0 and x[i] - x[j := order[k]] <= most:
+                if x[j] < x[i] and 0 < y[i] - y[j] <= most:
+                    best = max(best, (score[j] + GAP_COST * (x[j] + y[j]), j))
+                k -= 1
+        before[i] = best[1]
         reached = best[0] - GAP_COST * (x[i] + y[i])
-        if reached > 0 and x[i] - x[best[1]] <= K + MOST_GAP and y[i] - y[best[1]] <= K + MOST_GAP and x[i] > x[best[1]]:
-            before[i] = best[1]
         score[i] = 1 + (reached if before[i] >= 0 else 0)
         entry, r = (score[i] + GAP_COST * (x[i] + y[i]), i), rank[y[i]]
         while r <= len(rank):
@@ -100,31 +112,40 @@ def chains(x: list[int], y: list[int]) -> list[list[int]]:
     return out
 
 
+CHANGES = sorted(((p, q) for p in range(MOST_CHANGED + 1) for q in range(MOST_CHANGED + 1) if p or q), key=lambda c: (max(c), abs(c[0] - c[1])))
+
+
+def reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
+    """How far both texts agree from their starts on, over changes of a few words that `K` equal ones follow."""
+    i = j = 0
+    while True:
+        n = min(len(a) - i, len(b) - j)
+        differ = np.flatnonzero(a[i : i + n] != b[j : j + n])
+        n = int(differ[0]) if len(differ) else n
+        i, j = i + n, j + n
+        next_a, next_b = ([t[k + c : k + c + K].tobytes() for c in range(MOST_CHANGED + 1)] for t, k in ((a, i), (b, j)))
+        over = next(((p, q) for p, q in CHANGES if next_a[p] == next_b[q] and i + p + K <= len(a) and j + q + K <= len(b)), None)
+        if over is None:
+            return i, j
+        i, j = i + over[0], j + over[1]
+
+
 def align(a: np.ndarray, b: np.ndarray, at: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Parts of `a` that align with `b` along a chain of seeds, extended while words are equal."""
+    """Parts of `a` that align with `b` along a chain of seeds, extended as far as they agree."""
     parts: list[list[int]] = []
     end_b = 0
     for x, y in at:
         if parts and (x < parts[-1][1] or y < end_b):
-            if x - parts[-1][1] != y - end_b:
-                continue
-        elif parts:
+            continue
+        same = 0
+        if parts:
             between, other = a[parts[-1][1] : x], b[end_b:y]
             same = int((between == other).sum()) if len(between) == len(other) else sum(
                 m.size for m in SequenceMatcher(None, between.tolist(), other.tolist(), autojunk=False).get_matching_blocks())
-            if same < IDENTITY * max(len(between), len(other)) and max(len(between), len(other)) > 3:
-                parts.append([x, x])
-        else:
-            parts.append([x, x])
-        n = min(len(a) - x, len(b) - y)
-        differ = np.flatnonzero(a[x : x + n] != b[y : y + n])
-        length = int(differ[0]) if len(differ) else n
-        if parts[-1][0] == x:
-            n = min(x, y)
-            differ = np.flatnonzero(a[x - n : x][::-1] != b[y - n : y][::-1])
-            parts[-1][0] = x - (int(differ[0]) if len(differ) else n)
-        if x + length > parts[-1][1]:
-            parts[-1][1], end_b = x + length, y + length
+        if not parts or same < IDENTITY * max(len(between), len(other)):
+            parts.append([x - reach(a[:x][::-1], b[:y][::-1])[0], x])
+        more_a, more_b = reach(a[x:], b[y:])
+        parts[-1][1], end_b = x + more_a, y + more_b
     return [(s, e) for s, e in parts if e - s >= LEAST_PART]
 
 
@@ -178,9 +199,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         for source, pairs in by_source.items():
             x, y = [p[0] for p in pairs], [p[1] for p in pairs]
             for chain in chains(x, y):
-                margin = K + WINDOW
-                a, b = max(0, x[chain[0]] - margin), max(0, y[chain[0]] - margin)
-                yield (row["id"], a, x[chain[-1]] + K + margin, source, b, y[chain[-1]] + K + margin, [x[i] - a for i in chain], [y[i] - b for i in chain])
+                a, b = max(0, x[chain[0]] - MARGIN), max(0, y[chain[0]] - MARGIN)
+                yield (row["id"], a, x[chain[-1]] + K + MARGIN, source, b, y[chain[-1]] + K + MARGIN, [x[i] - a for i in chain], [y[i] - b for i in chain])
 
     number, numbers = pa.int64(), pa.list_(pa.int64())
     linked = stored(_rows(matches, "id long, s long, e long, source long, source_s long, source_e long, x array<long>, y array<long>", chained, [number] * 6 + [numbers] * 2))

@@ -160,3 +160,18 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert {(r.doc_id, r.start, r.length) for r in found.collect()} == {(1, 1, 60), (2, 1, 60)}
     kept = {r.doc_id: r.text for r in passages.remove_passages(docs, found).collect()}
     assert kept == {0: texts[0], 1: "start  end", 2: "begin  stop", 3: texts[3], 4: None, 5: ""}
+
+
+def test_passages_with_neighbouring_changed_words_are_found_whole(spark):
+    shared = prose(12, 60, words=9000).split()
+    changed = [(20, 2), (30, 2), (33, 3), (45, 3)]  # made-up changes: place and number of words
+    texts = [f"{prose(1, 90, 9000)} {' '.join(shared)} {prose(2, 90, 9000)}"]
+    texts += [" ".join([f"begin{at}", *shared[:at], *[f"new{at + i}" for i in range(n)], *shared[at + n :], f"stop{at}"]) for at, n in changed]
+    found = passages.repeated_passages(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.start, r.length) for r in found} == {(i + 1, 1, 60) for i in range(len(changed))}
+
+
+def test_a_far_chain_does_not_hide_a_near_seed():
+    far = list(range(0, 300, 10))
+    x, y = [*far, 400, 420], [*far, 292, 312]
+    assert [30, 31] in passages.chains(x, y)
