@@ -1,11 +1,12 @@
 """Quality rules with cutoffs that provably reject few good texts.
 
-Counts of symbols, repeated lines and repeated word triples are turned into measures. For
-every stratum of the documents, each measure gets the strictest cutoff for which an exact
-binomial test on labelled texts shows that it rejects at most a small share of the good
-ones. The tests of one measure go from lenient to strict and end at the first failure, so
-only the number of strata and measures needs correcting for. A stratum with too few labelled
-texts for a proof gets no cutoff and keeps all that passes the fixed base rules.
+Counts of symbols, repeated lines and repeated word triples are turned into measures. One rule
+holds a cutoff for each measure and is tightened in a fixed order. Every stratum of the
+documents gets the strictest rule for which an exact binomial test on labelled texts shows
+that it rejects at most a small share of the good ones. The tests go from lenient to strict
+and end at the first failure, so only the number of strata needs correcting for. A stratum
+with too few labelled texts for a proof gets no cutoffs and keeps all that passes the fixed
+base rules.
 
 Everything is a DataFrame expression; the documents' words never leave their rows.
 """
@@ -13,6 +14,7 @@ Everything is a DataFrame expression; the documents' words never leave their row
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil, inf, log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +29,33 @@ FALSE_REJECTION = 0.02
 """Largest share of good texts that all cutoffs of a stratum together may reject."""
 
 CONFIDENCE_LOST = 0.05
-"""Chance that any of the cutoffs breaks this promise."""
+"""Chance that the rule of any stratum breaks this promise."""
+
+LEAST_GOOD = ceil(log(CONFIDENCE_LOST) / log(1 - FALSE_REJECTION))
+"""Good texts without which no rule can be certified, not even one that rejects none of them."""
 
 MEASURES = {
-    "symbols": ("n_symbols / greatest(word_chars, 1)", [0.01 * i for i in range(1, 51)]),
-    "repeated_lines": ("n_dup_lines / greatest(n_lines, 1)", [0.02 * i for i in range(1, 50)]),
-    "repeated_words": ("n_repeat_words / greatest(n_words, 1)", [0.01 * i for i in range(1, 51)]),
-    "word_length": ("word_chars / greatest(n_words, 1)", [0.5 * i for i in range(8, 61)]),
+    "symbols": ("n_symbols / greatest(word_chars, 1)", 0.5, 0.05, 0.01),
+    "word_length": ("word_chars / greatest(n_words, 1)", 30.0, 10.0, 4.0),
+    "repeated_words": ("n_repeat_words / greatest(n_words, 1)", 0.5, 0.2, 0.01),
+    "repeated_lines": ("n_dup_lines / greatest(n_lines, 1)", 0.98, 0.3, 0.02),
 }
-"""Measure of a document and the cutoffs to choose from; greater values are worse."""
+"""Measure of a document and its loosest cutoff, one that ordinary prose keeps, and the strictest; greater values are worse."""
+
+STEPS = 20
+
+
+def tightened_rules() -> list[dict[str, float]]:
+    """Cutoffs of all measures, each rule as strict as the one before or stricter.
+
+    One measure after another goes down to what ordinary prose keeps, then all go on together.
+    """
+    rule, rules = dict.fromkeys(MEASURES, inf), []
+    for name, (_, loosest, usual, _) in MEASURES.items():
+        for i in range(STEPS + 1):
+            rule = rule | {name: loosest + (usual - loosest) * i / STEPS}
+            rules.append(rule)
+    return rules + [{name: usual + (strictest - usual) * i / STEPS for name, (_, _, usual, strictest) in MEASURES.items()} for i in range(1, STEPS + 1)]
 
 
 def text_counts(docs: DataFrame, keep: list[str], text_column: str = "text") -> DataFrame:
@@ -91,18 +111,21 @@ def binomial_tail(k: Column, n: Column, share: float) -> Column:
 
 
 def certified_cutoffs(good: DataFrame, stratum: str) -> DataFrame:
-    """One row per stratum of the good texts with a column per measure: its strictest certified cutoff, or null."""
-    strata = stored(good.groupBy(stratum).agg(F.count(F.lit(1)).alias("n"), *[
-        F.array(*[F.sum((F.expr(measure) > c).cast("long")) for c in cutoffs]).alias(name) for name, (measure, cutoffs) in MEASURES.items()]))
-    allowed = CONFIDENCE_LOST / (len(MEASURES) * max(strata.count(), 1))
-    share = FALSE_REJECTION / len(MEASURES)
+    """One row per stratum with enough good texts and a column per measure: its cutoff in the strictest certified rule, or null.
 
-    def strictest(name: str) -> Column:
-        cutoffs = F.array(*[F.lit(float(c)) for c in MEASURES[name][1]])
-        return F.array_min(F.filter(F.transform(name, lambda k, i: F.when(binomial_tail(k, F.col("n"), share) <= allowed, F.get(cutoffs, i))),
-                                    lambda c: c.isNotNull())).alias(name)
-
-    return strata.select(stratum, *[strictest(name) for name in MEASURES])
+    Strata below `LEAST_GOOD` texts are left out, and don't count in the correction.
+    """
+    tightened = tightened_rules()
+    rules = F.array(*[F.struct(*[F.lit(float(c)).alias(name) for name, c in rule.items()]) for rule in tightened])
+    within = lambda rule: reduce(lambda a, b: a & b, [F.col(f"__{name}") <= rule[name] for name in MEASURES])
+    passed = good.select(stratum, *[F.expr(measure).alias(f"__{name}") for name, (measure, *_) in MEASURES.items()]).select(
+        stratum, F.size(F.filter(rules, within)).alias("__passed"))
+    strata = stored(passed.groupBy(stratum).agg(F.count(F.lit(1)).alias("n"), F.array(*[
+        F.sum((F.col("__passed") <= i).cast("long")) for i in range(len(tightened))]).alias("rejected")).where(F.col("n") >= LEAST_GOOD))
+    allowed = CONFIDENCE_LOST / max(strata.count(), 1)
+    certified = F.filter(F.transform("rejected", lambda k, i: F.when(binomial_tail(k, F.col("n"), FALSE_REJECTION) <= allowed, i)), lambda i: i.isNotNull())
+    chosen = strata.select(stratum, F.get(rules, F.array_max(certified)).alias("rule"))
+    return chosen.select(stratum, *[F.col(f"rule.{name}").alias(name) for name in MEASURES])
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -119,7 +142,7 @@ def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", id_co
     marked = labels.groupBy(F.col(id_column).alias("id")).agg(F.min("quality").alias("quality"))
     good = counts.where(~F.col("base_failed")).join(marked.where("quality = 1"), "id", "left_semi")
     cutoffs = certified_cutoffs(good, "stratum").withColumnRenamed("stratum", "of").withColumnsRenamed({m: f"most_{m}" for m in MEASURES})
-    broken = reduce(lambda a, b: a | b, [F.coalesce(F.expr(measure) > F.col(f"most_{name}"), F.lit(False)) for name, (measure, _) in MEASURES.items()])
+    broken = reduce(lambda a, b: a | b, [F.coalesce(F.expr(measure) > F.col(f"most_{name}"), F.lit(False)) for name, (measure, *_) in MEASURES.items()])
     out = counts.join(cutoffs, F.col("stratum").eqNullSafe(F.col("of")), "left").withColumn("kept", ~F.col("base_failed") & ~broken)
     return out.select(F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 

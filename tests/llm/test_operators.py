@@ -143,6 +143,14 @@ def test_binomial_tail_is_exact(spark):
     assert row.p == pytest.approx(sum(comb(2000, i) * 0.005**i * 0.995 ** (2000 - i) for i in range(4)), rel=1e-9)
 
 
+def test_rules_reject_junk_in_strata_with_few_labels(spark):
+    texts = [prose(i, 60) for i in range(240)]
+    texts[230:] = [" ".join(f"{w}#$%" for w in t.split()) for t in texts[230:]]  # made-up junk
+    labels = spark.createDataFrame([(i, int(i < 230)) for i in range(240)], "doc_id long, quality int")
+    rows = quality_rules.apply_rules(documents(spark, texts), labels).collect()
+    assert {r.doc_id for r in rows if not r.kept} == set(range(230, 240)) and not any(r.base_failed for r in rows)
+
+
 def test_lines_that_match_earlier_ones_go(spark):
     line = prose(7, 40, words=5000)
     near = " ".join(["other", *line.split()[1:]])
