@@ -1,6 +1,6 @@
 """Remove lines that repeat earlier lines of the corpus, word for word or nearly so.
 
-Lines are sets of lower-cased words; two match at a Jaccard similarity of 0.9 or more. Each
+Lines are sets of lower-cased words; two match at a Jaccard similarity of 0.75 or more. Each
 distinct line orders its words from rare to common. Two matching lines differ in few words,
 so somewhere in a short prefix of that order they have two neighbouring words in common:
 such pairs are the join keys. They are selective even where every single word is common.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lodestar.llm.storage import stored
 from lodestar.sources.tables import read_table
 
-SIMILARITY = 0.9
+SIMILARITY = 0.75
 """At least 0.5, so that the words of a matching line differ in less than the half."""
 
 WORD_BUCKETS = 1 << 14

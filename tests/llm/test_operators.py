@@ -159,6 +159,13 @@ def test_lines_that_match_earlier_ones_go(spark):
     assert rows == {0: f"{line}\nalone here", 1: "first\n", 2: None, 3: "", 4: ""}
 
 
+def test_short_lines_with_one_word_replaced_go_and_others_stay(spark):
+    line = "the committee will meet again on monday at noon"
+    texts = [line, line.replace("monday", "friday"), "the committee will rest on sunday", "see you soon", "see you later"]
+    rows = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert rows == {0: line, 1: "", 2: texts[2], 3: texts[3], 4: texts[4]}
+
+
 def test_repeated_passages_are_found_and_cut(spark):
     shared = prose(11, 60, words=9000)
     fuzzy = " ".join("changed" if i == 30 else w for i, w in enumerate(shared.split()))
