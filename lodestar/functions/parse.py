@@ -7,12 +7,12 @@ it stays inside whole-stage code generation and scales with the scan.
 
 Rules (auto mode):
   * null input -> (null, null_token)
-  * trim white space, remove blanks and no-break spaces inside
+  * upper-case ISO currency codes standing alone are removed, then outer white
+    space and all blanks and no-break spaces
   * empty text or a null marker -> null_token; an error marker -> unparseable
   * outer parentheses or a leading '-' negate, a leading '+' is dropped,
     a trailing '%' divides by 100
-  * currency symbols and upper-case ISO codes are removed, then the marker
-    lists are checked again
+  * currency symbols are removed, then the marker lists are checked again
   * any character other than digits , . - + e E -> unparseable
   * both separators: the rightmost is the decimal mark
   * only commas: one comma before 1-2 digits is decimal, else thousands
@@ -55,7 +55,6 @@ PARSE_MODES = ["auto", "decimal_point", "decimal_comma", "thousands_comma", "tho
 WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
               "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 WS_EDGES = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
-_INNER_BLANKS = "[ \u00a0]"
 _CODE_WORD = r"(?<![A-Za-z0-9])(" + "|".join(CURRENCY_CODES) + r")(?![A-Za-z0-9])"
 MARKER_PATTERN = "([" + "".join("\\" + s if s == "$" else s for s in CURRENCY_SYMBOLS) + "]|" \
     + r"(?<![A-Za-z0-9])(?:" + "|".join(CURRENCY_CODES) + r")(?![A-Za-z0-9]))"
@@ -68,8 +67,8 @@ _NEVER_NUMERIC = ("[^0-9A-Za-z,.+\\-%()#/!?" + "".join(CURRENCY_SYMBOLS).replace
 _LONG_WORD = r"^[A-Za-z]{8,}$"
 # A lowercase letter other than e survives every step and is no digit; with
 # more than 11 characters left besides currency symbols and upper-case letters
-# (the most any step can remove: symbols, codes, two parentheses, a sign and
-# a percent sign), the rest is longer than any marker (7 characters).
+# (the most any step can remove: symbols, two parentheses, a sign and a
+# percent sign), the rest is longer than any marker (7 characters).
 _BAD_LOWER = "[a-df-z]"
 # Plain integers and numbers with one dot before one or two digits read as
 # themselves under every rule; up to 15 digits they are finite doubles.
@@ -166,8 +165,10 @@ def add_parsed(df: DataFrame, source: str, value_name: str, status_name: str | N
         # Stages after the first run only for texts that may still be numbers or markers.
         return F.when(slow, expr)
 
+    # Codes are told by what they touch, so they go before the blanks; most texts have no three capitals.
+    without_codes = F.when(raw.rlike("[A-Z]{3}"), F.regexp_replace(raw, _CODE_WORD, "")).otherwise(raw)
     staged = (
-        df.withColumn(f"{t}_s1", F.translate(strip_ws(raw), " \u00a0", ""))
+        df.withColumn(f"{t}_s1", F.translate(strip_ws(without_codes), " \u00a0", ""))
         .withColumn(f"{t}_fast", F.coalesce(
             F.col(f"{t}_s1").rlike(_NEVER_NUMERIC) | F.col(f"{t}_s1").rlike(_LONG_WORD)
             | (F.col(f"{t}_s1").rlike(_BAD_LOWER)
@@ -182,9 +183,8 @@ def add_parsed(df: DataFrame, source: str, value_name: str, status_name: str | N
         .withColumn(f"{t}_neg", later(F.col(f"{t}_paren") | F.col(f"{t}_s2").startswith("-")))
         .withColumn(f"{t}_s3", later(F.regexp_replace(F.col(f"{t}_s2"), r"^[-+]", "")))
         .withColumn(f"{t}_pct", later(F.col(f"{t}_s3").endswith("%")))
-        .withColumn(f"{t}_s5", later(strip_ws(F.regexp_replace(
-            F.translate(F.regexp_replace(F.col(f"{t}_s3"), "%$", ""), "".join(CURRENCY_SYMBOLS), ""),
-            _CODE_WORD, ""))))
+        .withColumn(f"{t}_s5", later(strip_ws(
+            F.translate(F.regexp_replace(F.col(f"{t}_s3"), "%$", ""), "".join(CURRENCY_SYMBOLS), ""))))
         .withColumn(f"{t}_norm", later(_normalise(F.col(f"{t}_s5"), mode)))
         .withColumn(f"{t}_num", later(F.when(F.col(f"{t}_norm").rlike(_FLOAT_LITERAL),
                                              F.col(f"{t}_norm").try_cast("double"))))
@@ -214,14 +214,6 @@ def add_parsed(df: DataFrame, source: str, value_name: str, status_name: str | N
     return out.drop(*temps)
 
 
-def add_parsed_many(df: DataFrame, columns: dict[str, tuple[str, str | None]],
-                    mode: str = "auto") -> DataFrame:
-    """`add_parsed` for several source columns: {source: (value_name, status_name)}."""
-    for source, (value_name, status_name) in columns.items():
-        df = add_parsed(df, source, value_name, status_name, mode)
-    return df
-
-
 def naive_number(c: Column | str) -> Column:
     """What a plain numeric cast keeps: trimmed text that is a plain decimal literal."""
     if isinstance(c, str):

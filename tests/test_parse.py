@@ -20,7 +20,7 @@ def by_the_rules(text, mode="auto"):
     """The parsing rules written out step by step in plain Python."""
     if text is None:
         return None, "null_token"
-    s = text.strip().replace(" ", "").replace(" ", "")
+    s = CODE_RE.sub("", text).strip().replace(" ", "").replace("\u00a0", "")
     if s.lower() in NULLS:
         return None, "null_token"
     if s.lower() in ERRORS:
@@ -36,7 +36,7 @@ def by_the_rules(text, mode="auto"):
     pct = s.endswith("%")
     if pct:
         s = s[:-1]
-    s = CODE_RE.sub("", s.translate({ord(c): None for c in SYMBOLS})).strip()
+    s = s.translate({ord(c): None for c in SYMBOLS}).strip()
     if s.lower() in NULLS:
         return None, "null_token"
     if s.lower() in ERRORS or re.search(r"[^0-9,.\-+eE]", s):
@@ -74,7 +74,8 @@ def by_the_rules(text, mode="auto"):
 CASES = ["1234.5", "1,234.50", "1.234,50", "(1,234.50)", "$1,234.50", "EUR 1.234,50", "EUR -15,86",
          "1 234,50", "-213", "", None, "n/a", "-", "NULL", "none", "?", "ERROR", "#N/A", "#VALUE!",
          "err", "#DIV/0!", " 6449.34  ", "-$3,090.71", "1,5", "1,583", "865,518", "1.583", "0.583",
-         "1.234.567", "1.2.3", "12%", "-5%", "(5%)", "1e5", "1e500", "abc", "1.5e", "€12", "USD12", "12USD",
+         "1.234.567", "1.2.3", "12%", "-5%", "(5%)", "1e5", "1e500", "abc", "1.5e", "€12", "USD12", "12USD", "12 USD", "(EUR 5)", "-USD 7", "EUR n/a",
+         "USD", "(USD)", "$USD$5", "EUR USD 1.234,50", "1 EUR 234,50", "AUSD 5",
          " EUR ", "1,234,567.89", "1.234.567,89", "+5", "+-5", "--5", "1,23,456", "00.123", "EUR", "\t7\t",
          "$ n/a", "(-)", "12.5 %", "£-", "١٢٣", "1 234", "3.40%", "0.0340", ".5", "5.", "--", "missing",
          "accrual façade rebate Q3", "customs batch", "e" * 9, "Q1 insurance Q2 2024"]
@@ -93,6 +94,13 @@ def test_truth_table(spark, mode):
             assert math.isclose(got[c][0], want[0], rel_tol=1e-12), (c, got[c], want)
 
 
+def test_amounts_with_currency_codes(spark):
+    """Values worked out by hand: a code beside a blank goes before the blank does."""
+    known = {"EUR 1.234,50": 1234.5, "12 USD": 12.0, "(EUR 5)": -5.0, "-USD 7": -7.0, "SAR 3.40%": 0.034, "12USD": None}
+    df = spark.createDataFrame([(t,) for t in known], "s string")
+    assert {r.s: r.v for r in add_parsed(df, "s", "v", "st").collect()} == known
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_every_amount_text(spark, data_root, odd_dir, folder):
     path = odd_dir if folder == "odd" else f"{data_root}/{folder}"
