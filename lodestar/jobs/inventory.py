@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.jobs.inputs import stock_moves_keyed, table
 from lodestar.operators import inventory as inv
+from lodestar.operators.materialise import materialise
+from lodestar.sources.results import append_new, results_folder
 
 
 def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,41 +42,28 @@ def recommendation_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.recommendation_candidates(_signals(spark, data_dir))
 
 
-def refresh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidates for today's run that the recommendations table does not already hold.
-
-    Project = smallest project id; "today" = the as-of day of the signals
-    (latest movement day). A candidate is dropped when a stored row of that
-    project has the same type and product and was created on that day.
-    """
-    moves = stock_moves_keyed(spark, data_dir)
-    as_of = moves.where(F.col("quantity").isNotNull()).agg(F.max("move_date")).first()[0]
-    project = table(spark, data_dir, "projects").agg(F.min("project_id")).first()[0]
-    cands = inv.recommendation_candidates(inv.product_signals(moves))
-    stored = table(spark, data_dir, "recommendations").where(
-        (F.col("project_id") == F.lit(project)) & (F.to_date("created_at") == F.lit(as_of)))
-    fresh = cands.join(stored.select("rec_type", "product_code"), ["rec_type", "product_code"], "left_anti")
+def new_recommendations(candidates: DataFrame, stored: DataFrame, project: int, day) -> DataFrame:
+    """Candidates that the project doesn't hold a recommendation of the same day for, with type and product equal."""
+    today = stored.where((F.col("project_id") == project) & (F.to_date("created_at") == F.lit(day)))
+    fresh = candidates.join(today.select("rec_type", "product_code"), ["rec_type", "product_code"], "left_anti")
     return fresh.select(F.lit(project).cast("bigint").alias("project_id"), "rec_type", "product_code", "priority",
                         "confidence", "deadline_days", F.lit("open").alias("status"))
 
 
 def inventory_recommendations_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily recommendation run: new candidates only, so a same-day rerun adds nothing."""
-    return refresh_candidates(spark, data_dir)
+    """Daily run for the first project: the recommendations that the table doesn't hold for the latest day of movements.
 
-
-def append_recommendations(new_rows: DataFrame, target_path: str, as_of) -> int:
-    """Append new candidates to a stored recommendations table (Parquet) with created_at = as_of.
-
-    Returns the number of rows appended. Because candidates are filtered
-    against rows already stored for the day, running the daily job twice
-    appends nothing the second time.
+    They are appended to the job's own store, where a second run on the same day adds nothing.
     """
-    rows = new_rows.withColumn("created_at", F.lit(as_of).cast("timestamp"))
-    n = rows.count()
-    if n:
-        rows.write.mode("append").parquet(target_path)
-    return n
+    moves = stock_moves_keyed(spark, data_dir)
+    day = moves.where(F.col("quantity").isNotNull()).agg(F.max("move_date")).first()[0]
+    project = table(spark, data_dir, "projects").agg(F.min("project_id")).first()[0]
+    candidates = inv.recommendation_candidates(inv.product_signals(moves))
+    fresh = materialise(new_recommendations(candidates, table(spark, data_dir, "recommendations"), project, day))
+    append_new(fresh.withColumn("created_at", F.lit(day).cast("timestamp")),
+               os.path.join(results_folder(spark, "inventory_recommendations_refresh", data_dir), "recommendations"),
+               ["project_id", "rec_type", "product_code", "created_at"])
+    return fresh
 
 
 # SQL statement (DuckDB): signals from an explicitly gap-filled daily series and a
@@ -137,3 +128,9 @@ INVENTORY_DISCOUNT_TIER_SQL = INVENTORY_SIGNALS_CTE + \
     "SELECT product_code, days_since_last_activity, tier, discount_pct FROM tiers"
 RECOMMENDATION_RULES_SQL = INVENTORY_SIGNALS_CTE + \
     "SELECT rec_type, product_code, priority, confidence::DOUBLE AS confidence, deadline_days::INTEGER AS deadline_days FROM rules"
+INVENTORY_RECOMMENDATIONS_REFRESH_SQL = INVENTORY_SIGNALS_CTE + """, p AS (SELECT min(project_id) AS project_id FROM projects)
+SELECT p.project_id, rec_type, product_code, priority, confidence::DOUBLE AS confidence, deadline_days::INTEGER AS deadline_days, 'open' AS status
+FROM rules, p WHERE NOT EXISTS (
+  SELECT 1 FROM recommendations r WHERE r.project_id = p.project_id AND r.rec_type = rules.rec_type AND r.product_code = rules.product_code
+    AND r.created_at::DATE = (SELECT as_of FROM last_move))
+"""

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.jobs.inputs import CAMPAIGN_NUMERIC, ledger_with_amounts, stock_moves_keyed, table
 from lodestar.operators import profile as prof
 from lodestar.operators.amounts import amount_column_stats
+from lodestar.operators.materialise import materialise
 from lodestar.operators.ordering import rank_and_running_sum
 from lodestar.operators.semantics import field_roles, infer_column_types
-from lodestar.operators.snapshots import compare_metrics
+from lodestar.operators.snapshots import change_pct, compare_metrics
+from lodestar.sources.results import replace_days, results_folder
 
 
 def pareto(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,50 +66,42 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_metrics(moves, "quantity", prev, cur, "previous", "current")
 
 
-def pulse_metrics(ledger: DataFrame, cut) -> DataFrame:
-    """Profile of parsed local amounts of the rows loaded before `cut` (one row per metric)."""
-    rows = ledger.where(F.col("loaded_at") < cut)
-    v = F.col("amount_local_value")
-    agg = rows.agg(F.count(F.lit(1)).cast("double").alias("row_count"), F.count(v).cast("double").alias("value_count"),
-                   F.coalesce(F.sum(v), F.lit(0.0)).alias("total"), F.avg(v).alias("mean"),
-                   F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"))
-    names = ["row_count", "value_count", "total", "mean", "std", "min", "max"]
-    return agg.select(F.inline(F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).alias("value")) for n in names])))
+PULSE_METRICS = {"row_count": lambda rows, v: F.count(rows).cast("double"), "value_count": lambda rows, v: F.count(v).cast("double"),
+                 "total": lambda rows, v: F.coalesce(F.sum(v), F.lit(0.0)), "mean": lambda rows, v: F.avg(v),
+                 "std": lambda rows, v: F.stddev_samp(v), "min": lambda rows, v: F.min(v), "max": lambda rows, v: F.max(v)}
 
 
-def daily_pulse_snapshot(spark: SparkSession, data_dir: str, day: str = "2024-12-31") -> DataFrame:
-    """Ledger amount profile as loaded by `day`, compared with the previous day's snapshot."""
-    ledger = ledger_with_amounts(spark, data_dir, ["amount_local"])
-    d = F.lit(day).cast("date")
-    today = pulse_metrics(ledger, F.date_add(d, 1).cast("timestamp")).withColumnRenamed("value", "value")
-    before = pulse_metrics(ledger, d.cast("timestamp")).withColumnRenamed("value", "previous_value")
-    j = today.join(before, "metric")
-    v, p = F.col("value"), F.col("previous_value")
-    change = (F.when((v == 0) & (p == 0), F.lit(0.0))
-              .when(p.isNull() | (p == 0), F.lit(None).cast("double"))
-              .otherwise(100 * (v - p) / F.abs(p)))
-    return j.select(d.alias("snapshot_date"), "metric", "value", "previous_value", change.alias("change_pct"))
-
-
-def pulse_anomalies(spark: SparkSession, data_dir: str, day: str = "2024-12-31") -> DataFrame:
-    """z-score flags of the amounts loaded by `day`: count and share beyond 3 standard deviations."""
-    ledger = ledger_with_amounts(spark, data_dir, ["amount_local"])
-    rows = ledger.where(F.col("loaded_at") < F.date_add(F.lit(day).cast("date"), 1).cast("timestamp")) \
-        .select(F.lit("amount_local").alias("column_name"), F.col("amount_local_value").alias("x"))
-    return prof.zscore_counts(rows).select(
-        F.lit(day).cast("date").alias("snapshot_date"), "column_name", "n", "mean", "std", "anomalies",
-        (F.col("anomalies") / F.col("n")).alias("share"))
+def pulse_of_days(amounts: DataFrame, day: str) -> DataFrame:
+    """Profile of the amounts loaded by the end of `day`, beside that of the day before: metric, value, previous_value.
+
+    `amounts`: loaded_at, x. Both profiles come from one pass.
+    """
+    ends = {"value": F.date_add(F.lit(day).cast("date"), 1), "previous_value": F.lit(day).cast("date")}
+    sides = {side: (F.when(F.col("loaded_at") < end.cast("timestamp"), 1), F.when(F.col("loaded_at") < end.cast("timestamp"), F.col("x")))
+             for side, end in ends.items()}
+    row = amounts.agg(*[measure(*of).alias(f"{side}_{name}") for side, of in sides.items() for name, measure in PULSE_METRICS.items()])
+    return row.select(F.inline(F.array(*[F.struct(F.lit(name).alias("metric"), *[F.col(f"{side}_{name}").alias(side) for side in sides])
+                                         for name in PULSE_METRICS])))
 
 
-def write_snapshot(snapshot: DataFrame, path: str, anomalies: DataFrame | None = None) -> None:
-    """Store a snapshot as one partition per snapshot_date; rerunning a day replaces that partition only.
+def daily_pulse_snapshot(spark: SparkSession, data_dir: str, day: str = "2024-12-31") -> DataFrame:
+    """Ledger amount profile as loaded by `day`, compared with the previous day's.
 
-    The day's anomaly flags, when given, are stored the same way beside it.
+    The snapshot and the day's anomaly flags are stored, one partition per day; another run replaces that day.
     """
-    snapshot.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    snapshot.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{path}/metrics")
-    if anomalies is not None:
-        anomalies.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{path}/anomalies")
+    ledger = ledger_with_amounts(spark, data_dir, ["amount_local"])
+    # Parsed once for the profile and the flags.
+    amounts = materialise(ledger.select("loaded_at", F.lit("amount_local").alias("column_name"), F.col("amount_local_value").alias("x")))
+    snapshot = materialise(pulse_of_days(amounts, day).select(
+        F.lit(day).cast("date").alias("snapshot_date"), "metric", "value", "previous_value",
+        change_pct(F.col("value"), F.col("previous_value")).alias("change_pct")))
+    by_then = amounts.where(F.col("loaded_at") < F.date_add(F.lit(day).cast("date"), 1).cast("timestamp"))
+    flags = prof.zscore_counts(by_then).select(
+        F.lit(day).cast("date").alias("snapshot_date"), "column_name", "n", "mean", "std", "anomalies", F.try_divide("anomalies", "n").alias("share"))
+    folder = results_folder(spark, "daily_pulse_snapshot", data_dir)
+    replace_days(snapshot, os.path.join(folder, "metrics"))
+    replace_days(flags, os.path.join(folder, "anomalies"))
+    return snapshot
 
 
 def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:

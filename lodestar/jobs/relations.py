@@ -12,7 +12,7 @@ from lodestar.functions.text import account_code, normalised_key, product_key
 from lodestar.jobs.inputs import table
 from lodestar.operators import joins as J
 from lodestar.operators.relate import propose_relationships as propose
-from lodestar.plans.model_query import Edge, Metric, Question, answer, infer_edges_by_name
+from lodestar.plans.model_query import Condition, Edge, Metric, Question, answer, infer_edges_by_name
 
 log = logging.getLogger(__name__)
 
@@ -113,7 +113,8 @@ def account_type_answer(spark: SparkSession, data_dir: str, company: str = "1000
                  Metric("ledger_lines", None, "count", "line_count"),
                  Metric("ledger_lines", "doc_number", "nunique", "doc_count")],
         group_by=[("gl_accounts", "account_type"), ("ledger_lines", "fiscal_year")],
-        filters=[("ledger_lines", strip_ws(F.col("`ledger_lines.company_code`")) == company)])
+        filters=[Condition("ledger_lines", f"trim(ledger_lines.company_code) = '{company}'",
+                           strip_ws(F.col("`ledger_lines.company_code`")) == company)])
     ans = answer(frames, q, edges)
     log.info("query echo: %s", ans.echo)
     ans.df = ans.df.select("account_type", "fiscal_year", F.col("amount_sum").cast("double"),

@@ -12,6 +12,7 @@ from lodestar.functions.text import title_case
 from lodestar.jobs.inputs import table
 from lodestar.operators import clean as C
 from lodestar.operators import shape as S
+from lodestar.operators.examples import apply_examples
 from lodestar.plans.model_query import infer_edges_by_name
 from lodestar.sources.ledger import ledger_details, read_raw_ledger, type_ledger
 from lodestar.sources.results import results_folder, store_result
@@ -114,6 +115,13 @@ def recipe_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.replay(table(spark, data_dir, "campaigns"), CAMPAIGN_RECIPE)
 
 
+def infer_from_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New campaign columns from values that users typed for a few campaigns: the rule behind them, applied to every campaign."""
+    seen = ["campaign_name", "region", "clicks", "leads"]
+    examples = table(spark, data_dir, "typed_examples").select(F.col("request_id").alias("request"), *seen, "typed")
+    return apply_examples(table(spark, data_dir, "campaigns"), "campaign_id", seen, examples)
+
+
 def upload_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ledger: declared schema, every column cast to its type, bad cells null, no row dropped.
 

@@ -23,6 +23,12 @@ RUNS = {"digits": "[0-9]+", "letters": r"\p{L}+"}
 CASES = {"upper": F.upper, "lower": F.lower, "title": title_case}
 ARITHMETIC = {"+": lambda x, y: x + y, "-": lambda x, y: x - y, "*": lambda x, y: x * y, "/": F.try_divide}
 
+
+
+class NoRule(ValueError):
+    """The typed examples follow none of the known rules."""
+
+
 Rule = tuple  # its kind, then its parameters
 
 
@@ -80,12 +86,27 @@ def best_rule(rows: DataFrame, source_columns: list[str]) -> tuple[Rule, float]:
         best = max(range(len(rules)), key=lambda i: scores[i] or 0.0)
         if scores[best]:
             return rules[best], scores[best]
-    raise ValueError("no rule gives any of the typed examples")
-
-
-def apply_examples(df: DataFrame, key: str, source_columns: list[str], examples: DataFrame, new_column: str = "derived") -> DataFrame:
-    """The whole table with the new column, its rule and the share of examples (`key`, `target`) that the rule gives."""
-    rows = df.select(key, *source_columns).join(examples.select(key, F.col("target").cast("string").alias("typed")), key)
-    rule, coverage = best_rule(rows, source_columns)
-    return df.select(key, *source_columns, expression(rule).alias(new_column), F.lit(rule[0]).alias("operation"),
-                     F.lit(str(list(rule[1:]))).alias("parameters"), F.lit(coverage).alias("coverage"))
+    raise NoRule("no rule gives any of the typed examples")
+
+
+def apply_examples(df: DataFrame, key: str, source_columns: list[str], examples: DataFrame) -> DataFrame:
+    """A new column for every request of a user, on all rows of a table: request, key, operation, parameters, coverage, value.
+
+    `examples`: request, the source columns as the user had them in view, typed. `coverage` is the share of a
+    request's examples that its rule gives. A request that no rule fits keeps one row without key and value.
+    """
+    rules = []
+    for request, in examples.select("request").distinct().orderBy("request").collect():
+        try:
+            rules.append((request, *best_rule(examples.where(F.col("request").eqNullSafe(request)), source_columns)))
+        except NoRule:
+            rules.append((request, None, 0.0))
+    names = ["request", "operation", "parameters", "coverage", key, "value"]
+    kinds = f"request {examples.schema['request'].dataType.simpleString()}, operation string, parameters string, coverage double"
+    unsolved = df.sparkSession.createDataFrame([(request, None, None, 0.0) for request, rule, _ in rules if rule is None], kinds)
+    solved = [F.struct(F.lit(request).alias("request"), F.lit(rule[0]).alias("operation"), F.lit(str(list(rule[1:]))).alias("parameters"),
+                       F.lit(share).alias("coverage"), expression(rule).alias("value")) for request, rule, share in rules if rule is not None]
+    if not solved:
+        return unsolved.join(df.select(key).limit(0), F.lit(False), "left").withColumn("value", F.lit(None).cast("string")).select(names)
+    found = df.select(key, F.explode(F.array(*solved)).alias("x")).select("x.*", key).select(names)
+    return found.unionByName(unsolved, allowMissingColumns=True)

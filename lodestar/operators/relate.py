@@ -11,6 +11,8 @@ column pair that holds it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,13 +68,31 @@ def type_score(fa, fb):
             .otherwise(F.lit(0.0)))
 
 
+def column_values(name: str, df: DataFrame) -> DataFrame:
+    """The different comparable values of every column of a table: tbl, col, v."""
+    cells = F.explode(F.array(*[F.struct(F.lit(name).alias("tbl"), F.lit(c).alias("col"), value_text(c, d).alias("v")) for c, d in df.dtypes]))
+    return df.select(cells.alias("x")).select("x.*").where("v is not null").distinct()
+
+
 def propose_relationships(frames: list[tuple[str, DataFrame]]) -> DataFrame:
     """Scored join proposals between columns of different tables (listed order decides left/right)."""
-    spark = frames[0][1].sparkSession
-    meta = [(t, i, c, type_family(d)) for i, (t, df) in enumerate(frames) for c, d in df.dtypes]
+    values = reduce(DataFrame.unionByName, [column_values(t, df) for t, df in frames])
+    return score_columns([(t, df.dtypes) for t, df in frames], values)
+
+
+def score_columns(tables: list[tuple[str, list[tuple[str, str]]]], distinct_vals: DataFrame, left: str | None = None) -> DataFrame:
+    """Join proposals from the names, types and values (tbl, col, v) of the columns of several tables.
+
+    `tables` lists names with their columns and types. With `left` only the pairs of that table, the
+    first one listed, are scored; the values of the others may come from an index.
+    """
+    spark = distinct_vals.sparkSession
+    meta = [(t, i, c, type_family(d)) for i, (t, columns) in enumerate(tables) for c, d in columns]
     cols = spark.createDataFrame(meta, "tbl string, tpos int, col string, fam string")
     l = cols.select(*[F.col(c).alias(f"l_{c}") for c in cols.columns])
     r = cols.select(*[F.col(c).alias(f"r_{c}") for c in cols.columns])
+    if left is not None:
+        l = l.where(F.col("l_tbl") == left)
     # Column metadata is tiny (columns x columns of a few tables).
     pairs = l.join(r, F.col("l_tpos") < F.col("r_tpos")).select(
         F.col("l_tbl").alias("left_table"), F.col("l_col").alias("left_column"),
@@ -81,19 +101,13 @@ def propose_relationships(frames: list[tuple[str, DataFrame]]) -> DataFrame:
         type_score(F.col("l_fam"), F.col("r_fam")).alias("type_score"))
     pairs = pairs.where((F.col("name_score") >= 0.25) | (F.col("type_score") >= 0.45))
 
-    values = None
-    for t, df in frames:
-        long = df.select(F.explode(F.array(*[
-            F.struct(F.lit(t).alias("tbl"), F.lit(c).alias("col"), value_text(c, d).alias("v"))
-            for c, d in df.dtypes])).alias("x")).select("x.*").where(F.col("v").isNotNull())
-        values = long if values is None else values.unionByName(long)
-    distinct_vals = values.distinct()
     sizes = distinct_vals.groupBy("tbl", "col").agg(F.count(F.lit(1)).alias("n"))
-    a = distinct_vals.select(F.col("tbl").alias("left_table"), F.col("col").alias("left_column"), "v")
-    b = distinct_vals.select(F.col("tbl").alias("right_table"), F.col("col").alias("right_column"), "v")
-    tpos = spark.createDataFrame([(t, i) for i, (t, _) in enumerate(frames)], "t string, p int")
-    a = a.join(F.broadcast(tpos.withColumnRenamed("t", "left_table").withColumnRenamed("p", "lp")), "left_table")
-    b = b.join(F.broadcast(tpos.withColumnRenamed("t", "right_table").withColumnRenamed("p", "rp")), "right_table")
+    places = F.create_map(*[F.lit(x) for i, (t, _) in enumerate(tables) for x in (t, i)])
+    placed = distinct_vals.withColumn("place", F.element_at(places, F.col("tbl")))
+    a = placed.select(F.col("tbl").alias("left_table"), F.col("col").alias("left_column"), "v", F.col("place").alias("lp"))
+    b = placed.select(F.col("tbl").alias("right_table"), F.col("col").alias("right_column"), "v", F.col("place").alias("rp"))
+    if left is not None:
+        a = a.where(F.col("left_table") == left)
     inter = a.join(b, "v").where(F.col("lp") < F.col("rp")).groupBy(
         "left_table", "left_column", "right_table", "right_column").agg(F.count(F.lit(1)).alias("shared"))
 

@@ -8,8 +8,8 @@ several tables. Before any job runs the planner
     tables, never data),
   * refuses when a table cannot be reached,
   * and guards against fan traps: a side that is not unique on its join key
-    is aggregated to the key before the join (measures) or refused when
-    only its attributes are used.
+    is refused, whatever it is used for, because it would repeat rows
+    (`detail_query` answers questions with measures from such tables).
 The data work is one plan of left joins, filters and one aggregate;
 Catalyst pushes the filters below the joins.
 """
@@ -50,12 +50,20 @@ class Metric:
     parse: bool = False
 
 
+@dataclass
+class Condition:
+    """A filter on the joined columns `table.column`, and its text for the echo."""
+    table: str
+    text: str
+    holds: Column
+
+
 @dataclass
 class Question:
     base: str
     metrics: list[Metric]
     group_by: list[tuple[str, str]] = field(default_factory=list)
-    filters: list[tuple[str, Column]] = field(default_factory=list)
+    filters: list[Condition] = field(default_factory=list)
 
 
 @dataclass
@@ -137,13 +145,14 @@ def _agg(m: Metric, col: Column) -> Column:
     raise ValueError(f"unknown metric aggregation {m.agg!r}")
 
 
-def _is_unique(df: DataFrame, key: Column) -> bool:
-    return df.groupBy(key.alias("k")).count().where("count > 1").limit(1).count() == 0
+def is_unique(df: DataFrame, key: Column) -> bool:
+    """True when no key value but null stands in two rows."""
+    return df.select(key.alias("k")).where("k is not null").groupBy("k").count().where("count > 1").isEmpty()
 
 
 def answer(frames: dict[str, DataFrame], q: Question, edges: list[Edge]) -> Answer:
-    tables = [q.base] + sorted({t for t, _ in q.group_by} | {m.table for m in q.metrics}
-                               | {t for t, _ in q.filters} - {q.base})
+    others = {t for t, _ in q.group_by} | {m.table for m in q.metrics} | {c.table for c in q.filters}
+    tables = [q.base] + sorted(others - {q.base})
     path = find_path(q.base, tables, edges)
     joined_tables = {q.base}
     work = _qualified(frames[q.base], q.base)
@@ -155,17 +164,16 @@ def answer(frames: dict[str, DataFrame], q: Question, edges: list[Edge]) -> Answ
         old_c = e.left_column if new_t == e.right_table else e.right_column
         key = e.key or (lambda c: c)
         side = frames[new_t]
-        if not _is_unique(side, key(F.col(new_c))):
-            if any(m.table == new_t for m in q.metrics) or any(t == new_t for t, _ in q.group_by):
-                raise QueryRefused(f"{new_t}.{new_c} is not unique: joining it would repeat {old_t} rows")
+        if not is_unique(side, key(F.col(new_c))):
+            raise QueryRefused(f"{new_t}.{new_c} is not unique: joining it would repeat {old_t} rows")
         right = _qualified(side, new_t).withColumn("__k", key(F.col(f"`{new_t}.{new_c}`")))
         work = work.withColumn("__lk", key(F.col(f"`{old_t}.{old_c}`")))
         work = work.join(broadcast_if_small(right), work["__lk"] == right["__k"], "left").drop("__lk", "__k")
         joined_tables.add(new_t)
         echo_joins.append(f"LEFT JOIN {new_t} ON {old_t}.{old_c} = {new_t}.{new_c}")
 
-    for _, pred in q.filters:
-        work = work.where(pred)
+    for condition in q.filters:
+        work = work.where(condition.holds)
     values = {}
     for i, m in enumerate(q.metrics):
         if m.column is None:
@@ -180,11 +188,12 @@ def answer(frames: dict[str, DataFrame], q: Question, edges: list[Edge]) -> Answ
     echo = {
         "tables": tables,
         "joins": echo_joins,
-        "filters": [str(p) for _, p in q.filters],
+        "filters": [c.text for c in q.filters],
         "measures": [f"{m.agg}({m.table}.{m.column or '*'}) AS {m.alias}" for m in q.metrics],
         "sql": "SELECT " + ", ".join([f"{t}.{c}" for t, c in q.group_by]
                                      + [f"{m.agg}({m.table}.{m.column or '*'})" for m in q.metrics])
-               + f" FROM {q.base} " + " ".join(echo_joins)
+               + " ".join([f" FROM {q.base}", *echo_joins])
+               + (" WHERE " + " AND ".join(c.text for c in q.filters) if q.filters else "")
                + (" GROUP BY " + ", ".join(f"{t}.{c}" for t, c in q.group_by) if q.group_by else ""),
     }
     return Answer(out, echo)

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from lodestar.functions.dates import cast_date_text, grain_label
 from lodestar.functions.filters import apply_filters
 from lodestar.functions.parse import add_parsed
+from lodestar.operators.materialise import materialise
+from lodestar.operators.ordering import rank_and_running_sum
 
 AGGREGATIONS = ("sum", "avg", "mean", "count", "count_distinct", "min", "max", "median", "none")
 
@@ -206,3 +208,22 @@ def _sort_columns(spec: PivotSpec, measure_names: list[str]) -> list[Column]:
     first = measure_names[0]
     return [F.coalesce(F.col(first), F.lit(0)).desc()] + \
         [F.col(d).asc_nulls_first() for d in spec.rows + spec.cols]
+
+
+def in_display_order(cells: DataFrame, rows: list[str], by: str, name: str = "position") -> DataFrame:
+    """Number the cells of a pivot with subtotals as a reader wants to see them printed.
+
+    Groups with the same parent stand by the measure `by`, biggest first, rounded to cents so that the
+    order of summing doesn't matter; then by name, null last. Each subtotal follows its details, the grand
+    total comes last. Every row takes the sums of its parent groups along as sort keys, so the rows are
+    sorted and numbered in ranges and no task holds a whole group.
+    """
+    cells = materialise(cells)
+    order = []
+    for depth in range(1, len(rows) + 1):
+        above = len(rows) - depth
+        below, group = F.col("level") > above, F.struct(*rows[:depth])
+        parents = cells.where(F.col("level") == above).select(group.alias("__of"), F.round(by, 2).alias(f"__by{depth}"))
+        cells = cells.join(parents, (F.col("level") <= above) & group.eqNullSafe(F.col("__of")), "left").drop("__of")
+        order += [below.asc(), F.col(f"__by{depth}").desc_nulls_last(), F.col(rows[depth - 1]).asc_nulls_last()]
+    return rank_and_running_sum(cells, order, by).withColumnRenamed("rank", name).drop("running", *[f"__by{d}" for d in range(1, len(rows) + 1)])

@@ -18,6 +18,12 @@ def _read_decimal(text):
     return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
 
 
+def read_count(column: str):
+    """Clicks or impressions of an export: a decimal number without its fraction, 0 if there is none to read."""
+    v = _read_decimal(F.col(column))
+    return F.coalesce(F.when(v.isNotNull(), F.floor(F.abs(v)) * F.signum(v)).cast("bigint"), F.lit(0).cast("bigint"))
+
+
 def normalise(df: DataFrame, host: str) -> DataFrame:
     """Rows of one host (case-insensitive) with slug, kind and typed clicks, impressions, ctr, position."""
     url = strip_ws(F.col("page"))
@@ -30,16 +36,12 @@ def normalise(df: DataFrame, host: str) -> DataFrame:
     kind = F.when(path == "", "other").when(kinded, first).otherwise("other")
     slug = F.when(path == "", "__home__").when(kinded, second).otherwise(F.element_at(segs, -1))
 
-    def count_of(c: str):
-        v = _read_decimal(F.col(c))
-        return F.coalesce(F.when(v.isNotNull(), F.floor(F.abs(v)) * F.signum(v)).cast("bigint"), F.lit(0).cast("bigint"))
-
     ctr_text = strip_ws(F.col("ctr"))
     pct = ctr_text.contains("%")
     ctr = F.when(pct, _read_decimal(F.regexp_replace(ctr_text, "%", "")) / 100).otherwise(_read_decimal(ctr_text))
     pos = _read_decimal(F.col("position"))
     kept = df.where((F.col("page").isNotNull()) & (url != "") & (host_of == host.lower()))
     return kept.select(
-        "row_id", "report_date", slug.alias("slug"), kind.alias("kind"), count_of("clicks").alias("clicks"),
-        count_of("impressions").alias("impressions"), F.coalesce(ctr, F.lit(0.0)).alias("ctr"),
+        "row_id", "report_date", slug.alias("slug"), kind.alias("kind"), read_count("clicks").alias("clicks"),
+        read_count("impressions").alias("impressions"), F.coalesce(ctr, F.lit(0.0)).alias("ctr"),
         F.when(pos != 0, pos).alias("position"))

@@ -34,3 +34,10 @@ def read_written(spark: SparkSession, path: str, schema: str | StructType) -> Da
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], schema)
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has written itself in this run."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -35,12 +35,14 @@ def test_types_of_text_columns(spark):
 def test_rule_from_examples(spark, typed, operation, last):
     rows = [(1, "Ann", "Oslo", "no-12", 2, 3), (2, "Bob", "Rome", "no-7", 2, 4), (3, "Eve", "Bern", "no-345", 2, 5)]
     df = spark.createDataFrame(rows, "id int, name string, city string, code string, x int, y int")
-    examples = spark.createDataFrame(list(enumerate(typed, 1)), "id int, target string")
+    examples = spark.createDataFrame([(7, *row[1:], text) for row, text in zip(rows, typed)], "request int, name string, city string, code string, x int, y int, typed string")
     found = apply_examples(df, "id", df.columns[1:], examples).where("id = 3").first()
-    assert (found.operation, found.derived, found.coverage) == (operation, last, 1.0)
+    assert (found.request, found.operation, found.value, found.coverage) == (7, operation, last, 1.0)
 
 
-def test_examples_without_rule_are_refused(spark):
-    df = spark.createDataFrame([(1, "Ann")], "id int, name string")
-    with pytest.raises(ValueError):
-        apply_examples(df, "id", ["name"], spark.createDataFrame([(1, "zzz")], "id int, target string"))
+def test_request_without_rule_keeps_one_row(spark):
+    df = spark.createDataFrame([(1, "Ann"), (2, "Bob")], "id int, name string")
+    seen = spark.createDataFrame([(1, "Ann", "zzz"), (2, "Ann", "ANN")], "request int, name string, typed string")
+    assert sorted(map(tuple, apply_examples(df, "id", ["name"], seen).select("request", "operation", "id", "value").collect()), key=repr) == [
+        (1, None, None, None), (2, "case", 1, "ANN"), (2, "case", 2, "BOB")]
+    assert apply_examples(df, "id", ["name"], seen.where("request = 1")).select("request", "value").collect() == [(1, None)]

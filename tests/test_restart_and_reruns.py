@@ -1,12 +1,17 @@
 """Restart and rerun promises: exactly-once file streams, replaced snapshot partitions, idempotent refresh."""
 
+import math
 import os
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 
 from lodestar.jobs import amounts, inventory, quality
+from lodestar.sources.results import results_folder
 from lodestar.streaming import jobs as streams
+from lodestar.streaming import snapshots
+from tests.compare import assert_same_rows
 
 
 def _scratch(spark, name):
@@ -35,35 +40,47 @@ def test_stream_restart_counts_every_file_once(spark, sf001):
     assert typed.count() == ledger.count()
 
 
-def test_snapshot_rerun_replaces_its_day(spark, sf001):
-    path = _scratch(spark, "snapshots")
-    snap = quality.daily_pulse_snapshot(spark, sf001)
-    flags = quality.pulse_anomalies(spark, sf001)
-    quality.write_snapshot(snap, path, flags)
-    quality.write_snapshot(snap, path, flags)
-    other = quality.daily_pulse_snapshot(spark, sf001, day="2024-12-30")
-    quality.write_snapshot(other, path)
-    stored = spark.read.parquet(f"{path}/metrics")
-    assert spark.read.parquet(f"{path}/anomalies").count() == 1
-    assert stored.where(F.col("snapshot_date") == "2024-12-31").count() == snap.count()
-    assert stored.select("snapshot_date").distinct().count() == 2
+def test_pulse_rerun_replaces_its_day(spark, sf001):
+    for day in ("2024-12-31", "2024-12-30", "2024-12-31"):
+        pulse = quality.daily_pulse_snapshot(spark, sf001, day=day)
+    folder = results_folder(spark, "daily_pulse_snapshot", sf001)
+    stored = spark.read.parquet(f"{folder}/metrics").where("snapshot_date in ('2024-12-30', '2024-12-31')")
+    assert stored.count() == 2 * pulse.count() == 14
+    assert_same_rows(stored.where("snapshot_date = '2024-12-31'").select(pulse.columns).collect(), pulse.collect())
+    days = {r.snapshot_date.isoformat(): r.asDict() for r in stored.where("metric = 'total'").collect()}
+    assert math.isclose(days["2024-12-31"]["previous_value"], days["2024-12-30"]["value"])
+    flags = spark.read.parquet(f"{folder}/anomalies").where("snapshot_date = '2024-12-31'").collect()
+    assert len(flags) == 1 and 0 < flags[0].anomalies < flags[0].n
 
 
-def test_recommendation_refresh_is_idempotent(spark, sf001):
-    new = inventory.refresh_candidates(spark, sf001)
-    as_of = spark.read.parquet(f"{sf001}/stock_moves.parquet").where("quantity is not null") \
-        .agg(F.max("move_date")).first()[0]
-    table_dir = _scratch(spark, "recs")
-    recs = spark.read.parquet(f"{sf001}/recommendations.parquet")
-    recs.write.parquet(os.path.join(table_dir, "recommendations.parquet"))
-    appended = new.select(F.lit(10**12).cast("bigint").alias("rec_id"), "project_id", "rec_type", "product_code",
-                          "priority", "status", F.lit(as_of).cast("timestamp").alias("created_at"),
-                          F.lit(None).cast("timestamp").alias("deadline"), F.lit("refresh").alias("reason"))
-    appended.write.mode("append").parquet(os.path.join(table_dir, "recommendations.parquet"))
-    for name in ("stock_moves", "projects"):
-        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(os.path.join(table_dir, f"{name}.parquet"))
-    assert new.count() > 0
-    assert inventory.refresh_candidates(spark, table_dir).count() == 0
+def test_recommendations_are_appended_once(spark, data_root, tmp_path):
+    (tmp_path / "tables").symlink_to(f"{data_root}/sf0.01")
+    tables = str(tmp_path / "tables")
+    first = inventory.inventory_recommendations_refresh(spark, tables)
+    inventory.inventory_recommendations_refresh(spark, tables)
+    stored = spark.read.parquet(results_folder(spark, "inventory_recommendations_refresh", tables) + "/recommendations")
+    assert stored.count() == first.count() > 0
+    day = stored.first().created_at.date()
+    candidates = inventory.recommendation_rules(spark, tables)
+    assert inventory.new_recommendations(candidates, stored, first.first().project_id, day).isEmpty()
+
+
+def test_snapshots_follow_late_files_and_agree_with_the_pulse(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/ledger_lines.parquet").where("loaded_at >= '2024-10-01'")
+    tables = _scratch(spark, "snapshot-tables")
+    landing = os.path.join(tables, "ledger_lines.parquet")
+    lines.where("line_id % 3 != 0").write.parquet(landing)
+    first = snapshots.ledger_snapshot_stream(spark, tables).agg(F.sum("new_rows")).first()[0]
+    lines.where("line_id % 3 = 0").write.mode("append").parquet(landing)
+    rows = {r.snapshot_date: r for r in snapshots.ledger_snapshot_stream(spark, tables).orderBy("snapshot_date").collect()}
+    assert first < sum(r.new_rows for r in rows.values()) == lines.count()
+    assert list(accumulate(r.new_rows for r in rows.values())) == [r.row_count for r in rows.values()]
+    for day in list(rows)[:: len(rows) // 3]:
+        pulse = {r.metric: r.value for r in quality.daily_pulse_snapshot(spark, tables, day=day.isoformat()).collect()}
+        r = rows[day]
+        assert_same_rows([[float(r.row_count), float(r.value_count), r.total, r.mean, r.min_value, r.max_value]],
+                         [[pulse[m] for m in ("row_count", "value_count", "total", "mean", "min", "max")]])
+    assert_same_rows(snapshots.ledger_snapshot_stream(spark, tables).collect(), [tuple(r) for r in rows.values()])
 
 
 def test_cleaning_recipe_replays_without_statistics(spark, sf001):
