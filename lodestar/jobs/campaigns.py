@@ -13,7 +13,8 @@ from lodestar.operators import profile as prof
 from lodestar.operators.aggregate import crosstab_counts, quantile_summary, top_values_per_column
 from lodestar.operators.grain import table_quality
 from lodestar.operators.quantiles import percentile_columns
-from lodestar.plans.pivot import Measure, PivotSpec, build_pivot, is_rate_column
+from lodestar.plans.dashboard import build_dashboard, choose_columns
+from lodestar.plans.pivot import Measure, PivotSpec, build_pivot
 from lodestar.sources.results import results_folder, store_result
 
 log = logging.getLogger(__name__)
@@ -48,12 +49,6 @@ def campaign_ratio_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("conversion_rate").cast("double"))
 
 
-def rate_measure_warnings(measures: list[Measure]) -> list[str]:
-    """Plan-time warnings for per-row rate columns that a request sums or averages."""
-    return [f"per-row rate column {m.column!r} is {m.agg}-aggregated; use a ratio of sums"
-            for m in measures if m.column and m.agg in ("sum", "avg", "mean") and is_rate_column(m.column)]
-
-
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """min, quartiles, max and count of the numeric campaign columns."""
     return quantile_summary(table(spark, data_dir, "campaigns"), BOX_COLUMNS)
@@ -210,45 +205,16 @@ def compare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("column_name", "metric", "value_a", "value_b", pct.alias("pct_change"))
 
 
-def dashboard_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Automatic dashboard from column roles: up to four KPIs, a monthly trend, a breakdown and a top 10.
+STARTED = [{"column": "status", "op": "!=", "value": "Planned"}]
+
 
-    Every tile is one aggregate over the same slicer-filtered table, so a
-    KPI equals the grand total of every other tile on the same measure.
-    Output rows: tile, dimension, label, measure, value, rank.
+def dashboard_tiles(spark: SparkSession, data_dir: str, slicers: list[dict] | None = None) -> DataFrame:
+    """Automatic dashboard of the campaigns: KPIs, monthly trend, breakdown, top 10 and slicers, chosen from column roles.
+
+    It opens on the campaigns that have started; `slicers` replaces that choice in all tiles.
     """
     camp = table(spark, data_dir, "campaigns")
-    camp = add_parsed(camp, "budget", "budget_value")
-    measures = [m for m in ["spend", "impressions", "clicks", "leads", "conversions", "budget_value"]
-                if m in camp.columns][:4]
-    slicers = {"date": "start_date", "category": "channel"}
-    base = camp.select(*measures, "start_date", "channel", "region", "status", "campaign_name")
-
-    def tile(name: str, dim: str | None, df: DataFrame, measure: str, top: int | None) -> DataFrame:
-        label = F.col(dim).cast("string") if dim else F.lit(measure)
-        if dim is None:
-            agg = df.agg(F.coalesce(F.sum(measure), F.lit(0)).cast("double").alias("value"))
-            return agg.select(F.lit(name).alias("tile"), F.lit(None).cast("string").alias("dimension"),
-                              F.lit(measure).alias("label"), F.lit(measure).alias("measure"), "value",
-                              F.lit(1).alias("rank"))
-        agg = df.groupBy(dim).agg(F.coalesce(F.sum(measure), F.lit(0)).cast("double").alias("value"))
-        order = [F.col(dim).asc_nulls_first()] if name == "trend" else [F.col("value").desc(), F.col(dim).asc_nulls_first()]
-        w = Window.orderBy(*order)
-        ranked = agg.select("*", F.row_number().over(w).alias("rank"))
-        if top:
-            ranked = ranked.where(F.col("rank") <= top)
-        return ranked.select(F.lit(name).alias("tile"), F.lit(dim).alias("dimension"), label.alias("label"),
-                             F.lit(measure).alias("measure"), "value", "rank")
-
-    tiles = [tile(f"kpi_{m}", None, base, m, None) for m in measures]
-    monthly = base.withColumn("month", F.date_format(slicers["date"], "yyyy-MM"))
-    tiles.append(tile("trend", "month", monthly, measures[0], None))
-    tiles.append(tile("breakdown", "channel", base, measures[0], 10))
-    tiles.append(tile("top10", "campaign_name", base, measures[0], 10))
-    out = tiles[0]
-    for t in tiles[1:]:
-        out = out.unionByName(t)
-    return out
+    return build_dashboard(camp, choose_columns(camp, "campaigns"), STARTED if slicers is None else slicers)
 
 
 # SQL statements (DuckDB, tables registered as views under their names) stating

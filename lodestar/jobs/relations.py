@@ -11,6 +11,7 @@ from lodestar.functions.parse import strip_ws
 from lodestar.functions.text import account_code, normalised_key, product_key
 from lodestar.jobs.inputs import table
 from lodestar.operators import joins as J
+from lodestar.operators.features import join_features, links_from
 from lodestar.operators.relate import propose_relationships as propose
 from lodestar.plans.model_query import Condition, Edge, Metric, Question, answer, infer_edges_by_name
 
@@ -56,14 +57,6 @@ def join_size_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return proj
 
 
-def join_refusals(spark: SparkSession, data_dir: str, confirmed: bool = False) -> dict[str, str | None]:
-    """Refusal reason per join kind for stock movements x products (None when allowed)."""
-    proj = {r["how"]: r["rows"] for r in join_size_projection(spark, data_dir).collect()}
-    lrows = table(spark, data_dir, "stock_moves").count()
-    rrows = table(spark, data_dir, "products").count()
-    return {how: J.join_guard(rows, lrows, rrows, confirmed) for how, rows in proj.items()}
-
-
 def validate_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grain, cardinality and fan-out check of stock movements joined to recommendations on product."""
     return J.validate_join(table(spark, data_dir, "stock_moves"), table(spark, data_dir, "recommendations"),
@@ -129,27 +122,12 @@ def propose_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prediction features for stock movements: product attributes and recommendation counts joined in.
-
-    Candidate relationships (product code shared by name) are applied in
-    confidence order; the product master is unique on its key and joined
-    as-is, recommendations are many per product and are aggregated to the
-    key first, so no movement row is repeated.
-    """
-    moves = table(spark, data_dir, "stock_moves").withColumn("k", product_key("product_code"))
-    products = table(spark, data_dir, "products").withColumn("k", product_key("product_code")).select(
-        "k", "category", "unit_price", "launched_on", "discontinued")
-    recs = table(spark, data_dir, "recommendations").withColumn("k", product_key("product_code")).groupBy("k").agg(
-        F.count(F.lit(1)).alias("rec_count"), F.count_if(F.col("status") == "open").alias("open_rec_count"),
-        F.count_if(F.col("priority") == "high").alias("high_priority_recs"))
-    out = moves.join(J.broadcast_if_small(products), "k", "left").join(recs, "k", "left")
-    return out.select(
-        "move_id", F.col("k").alias("product_code"), "warehouse", "move_date", "quantity", "category",
-        "unit_price", F.datediff("move_date", "launched_on").alias("days_since_launch"), "discontinued",
-        F.coalesce("rec_count", F.lit(0)).alias("rec_count"),
-        F.coalesce("open_rec_count", F.lit(0)).alias("open_rec_count"),
-        F.coalesce("high_priority_recs", F.lit(0)).alias("high_priority_recs"))
-
+    """Features for predicting stock movements, from the tables that scored relationships tie to them, the surest first."""
+    frames = {name: table(spark, data_dir, name) for name in ("stock_moves", "products", "recommendations")}
+    features, names, plan = join_features(frames["stock_moves"], frames, links_from("stock_moves", None, propose(list(frames.items())), ("high", "medium")))
+    log.info("features from: %s", plan)
+    own = [c for c in frames["stock_moves"].columns]
+    return features.select(*own, *[F.col(f"`{c}`").alias(c.replace(".", "_")) for c in names])
 
 
 # SQL statement (DuckDB) for the join checks above.

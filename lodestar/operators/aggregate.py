@@ -28,12 +28,12 @@ def top_values_per_column(df: DataFrame, columns: list[str], k: int) -> DataFram
     ])).alias("x")).select("x.*").where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
     w = Window.partitionBy("column_name").orderBy(F.col("rows").desc(), F.col("value").asc())
-    totals = Window.partitionBy("column_name")
-    ranked = counts.select("*", F.row_number().over(w).alias("rank"),
-                           F.sum("rows").over(totals).alias("non_null"))
-    return ranked.where(F.col("rank") <= k).select(
-        "column_name", F.col("rank").cast("int"), "value", "rows",
-        (F.col("rows") / F.col("non_null")).alias("share"))
+    # Each task passes on its own top rows only; the totals are one row per column.
+    top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    totals = df.agg(*[F.count(c).alias(c) for c in columns]).select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("non_null")) for c in columns])))
+    return top.join(F.broadcast(totals), "column_name").select(
+        "column_name", F.col("rank").cast("int"), "value", "rows", (F.col("rows") / F.col("non_null")).alias("share"))
 
 
 def equal_width_histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
@@ -58,7 +58,8 @@ def equal_width_histogram(values: DataFrame, column: str, bins: int) -> DataFram
     else:
         guess = F.least(F.floor((x - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(bins - 1))
         # Settle values sitting on an edge by comparing with the edge itself.
-        b = (F.when(x < F.lit(lo) + guess * F.lit(w), guess - 1)
+        # `least` skips nulls, so a missing value needs a case of its own.
+        b = (F.when(x.isNull(), F.lit(None)).when(x < F.lit(lo) + guess * F.lit(w), guess - 1)
              .when((guess < bins - 1) & (x >= F.lit(lo) + (guess + 1) * F.lit(w)), guess + 1)
              .otherwise(guess))
     counts = {r["bin"]: r["rows"] for r in

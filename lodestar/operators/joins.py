@@ -10,9 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_MAX_ROWS = 2_000_000
-JOIN_MAX_ROWS = 1_000_000
-JOIN_MAX_GROWTH = 5
-JOIN_SMALL_ROWS = 1_000
 
 
 def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
@@ -58,22 +55,6 @@ def project_join_size(left: DataFrame, right: DataFrame, left_key: Column, right
         F.col("unmatched_left_rows").cast("bigint"), F.col("unmatched_right_rows").cast("bigint"))
 
 
-def join_guard(projected_rows: int, left_rows: int, right_rows: int, confirmed: bool = False) -> str | None:
-    """Refusal reason for a join projected too large, or None when it may run.
-
-    Refuses above 1,000,000 rows, or above 5 x the larger input and above
-    1,000 rows, unless the user confirmed it.
-    """
-    if confirmed:
-        return None
-    if projected_rows > JOIN_MAX_ROWS:
-        return f"join would produce {projected_rows} rows (limit {JOIN_MAX_ROWS})"
-    larger = max(left_rows, right_rows)
-    if projected_rows > JOIN_MAX_GROWTH * larger and projected_rows > JOIN_SMALL_ROWS:
-        return f"join would grow {projected_rows / max(larger, 1):.1f}x over its larger input"
-    return None
-
-
 def validate_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column) -> DataFrame:
     """Grain, cardinality and fan-out of a proposed join, from per-key counts of both sides."""
     lc = key_counts(left, left_key, "ln")

@@ -7,8 +7,6 @@ splitting) and ANSI mode stay on. A cluster usually provides its own session;
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -38,20 +36,3 @@ def get_session(app_name: str = "lodestar", master: str | None = None,
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
-
-
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Shared folder for checkpoints and intermediate tables.
-
-    Read from `spark.checkpoint.dir`; only when the cluster names none is the
-    given fallback installed (tests pass a scratch folder of their own).
-    """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current
-    if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set and no fallback was given")
-    os.makedirs(fallback, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback

@@ -26,18 +26,26 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path as it takes it."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
 def read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """What a job has written; an empty table of the given schema if it hasn't written anything yet."""
+    files, where = _file_system(spark, path)
+    if not files.exists(where):
+        return spark.createDataFrame([], schema)
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a folder without files yet
             raise
         return spark.createDataFrame([], schema)
 
 
 def remove_written(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job has written itself in this run."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    files, where = _file_system(spark, path)
+    files.delete(where, True)
