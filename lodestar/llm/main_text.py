@@ -38,6 +38,9 @@ SKIPPED_WORDS = frozenset("ad ads advert adverts advertisement advertisements ad
                           "banner banners sidebar sidebars widget widgets menu menus nav navbar navigation breadcrumb breadcrumbs footer masthead "
                           "cookie cookies consent gdpr notice notices newsletter subscribe signup popup modal overlay paywall "
                           "comment comments commentlist disqus respond replies share sharing social related recommended toolbar pagination pager".split())
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertisements advertising adsense sponsor sponsored sponsors promo promos promotion".split())
+"""Paragraphs and headings with such a class go too; the other words above may well describe a part of the article there."""
+
 OPEN_ENDED = {"p": frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu "
                              "nav ol p pre section table ul".split()),
               "li": frozenset({"li"}), "dt": frozenset({"dt", "dd"}), "dd": frozenset({"dt", "dd"}), "option": frozenset({"option"}),
@@ -84,9 +87,9 @@ class _Lines(HTMLParser):
                 return 2
             if name == "role" and (value or "").lower() in SKIPPED_ROLES:
                 return 2
-            if name in ("class", "id") and value and tag not in ("main", "p", "h1"):
+            if name in ("class", "id") and value and tag != "main":
                 words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())
-                if not SKIPPED_WORDS.isdisjoint(words):
+                if not (ADVERT_WORDS if tag in ("p", "h1") else SKIPPED_WORDS).isdisjoint(words):
                     return 1 if COMMENT_WORDS.isdisjoint(words) else 2
         return 0
 
@@ -108,6 +111,13 @@ class _Lines(HTMLParser):
         self.elements += 1
         self.stack.append((tag, skipped, landmark, self.elements))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take `<![` with anything but a known keyword as a comment; the library gives up on it."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def _open_ended(self) -> str:
         """The innermost element that a start tag may end, inline elements left aside."""
         for tag, *_ in reversed(self.stack):

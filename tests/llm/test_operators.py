@@ -72,6 +72,14 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text.main_text(None) == main_text.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("damage", ["<![x[y]]>", "<![if !IE]>", "<![endif]>", "<![CDATA[ y ]]>", "<!x y>", "<?x y>", "<!-- y -->", "</ y>", "<p class='ad'>y</p>", "<p id=sponsored-1>y</p>"])
+def test_no_declaration_or_advert_disturbs_the_text(damage):
+    """Markup damaged for the test."""
+    for tag in ("article", "div"):
+        page = f"<html><body><nav>menu</nav><{tag}><h1>A long enough heading</h1>{damage}<p>Some words of the first paragraph.</p>{damage}<p class=notice>And some of the second.</p></{tag}></body>"
+        assert main_text.main_text(page) == "A long enough heading Some words of the first paragraph. And some of the second."
+
+
 def shingles(text):
     words = [w.lower() if w.isascii() else w for w in WORD.findall(text or "")]
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
