@@ -3,6 +3,9 @@
 Each stage takes the documents that its predecessor kept and returns those it keeps, with the
 columns of `documents`; the last one returns packed sequences. `run` writes every stage's
 result as Parquet and reads it again for the next one.
+
+Every stage takes tables of any size, empty ones too, with any further columns. A null text counts
+as an empty one and stays null; documents without an id stay, and are never anyone's duplicate.
 """
 
 from __future__ import annotations
@@ -30,18 +33,23 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a toxicity score below one half, by a model of the table `labels`."""
+    """Documents with a toxicity score below one half, by a model of the table `labels`; all of them if it has no labels."""
     model = learn_toxicity(docs, read_table(spark, data_dir, "labels"))
-    return score_toxicity(docs, model, docs.columns).where(F.col("score") < TOXIC).drop("score")
+    places = {c: f"column_{i}" for i, c in enumerate(docs.columns)}  # the documents may have a column named score
+    scored = score_toxicity(docs.withColumnsRenamed(places), model, list(places.values()), places["text"])
+    return scored.where(F.col("score") < TOXIC).select(*[F.col(place).alias(c) for c, place in places.items()])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the lines that an earlier one has; a text may end up empty."""
+    """All documents, without the lines that an earlier one has (by id, then place); a text may end up empty."""
     return _with_length(remove_repeated_lines(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
+    """The document with the smallest id of every group of near-duplicates; of rows that repeat an id, one."""
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if not repeated.isEmpty():
+        docs = docs.join(repeated, "doc_id", "left_anti").unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
     extra = stored(near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id").distinct())
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
 
