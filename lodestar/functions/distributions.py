@@ -1,123 +1,75 @@
 """Upper-tail probabilities of Student's t, F and chi-square as vectorised pandas UDFs.
 
-Test statistics are aggregated on the cluster; these UDFs turn the few
-resulting rows into p-values without collecting them. The special functions
-are the textbook ones: the regularised incomplete beta function by Lentz's
-continued fraction and the regularised incomplete gamma function by series
-and continued fraction.
+Test statistics are aggregated on the cluster; these UDFs turn the few resulting rows into p-values
+without collecting them. A tail is integrated numerically: after a change of variable the densities are
+smooth bells of known place and width, on which Gauss-Legendre panels are exact to about ten digits.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-_EPS = 1e-15
-_TINY = 1e-300
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
+NODES, WEIGHTS = np.polynomial.legendre.leggauss(20)
+PANELS = 200
+REACH = 40.0
+"""Widths of a bell beyond which nothing of it is left in double precision."""
+
+
+def integral(log_density: Callable[[np.ndarray], np.ndarray], start: float, end: float) -> float:
+    """The integral of exp(log_density) from start to end."""
+    if end <= start:
         return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+    half = (end - start) / PANELS / 2
+    middles = start + half * (2 * np.arange(PANELS) + 1)
+    with np.errstate(divide="ignore"):
+        return float(half * (np.exp(log_density(middles[:, None] + half * NODES)) @ WEIGHTS).sum())
 
 
-def gammaincc(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma Q(a, x)."""
-    if x <= 0.0:
-        return 1.0
-    if x < a + 1.0:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(100000):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return 1.0 - total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 100000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = d if abs(d) > _TINY else _TINY
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+def _times_log(power: float, x: np.ndarray) -> np.ndarray:
+    """power * log(x), and 0 for a power of 0 wherever x lies."""
+    return power * np.log(x) if power else np.zeros_like(x)
+
+
+def beta_share(a: float, b: float, odds: float) -> float:
+    """Share of a beta distribution with a, b >= 1/2 below x, for odds = x / (1 - x).
+
+    With x = sin(u) squared the density is a bell over the angle u, about 1 / (2 sqrt(a + b)) wide.
+    """
+    end, mode, width = math.atan(math.sqrt(odds)), math.atan2(math.sqrt(2 * a - 1), math.sqrt(2 * b - 1)), 0.5 / math.sqrt(a + b)
+    scale = math.log(2) + math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
+    return integral(lambda u: scale + _times_log(2 * a - 1, np.sin(u)) + _times_log(2 * b - 1, np.cos(u)),
+                    max(0.0, min(mode, end) - REACH * width), min(end, mode + REACH * width))
 
 
 def t_two_sided_p(t: float, df: float) -> float:
-    if t is None or df is None or not np.isfinite(t) or not np.isfinite(df) or df <= 0:
-        return float("nan")
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+    """Probability of a Student's t at least as far from 0; df must be 1 or more."""
+    return 1.0 if t == 0 else beta_share(df / 2, 0.5, df / (t * t))
 
 
 def f_upper_p(f: float, d1: float, d2: float) -> float:
-    if f is None or not np.isfinite(f) or d1 <= 0 or d2 <= 0:
-        return float("nan")
-    if f <= 0:
-        return 1.0
-    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    """Probability of an F value of f or more."""
+    return 1.0 if f <= 0 else beta_share(d2 / 2, d1 / 2, d2 / (d1 * f))
 
 
 def chi2_upper_p(x: float, k: float) -> float:
-    if x is None or not np.isfinite(x) or k <= 0:
-        return float("nan")
-    return gammaincc(k / 2.0, x / 2.0)
+    """Probability of a chi-square value of x or more. Its square root is nearly normal, with a width below 1."""
+    if x <= 0:
+        return 1.0
+    start, mode = math.sqrt(x), math.sqrt(max(k - 1, 0.0))
+    scale = (1 - k / 2) * math.log(2) - math.lgamma(k / 2)
+    return integral(lambda u: scale + _times_log(k - 1, u) - u * u / 2, max(start, mode - REACH), max(start, mode) + REACH)
 
 
-def _vectorise(fn, *series: pd.Series) -> pd.Series:
-    out = [fn(*vals) if all(v is not None and not pd.isna(v) for v in vals) else None
-           for vals in zip(*series)]
-    return pd.Series([None if v is None or not np.isfinite(v) else v for v in out], dtype="float64")
+def _vectorise(tail: Callable[..., float], statistic: pd.Series, *degrees: pd.Series) -> pd.Series:
+    """The tail for every row; null where the statistic isn't a number or a degree of freedom isn't positive."""
+    return pd.Series([tail(x, *of) if np.isfinite(x) and all(d > 0 for d in of) else None for x, *of in zip(statistic, *degrees)], dtype="float64")
 
 
 @pandas_udf(DoubleType())
@@ -148,26 +100,3 @@ def f_test_p(f: Column, d1: Column, d2: Column) -> Column:
 def chi2_test_p(x: Column, k: Column) -> Column:
     """Upper-tail p-value of chi-square."""
     return _chi2_p(x.cast("double"), k.cast("double"))
-
-
-def normal_quantile(p: Column) -> Column:
-    """Inverse standard normal CDF (Acklam's rational approximation), as a Column expression."""
-    a = [-3.969683028665376e+01, 2.209460984245205e+02, -2.759285104469687e+02,
-         1.383577518672690e+02, -3.066479806614716e+01, 2.506628277459239e+00]
-    b = [-5.447609879822406e+01, 1.615858368580409e+02, -1.556989798598866e+02,
-         6.680131188771972e+01, -1.328068155288572e+01]
-    c = [-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e+00,
-         -2.549732539343734e+00, 4.374664141464968e+00, 2.938163982698783e+00]
-    d = [7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e+00, 3.754408661907416e+00]
-    lo = 0.02425
-    q = F.sqrt(-2 * F.log(p))
-    tail_lo = ((((((F.lit(c[0]) * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5])
-               / ((((F.lit(d[0]) * q + d[1]) * q + d[2]) * q + d[3]) * q + 1))
-    r0 = p - 0.5
-    r = r0 * r0
-    mid = ((((((F.lit(a[0]) * r + a[1]) * r + a[2]) * r + a[3]) * r + a[4]) * r + a[5]) * r0
-           / (((((F.lit(b[0]) * r + b[1]) * r + b[2]) * r + b[3]) * r + b[4]) * r + 1))
-    q_hi = F.sqrt(-2 * F.log(1 - p))
-    tail_hi = -((((((F.lit(c[0]) * q_hi + c[1]) * q_hi + c[2]) * q_hi + c[3]) * q_hi + c[4]) * q_hi + c[5])
-                / ((((F.lit(d[0]) * q_hi + d[1]) * q_hi + d[2]) * q_hi + d[3]) * q_hi + 1))
-    return F.when(p < lo, tail_lo).when(p > 1 - lo, tail_hi).otherwise(mid)

@@ -146,7 +146,7 @@ def distribution_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skewness, kurtosis and D'Agostino-Pearson normality p-value per column with >= 8 values."""
     m = prof.moments(prof.long_numeric(table(spark, data_dir, "campaigns"), CAMPAIGN_NUMERIC))
     m = m.where(F.col("n") >= 8)
-    k2 = F.when(~F.col("constant"), prof.dagostino_k2(F.col("n"), F.col("g1"), F.col("g2")))
+    k2 = F.when(~F.col("constant"), prof.normality(F.col("n"), F.col("g1"), F.col("g2")))
     return m.select("column_name", "n", "skew", "kurtosis", k2.alias("k2")) \
         .withColumn("p_value", F.exp(-F.col("k2") / 2))
 

@@ -57,32 +57,35 @@ def moments(long: DataFrame) -> DataFrame:
         m2_zero.alias("constant"))
 
 
-def dagostino_k2(n: Column, g1: Column, g2: Column) -> Column:
-    """D'Agostino-Pearson omnibus statistic Z1^2 + Z2^2 from population moments.
+def skewness_z(n: Column, skewness: Column) -> Column:
+    """Skewness of a sample on the scale of a standard normal variable, if the sample is from a normal distribution.
 
-    Z1 is D'Agostino's skewness test statistic, Z2 the Anscombe-Glynn
-    kurtosis test statistic (D'Agostino, Belanger and D'Agostino 1990).
+    D'Agostino (1970): the skewness follows a Johnson SU curve, fitted by its variance and kurtosis.
     """
+    variance = 6 * (n - 2) / ((n + 1) * (n + 3))
+    kurtosis = 3 * (n + 1) * (n + 3) * (n * n + 27 * n - 70) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    square = F.sqrt(2 * kurtosis - 2) - 1
+    return F.asinh(skewness * F.sqrt((square - 1) / (2 * variance))) * F.sqrt(2 / F.log(square))
+
+
+def kurtosis_z(n: Column, excess: Column) -> Column:
+    """Kurtosis of a sample on the scale of a standard normal variable, if the sample is from a normal distribution.
+
+    Anscombe and Glynn (1983): the kurtosis follows a shifted inverse chi-square with as many degrees of
+    freedom as fit its own skewness; a cube root makes that normal.
+    """
+    away = excess + 6 / (n + 1)  # from the expected 3 (n - 1) / (n + 1)
+    standard = away * (n + 1) * F.sqrt((n + 3) * (n + 5) / (24 * n * (n - 2) * (n - 3)))
+    skewness = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6 + (16 + 8 * F.sqrt(skewness * skewness + 4)) / (skewness * skewness)
+    root = F.cbrt(F.try_divide(1 - 2 / freedom, 1 + standard * F.sqrt(2 / (freedom - 4))))
+    return (1 - 2 / (9 * freedom) - root) * F.sqrt(9 * freedom / 2)
+
+
+def normality(n: Column, skewness: Column, excess: Column) -> Column:
+    """Omnibus statistic against normality: near chi-square with two degrees of freedom for normal samples."""
     n = n.cast("double")
-    y0 = g1 * F.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1 + F.sqrt(2 * (beta2 - 1))
-    delta = 1 / F.sqrt(0.5 * F.log(w2))
-    alpha = F.sqrt(2.0 / (w2 - 1))
-    z1 = delta * F.asinh(y0 / alpha)
-
-    b2 = g2 + 3
-    e = 3.0 * (n - 1) / (n + 1)
-    varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
-    xk = (b2 - e) / F.sqrt(varb2)
-    sqrtbeta1 = (6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
-                 * F.sqrt((6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3))))
-    a = 6.0 + 8.0 / sqrtbeta1 * (2.0 / sqrtbeta1 + F.sqrt(1 + 4.0 / (sqrtbeta1 * sqrtbeta1)))
-    term1 = 1 - 2 / (9.0 * a)
-    denom = 1 + xk * F.sqrt(2 / (a - 4.0))
-    term2 = F.when(denom != 0, F.signum(denom) * F.pow((1 - 2.0 / a) / F.abs(denom), 1 / 3.0))
-    z2 = (term1 - term2) / F.sqrt(2 / (9.0 * a))
-    return z1 * z1 + z2 * z2
+    return F.pow(skewness_z(n, skewness), 2) + F.pow(kurtosis_z(n, excess), 2)
 
 
 def outlier_fences(long: DataFrame, k: float = 1.5) -> DataFrame:
