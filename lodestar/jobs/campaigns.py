@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.parse import add_parsed
 from lodestar.jobs.inputs import CAMPAIGN_NUMERIC, CAMPAIGN_TEXT, table
 from lodestar.operators import profile as prof
-from lodestar.operators.aggregate import crosstab_counts, quantile_summary, top_values_per_column
+from lodestar.operators.aggregate import crosstab_counts, quantile_summary, text_statistics, top_values_per_column
 from lodestar.operators.grain import table_quality
 from lodestar.operators.quantiles import percentile_columns
 from lodestar.plans.dashboard import build_dashboard, choose_columns
@@ -161,6 +162,30 @@ def zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.row_number().over(w).cast("int").alias("rank"))
 
 
+def normal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign numbers against the quantiles of a normal distribution, with the fitted line and r2 of each column."""
+    return prof.normal_points(prof.long_numeric(table(spark, data_dir, "campaigns"), CAMPAIGN_NUMERIC))
+
+
+def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything known about the campaign export in one long table: section, column_name, metric, value, text.
+
+    Sections: numbers, texts, outliers, shape (all measures of the jobs of their own), strong correlations, and the table as a whole.
+    """
+    camp = table(spark, data_dir, "campaigns")
+
+    def lines(section: str, df: DataFrame) -> DataFrame:
+        metrics = [F.struct(F.lit(c).alias("metric"), (F.lit(None) if kind == "string" else F.col(c)).cast("double").alias("value"),
+                            (F.col(c) if kind == "string" else F.lit(None)).cast("string").alias("text")) for c, kind in df.dtypes if c != "column_name"]
+        return df.select(F.lit(section).alias("section"), "column_name", F.inline(F.array(*metrics)))
+
+    strong = correlation_matrix(spark, data_dir).where("strong").select(F.concat_ws(" / ", "col_a", "col_b").alias("column_name"), "r", "n_pairs")
+    whole = table_quality(camp, "campaigns").withColumnRenamed("table_name", "column_name")
+    parts = [("numbers", numeric_stats(spark, data_dir)), ("texts", text_statistics(camp, CAMPAIGN_TEXT)), ("outliers", outlier_report(spark, data_dir)),
+             ("shape", distribution_info(spark, data_dir)), ("correlations", strong), ("table", whole)]
+    return reduce(DataFrame.unionByName, [lines(section, df) for section, df in parts])
+
+
 def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness, uniqueness and their weighted total for every raw workspace table."""
     out = None

@@ -33,6 +33,18 @@ CAMPAIGN_RECIPE = [
 ]
 
 
+# Prepares ledger lines for a list by account group: texts made alike, dates typed, one company kept.
+LEDGER_RECIPE = [
+    {"type": "replace_substring", "column": "line_text", "find": "invoice", "replace": "bill", "ignore_case": True},
+    {"type": "upper", "column": "currency"},
+    {"type": "fillna", "column": "cost_center", "value": "none"},
+    {"type": "lower", "column": "company_code", "enabled": False},
+    {"type": "filter_equals", "column": "company_code", "value": "1000"},
+    {"type": "split_width", "column": "gl_account", "width": 3, "prefix": "account_group"},
+    {"type": "convert_dates"},
+]
+
+
 def step_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells per ledger text column that lose leading or trailing white space; the trimmed ledger is stored with its recipe step."""
     ledger = table(spark, data_dir, "ledger_lines")
@@ -115,6 +127,14 @@ def recipe_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.replay(table(spark, data_dir, "campaigns"), CAMPAIGN_RECIPE)
 
 
+def recipe_step_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each step of a ledger recipe does: cells changed and rows left. The shaped table is stored with its recipe."""
+    shaped, seen = S.replay_counting(table(spark, data_dir, "ledger_lines"), LEDGER_RECIPE)
+    store_result(shaped, results_folder(spark, "recipe_step_report", data_dir), lambda _: {"recipe": LEDGER_RECIPE})
+    rows = [(i + 1, step["type"], step.get("column"), seen.get.get(f"changed_{i}", 0), seen.get[f"rows_{i}"]) for i, step in enumerate(LEDGER_RECIPE)]
+    return spark.createDataFrame(rows, "position int, step string, column_name string, changed_cells bigint, rows_left bigint")
+
+
 def infer_from_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """New campaign columns from values that users typed for a few campaigns: the rule behind them, applied to every campaign."""
     seen = ["campaign_name", "region", "clicks", "leads"]
@@ -172,3 +192,15 @@ STEP_TRIM_SQL = " UNION ALL ".join(
        count(*) FILTER (WHERE {c} IS NOT NULL
                         AND regexp_replace({c}, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g') <> {c})::BIGINT AS changed_cells
 FROM ledger_lines""" for c in _LEDGER_TEXT_COLUMNS)
+
+# The same result as an SQL statement (DuckDB).
+RECIPE_STEP_REPORT_SQL = """
+WITH l AS (SELECT *, coalesce(company_code = '1000', false) AS kept FROM ledger_lines)
+SELECT unnest(range(1, 8))::INT AS position,
+       unnest(['replace_substring', 'upper', 'fillna', 'lower', 'filter_equals', 'split_width', 'convert_dates']) AS step,
+       unnest(['line_text', 'currency', 'cost_center', 'company_code', 'company_code', 'gl_account', NULL]) AS column_name,
+       unnest([count(*) FILTER (regexp_replace(line_text, 'invoice', 'bill', 'gi') != line_text), count(*) FILTER (upper(currency) != currency),
+               count(*) FILTER (cost_center IS NULL), 0, 0, 0, 0])::BIGINT AS changed_cells,
+       unnest([count(*), count(*), count(*), count(*), sum(kept::INT), sum(kept::INT), sum(kept::INT)])::BIGINT AS rows_left
+FROM l
+"""

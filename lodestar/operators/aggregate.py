@@ -36,6 +36,19 @@ def top_values_per_column(df: DataFrame, columns: list[str], k: int) -> DataFram
         "column_name", F.col("rank").cast("int"), "value", "rows", (F.col("rows") / F.col("non_null")).alias("share"))
 
 
+def text_statistics(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Per text column: values, missing_pct, distinct, and the most and least common value with their rows (ties: the smaller value)."""
+    cells = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])).alias("x")).select("x.*")
+    counts = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    known = F.when(F.col("value").isNotNull(), F.struct("value", "n"))
+    most = F.min_by(known, F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("n"), "value")))
+    least = F.min_by(known, F.when(F.col("value").isNotNull(), F.struct("n", "value")))
+    found = counts.groupBy("column_name").agg(F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("values"),
+                                              F.count("value").alias("distinct"), most.alias("most"), least.alias("least"))
+    return found.select("column_name", "values", (100 * (1 - F.col("values") / F.col("rows"))).alias("missing_pct"), "distinct", F.col("most.value").alias("most_common"),
+                        F.col("most.n").alias("most_rows"), F.col("least.value").alias("least_common"), F.col("least.n").alias("least_rows"))
+
+
 def equal_width_histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
     """Equal-width bins between min and max of the non-null values; the maximum falls in the last bin.
 

@@ -7,9 +7,15 @@ aggregation per column before the shuffle.
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from lodestar.operators.materialise import materialise
+from lodestar.operators.ordering import rank_within_groups
 from lodestar.operators.quantiles import most_frequent, percentile_columns
 
 
@@ -119,3 +125,24 @@ def zscore_counts(long: DataFrame, threshold: float = 3.0) -> DataFrame:
     counts = joined.groupBy("column_name").agg(F.count_if(z_hit).alias("anomalies"))
     return stats.join(counts, "column_name", "left").select(
         "column_name", "n", "mean", "std", F.coalesce(F.col("anomalies"), F.lit(0)).alias("anomalies"))
+
+
+@F.pandas_udf(DoubleType())
+def _normal_quantile(share: pd.Series) -> pd.Series:
+    return share.map(NormalDist().inv_cdf)
+
+
+def normal_points(long: DataFrame) -> DataFrame:
+    """Points of a normal Q-Q chart per column: column_name, rank, x, normal, fitted and r2.
+
+    The values of a column in ascending order stand against the normal quantiles of their places; the nearer
+    the points are to the fitted line, the nearer is the column to a normal distribution. Values are ranked in
+    ranges, so a long column fills many tasks. Constant columns have no r2.
+    """
+    ranked = materialise(rank_within_groups(long.where("x is not null"), ["column_name"], [F.col("x")]))
+    sizes = ranked.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
+    points = ranked.join(F.broadcast(sizes), "column_name").withColumn("normal", _normal_quantile((F.col("rank") - 0.5) / F.col("n")))
+    points = materialise(points.select("column_name", "rank", "x", "normal"))
+    lines = points.groupBy("column_name").agg(F.regr_slope("x", "normal").alias("slope"), F.regr_intercept("x", "normal").alias("start"),
+                                              F.when(F.min("x") < F.max("x"), F.regr_r2("x", "normal")).alias("r2"))
+    return points.join(F.broadcast(lines), "column_name").select("column_name", "rank", "x", "normal", (F.col("start") + F.col("slope") * F.col("normal")).alias("fitted"), "r2")

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lodestar.functions.dates import cast_date_text
 from lodestar.functions.parse import add_parsed, strip_ws
 from lodestar.functions.text import title_case
 
@@ -47,6 +48,7 @@ def split_parts(column: str, delimiter: str, max_parts: int, prefix: str) -> dic
 
 
 def split_width(column: str, width: int, parts: int, prefix: str) -> dict[str, Column]:
+    """prefix_1..prefix_k of `width` characters each, the last one shorter; null where the text has ended."""
     return {f"{prefix}_{i + 1}": F.when(F.length(column) > i * width, F.substring(column, i * width + 1, width))
             for i in range(parts)}
 
@@ -95,6 +97,33 @@ def safe_ratio(a: str, b: str) -> Column:
     return F.try_divide(F.col(a).cast("double"), F.col(b).cast("double"))
 
 
+def standard_names(names: list[str]) -> list[str]:
+    """Column names trimmed, white space inside as '_'; names that become equal are numbered."""
+    found: list[str] = []
+    for name in ("_".join(n.split()) for n in names):
+        number, free = 1, name
+        while free in found:
+            number += 1
+            free = f"{name}_{number}"
+        found.append(free)
+    return found
+
+
+def longest(df: DataFrame, column: str) -> int:
+    return df.agg(F.max(F.length(column))).first()[0] or 0
+
+
+def date_columns(df: DataFrame) -> list[str]:
+    """Text columns in which every value is a date, and at least one is; empty texts don't count."""
+    texts = [c for c, kind in df.dtypes if kind == "string"]
+    given = {c: strip_ws(F.col(c)) != "" for c in texts}
+    day = {c: cast_date_text(F.col(c)).getField("day").isNotNull() for c in texts}
+    if not texts:
+        return []
+    seen = df.agg(*[F.count_if(given[c]).alias(f"n_{c}") for c in texts], *[F.count_if(given[c] & day[c]).alias(f"d_{c}") for c in texts]).first()
+    return [c for c in texts if seen[f"n_{c}"] and seen[f"n_{c}"] == seen[f"d_{c}"]]
+
+
 def apply_step(df: DataFrame, step: dict) -> DataFrame:
     """One recipe step. Unknown columns are skipped (the step becomes a no-op)."""
     if not step.get("enabled", True):
@@ -130,9 +159,44 @@ def apply_step(df: DataFrame, step: dict) -> DataFrame:
         return out if step.get("keep_originals", True) else out.drop(*step["columns"])
     if t == "split":
         return df.withColumns(split_parts(col, step["delimiter"], step["max_parts"], step.get("prefix", col)))
+    if t == "split_width":
+        parts = step.get("max_parts") or -(-longest(df, col) // step["width"])
+        return df.withColumns(split_width(col, step["width"], parts, step.get("prefix", col)))
+    if t == "standard_names":
+        return df.toDF(*standard_names(df.columns))
+    if t == "convert_dates":
+        return df.withColumns({c: cast_date_text(F.col(c)).getField("day") for c in date_columns(df)})
     raise ValueError(f"unknown recipe step {t!r}")
 
 
 def replay(df: DataFrame, steps: list[dict]) -> DataFrame:
     """Fold the steps over the source; replaying the same recipe gives the same rows."""
     return reduce(apply_step, steps, df)
+
+
+CHANGE_CELLS = ("replace_cell", "replace_substring", "upper", "lower", "title", "fillna")
+
+
+def replay_counting(df: DataFrame, steps: list[dict]) -> tuple[DataFrame, Observation]:
+    """`replay`, with what each step does counted while the result is used, without a pass of its own.
+
+    The observation holds `changed_<i>`, the cells that step i changes, and `rows_<i>`, the rows left after it.
+    Rows that a filter drops are only marked until all steps have seen them.
+    """
+    kept, counts = F.col("__kept"), {}
+    df = df.withColumn("__kept", F.lit(True))
+    for i, step in enumerate(steps):
+        column = step.get("column")
+        if step.get("enabled", True) and step["type"] == "filter_equals":
+            df = df.withColumn("__kept", kept & F.coalesce(F.col(column) == F.lit(step["value"]), F.lit(False)))
+        elif step.get("enabled", True) and step["type"] in CHANGE_CELLS and column in df.columns:
+            df = apply_step(df.withColumn("__old", F.col(column)), step)
+            df = df.withColumn(f"__changed_{i}", kept & ~F.col("__old").eqNullSafe(F.col(column))).drop("__old")
+            counts[f"changed_{i}"] = F.count_if(f"__changed_{i}")
+        else:
+            df = apply_step(df, step)
+        df = df.withColumn(f"__left_{i}", kept)
+        counts[f"rows_{i}"] = F.count_if(f"__left_{i}")
+    seen = Observation()
+    df = df.observe(seen, *[c.alias(name) for name, c in counts.items()]).where(kept)
+    return df.drop(*[c for c in df.columns if c.startswith("__")]), seen

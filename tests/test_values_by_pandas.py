@@ -2,6 +2,7 @@
 
 import math
 import re
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -139,6 +140,27 @@ def test_campaign_correlations(spark, tables):
     same(spark, tables, statistics.rank_drivers, [(name, r, abs(r), i) for i, (name, r) in enumerate(drivers, 1)])
 
 
+def test_points_against_normal_quantiles(spark, tables):
+    want = []
+    for c in NUMBERS[1:]:
+        x = np.sort(tables.campaigns[c].dropna().astype(float))
+        normal = np.array([NormalDist().inv_cdf((i + 0.5) / len(x)) for i in range(len(x))])
+        slope, start = np.polyfit(normal, x, 1)
+        want += [(c, i + 1, v, q, start + slope * q, np.corrcoef(normal, x)[0, 1] ** 2) for i, (v, q) in enumerate(zip(x, normal))]
+    same(spark, tables, campaigns.normal_quantiles, want)
+
+
+def test_summary_report(spark, tables):
+    got = {(r.section, r.column_name, r.metric): r.text if r.value is None else r.value for r in campaigns.summary_report(spark, tables.path).collect()}
+    df = tables.campaigns
+    for c in ("channel", "status", "region", "budget"):
+        counts = df[c].value_counts()
+        assert got["texts", c, "distinct"] == len(counts) and got["texts", c, "most_common"] == min(counts[counts == counts.max()].index)
+        assert got["texts", c, "least_common"] == min(counts[counts == counts.min()].index) and math.isclose(got["texts", c, "missing_pct"], 100 * df[c].isna().mean(), abs_tol=1e-9)
+    assert math.isclose(got["numbers", "spend", "mean"], df.spend.mean()) and got["table", "campaigns", "rows"] == len(df)
+    assert abs(got["correlations", "budget / spend", "r"]) >= 0.7 and {section for section, *_ in got} == {"numbers", "texts", "outliers", "shape", "correlations", "table"}
+
+
 def tail(density, start):
     """Upper tail of a density by the midpoint rule, the rest of the axis mapped to the unit interval."""
     u = (np.arange(2_000_000) + 0.5) / 2_000_000
