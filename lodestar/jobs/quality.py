@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.jobs.inputs import CAMPAIGN_NUMERIC, ledger_with_amounts, stock_moves_keyed, table
@@ -36,23 +37,23 @@ def pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of campaign rows equal in all but one column, counted per differing column.
 
-    For each column j every row is keyed by all the other columns (as stored
-    text, nulls equal). Two rows differ exactly in column j when they share
-    that key but not column j, so per key: C(n, 2) minus the same-value pairs
-    sum C(m_v, 2). Only counts are aggregated; no pair is ever built, and a
-    key holding many rows costs one partial aggregate.
+    For each column j every row is keyed by all its other cells (as stored text, nulls equal). Two rows
+    differ exactly in column j when they share that key but not column j, so per key: C(n, 2) minus
+    the same-value pairs sum C(m_v, 2). Only counts are aggregated; no pair is ever built, and a key
+    holding many rows costs one partial aggregate. Cells are hashed once, to 128 bits with their place:
+    a key is the exclusive-or of all of them without one, so no text is shuffled.
     """
     camp = table(spark, data_dir, "campaigns")
     cols = camp.columns
-    text = {c: F.col(c).cast("string") for c in cols}
-    variants = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.array(*[text[o] for o in cols if o != c]).alias("rest"),
-                 text[c].alias("v"))
-        for c in cols])
-    long = camp.select(F.explode(variants).alias("x")).select("x.*")
-    per_value = long.groupBy("column_name", "rest", "v").agg(F.count(F.lit(1)).alias("m"))
-    per_key = per_value.groupBy("column_name", "rest").agg(
-        F.sum("m").alias("n"), F.sum(F.col("m") * (F.col("m") - 1) / 2).alias("same"))
+    lanes = [f"h{lane}" for lane in (1, 2)]
+    cells = camp.select(*[F.xxhash64(F.lit(lane), F.lit(c), F.col(c).isNull(), F.col(c).cast("string")).alias(f"{lane}.{c}") for lane in lanes for c in cols])
+    whole = {lane: reduce(Column.bitwiseXOR, [F.col(f"`{lane}.{c}`") for c in cols]) for lane in lanes}
+    cells = cells.select("*", *[x.alias(lane) for lane, x in whole.items()])
+    variants = F.array(*[F.struct(F.lit(c).alias("column_name"), *[F.col(lane).bitwiseXOR(F.col(f"`{lane}.{c}`")).alias(f"rest_{lane}") for lane in lanes],
+                                  F.col(f"`h1.{c}`").alias("v")) for c in cols])
+    key = ["column_name", *[f"rest_{lane}" for lane in lanes]]
+    per_value = cells.select(F.inline(variants)).groupBy(*key, "v").agg(F.count(F.lit(1)).alias("m"))
+    per_key = per_value.groupBy(*key).agg(F.sum("m").alias("n"), F.sum(F.col("m") * (F.col("m") - 1) / 2).alias("same"))
     pairs = per_key.select("column_name", (F.col("n") * (F.col("n") - 1) / 2 - F.col("same")).alias("p"))
     out = pairs.groupBy("column_name").agg(F.sum("p").cast("bigint").alias("pairs"))
     return out.where(F.col("pairs") > 0)

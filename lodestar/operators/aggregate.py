@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.operators.materialise import materialise
 from lodestar.operators.quantiles import percentile_columns
 
 
@@ -82,22 +83,10 @@ def equal_width_histogram(values: DataFrame, column: str, bins: int) -> DataFram
 
 
 def crosstab_counts(df: DataFrame, a: str, b: str) -> DataFrame:
-    """Counts for every (a value, b value) pair seen, zero cells included.
-
-    A wide `groupBy(a).pivot(b)` count (the b values of a categorical column
-    are few) filled with 0 and turned long again with `unpivot`.
-    """
-    both = df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    b_values = sorted(r[0] for r in both.select(b).distinct().collect())
-    if not b_values:
-        return both.select(a, b, F.lit(0).cast("bigint").alias("rows")).limit(0)
-    wide = both.groupBy(a).pivot(b, b_values).agg(F.count(F.lit(1)))
-    names = [f"v{i}" for i in range(len(b_values))]
-    wide = wide.toDF(a, *names)
-    long = wide.select(a, F.explode(F.array(*[
-        F.struct(F.lit(v).alias(b), F.col(n).alias("rows")) for v, n in zip(b_values, names)])).alias("x"))
-    return long.select(a, F.col(f"x.{b}").alias(b),
-                       F.coalesce(F.col("x.rows"), F.lit(0)).cast("bigint").alias("rows"))
+    """Counts for every pair of an a value and a b value, zero cells included: as many rows as the table has cells."""
+    counts = materialise(df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).groupBy(a, b).agg(F.count(F.lit(1)).alias("rows")))
+    cells = counts.select(a).distinct().crossJoin(counts.select(b).distinct())
+    return cells.join(counts, [a, b], "left").select(a, b, F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
 def quantile_summary(df: DataFrame, columns: list[str]) -> DataFrame:
