@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from lodestar.functions.json_text import json_object, object_status, whole_number
+from lodestar.functions.json_text import add_json_object, whole_number
 from lodestar.jobs import uploads
 from lodestar.operators.column_types import cast_columns, infer_types
 from lodestar.operators.merge import join_tables, suffixed_names
@@ -107,8 +107,8 @@ def test_profiles_tell_roles_keys_and_doubts(spark):
     ('"{}"', "broken", None), ("{'k': 1}", "broken", None), ('{"k": NaN}', "broken", None), ('{"k": 1', "broken", None), ("", "missing", None), (" \t", "missing", None),
     (None, "missing", None)])
 def test_json_texts(spark, text, status, k):
-    df = spark.createDataFrame([(text,)], "p string")
-    assert df.select(object_status(F.col("p")), whole_number(json_object(F.col("p")), "k")).first() == (status, k)
+    df = add_json_object(spark.createDataFrame([(text,)], "p string"), "p", "object", "status")
+    assert df.select("status", whole_number(F.col("object"), "k")).first() == (status, k)
 
 
 def test_broken_properties_are_set_aside(spark, data_root):
