@@ -6,10 +6,15 @@ corpus and the one before, never with all others. The matches of two documents a
 order by a Fenwick tree that charges for gaps, chains are aligned word by word and extended to
 both sides over changes of a few words, and aligned parts that touch are one passage, even if they come from several
 earlier documents.
+
+A text with many copies, or one that repeats itself, is in many chains. The words around each
+chain's end in the earlier text are sent to the document once, and a chain that can't reach beyond
+what is already aligned is left out.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
 
@@ -149,6 +154,17 @@ def align(a: np.ndarray, b: np.ndarray, at: list[tuple[int, int]]) -> list[tuple
     return [(s, e) for s, e in parts if e - s >= LEAST_PART]
 
 
+def add_span(spans: list[tuple[int, int]], start: int, end: int) -> None:
+    """Add a range to sorted spans and join those that touch, with at most one word between them."""
+    i, j = bisect_left(spans, start - 1, key=lambda s: s[1]), bisect_right(spans, end + 1, key=lambda s: s[0])
+    spans[i:j] = [(min([start, *(s for s, _ in spans[i:j])]), max([end, *(e for _, e in spans[i:j])]))]
+
+
+def within(spans: list[tuple[int, int]], start: int, end: int) -> bool:
+    i = bisect_left(spans, end, key=lambda s: s[1])
+    return i < len(spans) and spans[i][0] <= start
+
+
 def _rows(df: DataFrame, schema: str, work: Callable[[dict], Iterator[tuple]], kinds: list[pa.DataType]) -> DataFrame:
     """Rows of `schema` that `work` makes of each row."""
     names = [c.split()[0] for c in schema.split(", ")]
@@ -168,8 +184,57 @@ def _sendable(lists: DataFrame, spans: str) -> DataFrame:
     return F.broadcast(lists) if n <= MOST_BROADCAST_LISTS and inside <= MOST_BROADCAST_SPANS else lists
 
 
+def _aligned_parts(linked: DataFrame, texts: DataFrame) -> DataFrame:
+    """Parts (`id`, `s`, `e`, `source`) in which a document's text aligns with an earlier one along a chain."""
+    place = ["source", "source_s", "source_e"]
+    wanted = stored(linked.groupBy(F.col("source").alias("id")).agg(F.collect_set(F.struct("source_s", "source_e")).alias("spans")))
+
+    def words_of(text: str) -> np.ndarray:
+        raw = text.encode()
+        return _words(np.frombuffer(raw, dtype=np.uint8), np.array([0, len(raw)]))[0].astype(np.uint32)
+
+    def cut(row: dict) -> Iterator[tuple]:
+        words = words_of(row["text"])
+        for span in row["spans"]:
+            yield row["id"], span["source_s"], span["source_e"], words[span["source_s"] : span["source_e"]].tobytes()
+
+    slices = stored(_rows(texts.join(_sendable(wanted, "spans"), "id"), "source long, source_s long, source_e long, words binary", cut, [pa.int64()] * 3 + [pa.binary()]))
+    others = linked.select("id", *place).distinct().join(slices, place).groupBy("id").agg(F.collect_list(F.struct(*place, "words")).alias("others"))
+    own = linked.groupBy("id").agg(F.collect_list(F.struct("s", "e", *place, "x", "y")).alias("chains"))
+
+    def aligned(row: dict) -> Iterator[tuple]:
+        words, spans, others = words_of(row["text"]), [], {}
+        for o in row["others"]:
+            others.setdefault((o["source"], o["source_s"], o["source_e"]), []).append(np.frombuffer(o["words"], dtype=np.uint32))
+        for c in sorted(row["chains"], key=lambda c: (c["s"] - c["e"], c["source"], c["s"], c["source_s"])):
+            if within(spans, c["s"], min(c["e"], len(words))):
+                continue
+            for other in others[c["source"], c["source_s"], c["source_e"]]:
+                for s, e in align(words[c["s"] : c["e"]], other, list(zip(c["x"], c["y"]))):
+                    add_span(spans, c["s"] + s, c["s"] + e)
+                    yield row["id"], c["s"] + s, c["s"] + e, c["source"]
+
+    return _rows(texts.join(own.join(others, "id"), "id"), "id long, s long, e long, source long", aligned, [pa.int64()] * 4)
+
+
+def _joined(parts: DataFrame) -> DataFrame:
+    """Aligned parts that touch, as one row with `start`, `length` and the `sources` of all."""
+    def joined(row: dict) -> Iterator[tuple]:
+        start, end, sources = None, -2, set()
+        for p in [*row["parts"], {"s": 1 << 60, "e": 1 << 60, "source": None}]:
+            if p["s"] > end + 1:
+                if start is not None:
+                    yield row["id"], start, end - start, sorted(sources)
+                start, end, sources = p["s"], p["e"], set()
+            end = max(end, p["e"])
+            sources.add(p["source"])
+
+    parts = parts.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("s", "e", "source"))).alias("parts"))
+    return _rows(parts, "id long, start long, length long, sources array<long>", joined, [pa.int64()] * 3 + [pa.list_(pa.int64())])
+
+
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per passage that an earlier document has: `doc_id`, `start` and `length` in words, `sources` (ids of earlier documents).
+    """One row per passage that an earlier document has: `doc_id`, `start` and `length` in words, `sources` (earlier documents that together have it).
 
     Documents are ordered by their integer ids. A passage has 50 words or more; case and white
     space don't matter. Repeats within one document don't count. Null and short texts have no
@@ -202,40 +267,9 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
                 a, b = max(0, x[chain[0]] - MARGIN), max(0, y[chain[0]] - MARGIN)
                 yield (row["id"], a, x[chain[-1]] + K + MARGIN, source, b, y[chain[-1]] + K + MARGIN, [x[i] - a for i in chain], [y[i] - b for i in chain])
 
-    number, numbers = pa.int64(), pa.list_(pa.int64())
-    linked = stored(_rows(matches, "id long, s long, e long, source long, source_s long, source_e long, x array<long>, y array<long>", chained, [number] * 6 + [numbers] * 2))
-    wanted = linked.select("id", "s", "e").unionByName(linked.select(F.col("source").alias("id"), F.col("source_s").alias("s"), F.col("source_e").alias("e")))
-    wanted = stored(wanted.groupBy("id").agg(F.collect_set(F.struct("s", "e")).alias("spans")))
-
-    def cut(row: dict) -> Iterator[tuple]:
-        raw = (row["text"] or "").encode()
-        words, *_ = _words(np.frombuffer(raw, dtype=np.uint8), np.array([0, len(raw)]))
-        for span in row["spans"]:
-            yield row["id"], span["s"], span["e"], words[span["s"] : span["e"]].astype(np.uint32).tobytes()
-
-    slices = stored(_rows(texts.join(_sendable(wanted, "spans"), "id"), "id long, s long, e long, words binary", cut, [number] * 3 + [pa.binary()]))
-    both = linked.join(slices, ["id", "s", "e"]).join(slices.select(
-        F.col("id").alias("source"), F.col("s").alias("source_s"), F.col("e").alias("source_e"), F.col("words").alias("source_words")), ["source", "source_s", "source_e"])
-
-    def aligned(row: dict) -> Iterator[tuple]:
-        a, b = (np.frombuffer(row[c], dtype=np.uint32) for c in ("words", "source_words"))
-        for s, e in align(a, b, list(zip(row["x"], row["y"]))):
-            yield row["id"], row["s"] + s, row["s"] + e, row["source"]
-
-    parts = _rows(both.select("id", "s", "source", "x", "y", "words", "source_words"), "id long, s long, e long, source long", aligned, [number] * 4)
-    parts = parts.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("s", "e", "source"))).alias("parts"))
-
-    def joined(row: dict) -> Iterator[tuple]:
-        start, end, sources = None, -2, set()
-        for p in [*row["parts"], {"s": 1 << 60, "e": 1 << 60, "source": None}]:
-            if p["s"] > end + 1:
-                if start is not None and end - start >= LEAST_WORDS:
-                    yield row["id"], start, end - start, sorted(sources)
-                start, end, sources = p["s"], p["e"], set()
-            end = max(end, p["e"])
-            sources.add(p["source"])
-
-    return _rows(parts, "id long, start long, length long, sources array<long>", joined, [number] * 3 + [numbers]).withColumnRenamed("id", id_column)
+    schema = "id long, s long, e long, source long, source_s long, source_e long, x array<long>, y array<long>"
+    linked = stored(_rows(matches, schema, chained, [pa.int64()] * 6 + [pa.list_(pa.int64())] * 2))
+    return _joined(_aligned_parts(linked, texts)).where(F.col("length") >= LEAST_WORDS).withColumnRenamed("id", id_column)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
