@@ -1,39 +1,54 @@
 """Remove lines that repeat earlier lines of the corpus, word for word or nearly so.
 
 Lines are sets of lower-cased words; two match at a Jaccard similarity of 0.75 or more. Each
-distinct line orders its words from rare to common. Two matching lines differ in few words,
-so somewhere in a short prefix of that order they have two neighbouring words in common:
-such pairs are the join keys. They are selective even where every single word is common.
-
-A line needs only one earlier match to go. It is first compared with the first and the
-preceding line of each key's group, which settles nearly all copies without pairing a group
-with itself; only lines that these don't settle meet the rest of their groups. Lengths, places
-of the key and parities of the words rule most pairs out inside the joins: each word that only
-one of two lines has changes one bit of the parities. Everything is a DataFrame expression.
+distinct line orders its words from rare to common. Two matching lines that share a rare word
+have it among the first words of both, so each of those is a join key. If they share none, all
+rare words are among the few that differ, and somewhere in a short prefix of the others both have the
+same two neighbours: such pairs are keys too. So no key is on many lines unless they are alike.
+
+A line needs only one earlier match to go. Lines with the same key are sorted, and each is compared with
+the ones before it; lengths, places of the key and parities of the words rule most pairs out:
+each word that only one of two lines has changes one bit of the parities. A line with many possible
+matches is first checked against the nearest; only lines that these don't settle meet the rest
+of their groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm.storage import stored
+from lodestar.llm.textarrays import mix, span_hashes, text_chunks, word_spans
 from lodestar.sources.tables import read_table
 
 SIMILARITY = 0.75
 """At least 0.5, so that the words of a matching line differ in less than the half."""
 
-WORD_BUCKETS = 1 << 14
-"""Words are counted by a hash; this many counts go to the driver and into the plan."""
+WORD_BUCKETS = 1 << 24
+"""Entries of the table of common words, one byte each, that is sent to all executors."""
+
+RARE_SHARE = 200_000
+LEAST_RARE = 64
+MOST_RARE = 4_096
+"""A word is rare up to one in `RARE_SHARE` of all words, within these numbers of occurrences."""
+
+MOST_COMPARED = 4_096
+MOST_MATCHES = 4
+"""Lines before it with the same key that a line is compared with at once, and possible matches that are checked first."""
+
+SORTED_ROWS = 100_000
+"""Rows of sorted keys that are compared at a time."""
 
 MOST_BROADCAST_ROWS = 1_000_000
 MOST_BROADCAST_LINES = 4_000_000
 """The lists of lines to remove are sent to all executors up to this size (about 50 MB), else joined by a shuffle."""
 
-PARITIES = 4
-"""Numbers of 64 parity bits for each line."""
+HASH_BITS, RANK_BITS = 40, 4
 
 HAS_WORD = r"[^\x20\x09-\x0D]"
 RARE_WHITE = r"[\x09-\x0D]"
@@ -45,54 +60,154 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(blanks), " "), "")
 
 
-def _hashes(line: Column) -> Column:
-    return F.array_distinct(F.transform(_words(line), lambda w: F.xxhash64(w)))
-
-
-def _bucket(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(F.lit(WORD_BUCKETS - 1)).cast("int")
-
-
-def word_ranks(docs: DataFrame, text_column: str = "text") -> Column:
-    """Binary logarithm of the number of words in each hash bucket, over all texts, as an array."""
-    words = docs.select(F.explode(_words(F.col(text_column))).alias("w"))
-    counts = dict(words.groupBy(_bucket(F.xxhash64("w")).alias("b")).count().collect())
-    return F.split(F.lit(",".join(str(counts.get(b, 1).bit_length()) for b in range(WORD_BUCKETS))), ",").cast("array<bigint>")
-
-
-def ordered_words(line: Column, ranks: Column) -> Column:
-    """The distinct words of a line as numbers that sort from rare to common: the rank of the count, then a hash."""
-    return F.sort_array(F.transform(_hashes(line), lambda h: F.call_function("shiftleft", F.get(ranks, _bucket(h)), F.lit(56)).bitwiseOR(
-        F.call_function("shiftrightunsigned", h, F.lit(8)))))
-
-
-def _differences(n: Column) -> Column:
-    """Most words in which a line of n words and a matching one can differ, both sides together."""
-    longest = F.floor(n / SIMILARITY + 1e-9)
-    return F.floor((n + longest) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9).cast("int")
-
-
-def line_keys(lines: DataFrame, ranks: Column) -> DataFrame:
-    """`key`, `at` (its place), `doc`, `line` and `n` (words): every pair of neighbours in the prefix, or the whole set of a line that admits no difference.
-
-    With at most d words in only one of two lines, their merged order can't alternate for more
-    than 2 d + 1 words; the next two are neighbours that both lines have.
+def word_ranks(texts: DataFrame) -> np.ndarray:
+    """For each bucket of word hashes 0 if its words are rare, else 1 to 15 by the logarithm of their occurrences."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_chunks(batch.column(0)):
+                starts, ends, _ = word_spans(data, offsets)
+                words, n = np.unique(span_hashes(data, starts, ends) & np.uint64((1 << HASH_BITS) - 1), return_counts=True)
+                yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+    counts = stored(texts.select(F.lower("text")).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") > LEAST_RARE))
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    rare = min(max(total // RARE_SHARE, LEAST_RARE), MOST_RARE)
+    rank = F.least(F.lit(15), 1 + F.floor(F.log2(F.col("n") / rare))).cast("int")
+    buckets = counts.where(F.col("n") > rare).groupBy((F.col("word") % WORD_BUCKETS).cast("int").alias("bucket")).agg(F.max(rank).alias("rank")).toArrow()
+    ranks = np.zeros(WORD_BUCKETS, dtype=np.uint8)
+    ranks[buckets["bucket"].to_numpy()] = buckets["rank"].to_numpy()
+    return ranks
+
+
+def ordered_words(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of every line as numbers that sort from rare to common, and the line of each."""
+    starts, ends, first = word_spans(data, offsets)
+    words = span_hashes(data, starts, ends) & np.uint64((1 << HASH_BITS) - 1)
+    words |= ranks[(words % np.uint64(WORD_BUCKETS)).astype(np.int64)].astype(np.uint64) << np.uint64(HASH_BITS)
+    row = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(first))
+    words = np.sort(words | row << np.uint64(HASH_BITS + RANK_BITS))
+    words = words[np.append(True, words[1:] != words[:-1])[: len(words)]]
+    return words & np.uint64((1 << HASH_BITS + RANK_BITS) - 1), (words >> np.uint64(HASH_BITS + RANK_BITS)).astype(np.int64)
+
+
+def line_keys(words: np.ndarray, row: np.ndarray, rows: int) -> dict[str, np.ndarray]:
+    """`key`, its line as `row`, `n` (words), `at` (place of the key), `sure` (words before it that a match by this key lacks) and 128 parity bits.
+
+    With r rare words that the other line lacks, at most d of the others are in only one of
+    the two. Their merged order can't alternate for more than 2 d + 1 words; the next two are
+    neighbours that both lines have.
     """
-    rows = lines.select("doc", "line", ordered_words(F.col("text"), ranks).alias("words"))
-    rows = rows.select("doc", "line", "words", F.size("words").alias("n"), _differences(F.size("words")).alias("d"))
-    prefix = F.slice("words", F.lit(1), 2 * F.col("d") + 1)
-    pairs = F.transform(prefix, lambda w, i: F.when(F.get("words", i + 1).isNotNull(), F.xxhash64(w, F.get("words", i + 1))))
-    keys = F.when(F.col("d") == 0, F.array(F.xxhash64("words", "n"))).otherwise(pairs)
-    return rows.select(F.posexplode(keys).alias("at", "key"), "doc", "line", "n").where("key is not null")
-
-
-def _parities(hashes: Column) -> Column:
-    """64 `PARITIES` bits, each telling if an odd number of words has its place in some bits of their hash."""
-    def parity(k: int) -> Column:
-        place = lambda h: F.call_function("shiftrightunsigned", h, F.lit(6 * k)).bitwiseAND(F.lit(63)).cast("int")
-        return F.aggregate(hashes, F.lit(0).cast("long"), lambda a, h: a.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place(h))))
-
-    return F.struct(*[parity(k).alias(f"p{k}") for k in range(PARITIES)])
+    n = np.bincount(row, minlength=rows)
+    first = np.cumsum(n) - n
+    at, common = np.arange(len(row)) - first[row], words >> np.uint64(HASH_BITS) > 0
+    rare = n - np.bincount(row[common], minlength=rows)
+    lacking = np.floor(n * (1 - SIMILARITY) + 1e-9).astype(np.int64)
+    others = np.floor((n - rare) * (1 / SIMILARITY - 1) + 1e-9).astype(np.int64) - rare
+    single = np.flatnonzero((~common & (at <= lacking[row])) | (n[row] == 1))
+    paired = common & (rare <= lacking)[row] & (at - rare[row] <= 2 * others[row]) & (at + 1 < n[row])
+    paired = np.flatnonzero(paired & (others >= 0)[row])
+    keys = np.concatenate([mix(words[single]), mix(mix(words[paired]) + words[paired + 1])])
+    places = np.concatenate([single, paired])
+    bits = np.uint64(1) << (words & np.uint64(63))
+    half = (words & np.uint64(64)) > 0
+    has = np.flatnonzero(n)
+    parities = np.zeros((2, rows), dtype=np.uint64)
+    if len(has):
+        parities[:, has] = [np.bitwise_xor.reduceat(np.where(half == side, bits, np.uint64(0)), first[has]) for side in (False, True)]
+    of = row[places]
+    return {"key": keys.view(np.int64), "row": of, "n": n[of], "at": at[places], "sure": np.concatenate([at[single], rare[row[paired]]]),
+            "p0": parities[0, of].view(np.int64), "p1": parities[1, of].view(np.int64)}
+
+
+KEY_NUMBERS = {"key": pa.int64(), "n": pa.int32(), "at": pa.int32(), "sure": pa.int32(), "p0": pa.int64(), "p1": pa.int64()}
+
+
+def _keyed(lines: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """`doc`, `line` and the numbers of each key of the lines."""
+    sent = lines.sparkSession.sparkContext.broadcast(ranks)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in text_chunks(batch.column(2), 1_000_000):  # fewer lines than 2^20, as none is empty
+                found = line_keys(*ordered_words(data, offsets, sent.value), end - first)
+                place = pa.array(found["row"] + first)
+                yield pa.record_batch([batch.column(0).take(place), batch.column(1).take(place), *(pa.array(found[c]).cast(t) for c, t in KEY_NUMBERS.items())],
+                                      ["doc", "line", *KEY_NUMBERS])
+
+    kind = lines.schema["doc"].dataType.simpleString()
+    return lines.select("doc", "line", F.lower("text")).mapInArrow(keys, f"doc {kind}, line int, key long, n int, at int, sure int, p0 long, p1 long")
+
+
+def possible_matches(rows: dict[str, np.ndarray], new: int, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs (later, earlier) of sorted rows with one key that may match, from row `new` on, and the rows that have more of them.
+
+    `place` numbers the rows of each key. The nearest `MOST_MATCHES` of a row are returned.
+    """
+    later, earlier, found = [], [], np.zeros(len(place), dtype=np.int32)
+    n, at, sure = rows["n"], rows["at"], rows["sure"]
+    between, after, parities = at - sure, n - at, [rows[p].view(np.uint64) for p in ("p0", "p1")]
+    i = np.arange(new, len(place))
+    for back in range(1, MOST_COMPARED + 1):
+        i = i[(place[i] >= back) & (found[i] <= MOST_MATCHES)]
+        if not len(i):
+            break
+        j = i - back
+        most = (n[i] + n[j]) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9
+        near = sure[i] + sure[j] + np.abs(between[i] - between[j]) + np.abs(after[i] - after[j]) <= most
+        a, b, most = i[near], j[near], most[near]
+        near = sum(np.bitwise_count(p[a] ^ p[b]).astype(np.int32) for p in parities) <= most
+        a, b = a[near], b[near]
+        found[a] += 1
+        kept = found[a] <= MOST_MATCHES
+        later.append(a[kept])
+        earlier.append(b[kept])
+    none = np.zeros(0, dtype=np.int64)
+    return np.concatenate([none, *later]), np.concatenate([none, *earlier]), found > MOST_MATCHES
+
+
+def _compared(keyed: DataFrame) -> DataFrame:
+    """Possible matches (`doc`, `line`, `e_doc`, `e_line`), and with `e_line` null all rows of the keys that have more than these."""
+    names = ["doc", "line", *KEY_NUMBERS]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, told, start, waiting, size = None, False, 0, [], 0
+
+        def work() -> Iterator[pa.RecordBatch]:
+            nonlocal held, told, start
+            new = held.num_rows if held else 0
+            table = pa.Table.from_batches([*(held.to_batches() if held else []), *waiting]).combine_chunks()
+            rows = {c: table[c].to_numpy() for c in KEY_NUMBERS}
+            change = np.append(True, rows["key"][1:] != rows["key"][:-1])
+            group, first = np.cumsum(change) - 1, np.flatnonzero(change)
+            place = np.arange(len(group)) - first[group] + np.where(group == 0, start, 0)
+            later, earlier, more = possible_matches(rows, new, place)
+            more |= place > MOST_COMPARED
+            many = np.bincount(group, more) > 0
+            many[0] |= told
+            listed = many[group]
+            listed[:new] &= not told
+            listed = np.flatnonzero(listed)
+            pairs, whole = table.select(["doc", "line"]), table.take(pa.array(listed))
+            for part in (pa.table([*pairs.take(pa.array(later)).columns, *pairs.take(pa.array(earlier)).columns, *(pa.nulls(len(later), t) for t in KEY_NUMBERS.values())],
+                                  names=[*names[:2], "e_doc", "e_line", *KEY_NUMBERS]),
+                         pa.table([whole["doc"], whole["line"], pa.nulls(len(listed), whole["doc"].type), pa.nulls(len(listed), pa.int32()), *(whole[c] for c in KEY_NUMBERS)],
+                                  names=[*names[:2], "e_doc", "e_line", *KEY_NUMBERS])):
+                yield from part.to_batches(max_chunksize=50_000)
+            keep = max(first[-1], len(group) - MOST_COMPARED) if many[-1] else first[-1]
+            told, start, held = bool(many[-1]), int(place[keep]), table.slice(keep)
+
+        for batch in batches:
+            waiting.append(batch)
+            size += batch.num_rows
+            if size >= SORTED_ROWS:
+                yield from work()
+                waiting, size = [], 0
+        if size:
+            yield from work()
+
+    kind = keyed.schema["doc"].dataType.simpleString()
+    return keyed.repartition("key").sortWithinPartitions("key", "doc", "line").select(names).mapInArrow(
+        compare, f"doc {kind}, line int, e_doc {kind}, e_line int, key long, n int, at int, sure int, p0 long, p1 long")
 
 
 def _at_lines(text: Column, at: Column, pick: Callable[[Column, Column], Column]) -> Column:
@@ -118,7 +233,7 @@ def _pick_lines(texts: DataFrame, lists: DataFrame, listed: bool) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Distinct later lines (`doc`, `line`) of the pairs that match their earlier line."""
-    pairs = stored(pairs.distinct())
+    pairs = stored(pairs.where(F.struct("doc", "line") != F.struct("e_doc", "e_line")).distinct())
     places = pairs.select(F.col("doc"), F.col("line")).unionByName(pairs.select(F.col("e_doc").alias("doc"), F.col("e_line").alias("line")))
     words = _pick_lines(texts, _line_lists(places), True).select("doc", "line", F.array_distinct(_words(F.col("text"))).alias("words")).dropDuplicates(["doc", "line"])
     earlier = words.select(F.col("doc").alias("e_doc"), F.col("line").alias("e_line"), F.col("words").alias("e_words"))
@@ -127,29 +242,21 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .where(both >= SIMILARITY * (F.size("words") + F.size("e_words") - both) - 1e-9).select("doc", "line").distinct())
 
 
-def near_repeats(lines: DataFrame, texts: DataFrame, ranks: Column) -> DataFrame:
+def near_repeats(lines: DataFrame, texts: DataFrame, ranks: np.ndarray) -> DataFrame:
     """`doc` and `line` of the lines that nearly repeat an earlier one of `lines`, which are distinct."""
-    order = Window.partitionBy("key").orderBy("doc", "line")
-    shared = stored(line_keys(lines, ranks).withColumns({"before": F.lag("n").over(order), "after": F.lead("n").over(order)})
-                    .where("before is not null or after is not null").drop("before", "after"))
-    marks = _pick_lines(texts, _line_lists(shared), True).select("doc", "line", _hashes(F.col("text")).alias("hashes"))
-    marks = stored(marks.select("doc", "line", _parities(F.col("hashes")).alias("parities")).dropDuplicates(["doc", "line"]))
-    place = F.struct("doc", "line", "n", "at", "parities")
-    groups = stored(shared.join(marks, ["doc", "line"]).withColumns({"first": F.first(place).over(order), "before": F.lag(place).over(order), "place": F.row_number().over(order)}))
-
-    def alike(other: str) -> Column:
-        """False for pairs that differ in too many words: by their lengths before and after the key, or by their parities."""
-        n, m, i, j = F.col("n"), F.col(f"{other}n"), F.col("at"), F.col(f"{other}at")
-        apart = [F.bit_count(F.col(f"parities.p{k}").bitwiseXOR(F.col(f"{other}parities.p{k}"))) for k in range(PARITIES)]
-        most = (n + m) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9
-        return (F.least(n, m) >= SIMILARITY * F.greatest(n, m) - 1e-9) & (F.abs(i - j) + F.abs(n - i - m + j) <= most) & (F.greatest(*apart) <= most)
-
-    close = groups.where("before is not null").select("doc", "line", "n", "at", "parities", F.explode(F.array("first", "before")).alias("e"))
-    close = close.where(alike("e.")).select("doc", "line", F.col("e.doc").alias("e_doc"), F.col("e.line").alias("e_line"))
-    settled = stored(_verified(close, texts))
-    rest = groups.where("place > 2").join(settled, ["doc", "line"], "left_anti").select("key", "doc", "line", "n", "at", "parities", "place")
-    earlier = groups.select("key", *[F.col(c).alias(f"e_{c}") for c in ("doc", "line", "n", "at", "parities", "place")])
-    rest = rest.join(earlier, "key").where((F.col("e_place") < F.col("place")) & alike("e_"))
+    compared = stored(_compared(_keyed(lines, ranks)))
+    settled = stored(_verified(compared.where("e_line is not null").select("doc", "line", "e_doc", "e_line"), texts))
+    groups = compared.where("e_line is null").drop("e_doc", "e_line")
+    rest = groups.join(settled, ["doc", "line"], "left_anti")
+    earlier = groups.select("key", *[F.col(c).alias(f"e_{c}") for c in groups.columns if c != "key"])
+
+    def apart(of: Callable[[str], Column]) -> Column:
+        return F.abs(of("") - of("e_"))
+
+    most = (F.col("n") + F.col("e_n")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9
+    differ = F.col("sure") + F.col("e_sure") + apart(lambda e: F.col(f"{e}at") - F.col(f"{e}sure")) + apart(lambda e: F.col(f"{e}n") - F.col(f"{e}at"))
+    parities = F.bit_count(F.col("p0").bitwiseXOR(F.col("e_p0"))) + F.bit_count(F.col("p1").bitwiseXOR(F.col("e_p1")))
+    rest = rest.join(earlier, "key").where((F.struct("e_doc", "e_line") < F.struct("doc", "line")) & (differ <= most) & (parities <= most))
     return settled.unionByName(_verified(rest.select("doc", "line", "e_doc", "e_line"), texts))
 
 

@@ -174,6 +174,31 @@ def test_short_lines_with_one_word_replaced_go_and_others_stay(spark):
     assert rows == {0: line, 1: "", 2: texts[2], 3: texts[3], 4: texts[4]}
 
 
+def test_lines_go_as_by_comparing_all_pairs(spark, monkeypatch):
+    """With few words counted as rare and few matches checked at first, so that every way to a match is taken."""
+    monkeypatch.setattr(line_dedup, "LEAST_RARE", 6)
+    r = random.Random(3)
+    lines = [prose(i, r.choice([1, 2, 3, 5, 9, 20, 45, 120]), words=r.choice([12, 300, 9000])) for i in range(120)]
+    for _ in range(500):
+        words = r.choice(lines[-60:]).split()
+        for _ in range(r.randrange(1 + len(words) // 5 + 1)):
+            words[r.randrange(len(words))] = f"w{r.randrange(9000)}"
+        lines.append(" ".join(words))
+    sets, gone = [set(line.split()) for line in lines], set()
+    for i, own in enumerate(sets):
+        if any(len(own & other) >= 0.75 * len(own | other) for other in sets[:i]):
+            gone.add(i)
+    rows = line_dedup.remove_repeated_lines(documents(spark, lines)).collect()
+    assert {x.doc_id for x in rows if not x.text} == gone and 200 < len(gone) < 600
+
+
+def test_join_keys_of_a_line_with_rare_words_are_few():
+    """A match shares one of the first rare words, so lines of 40 words need 11 keys."""
+    text = " ".join(f"word{i}" for i in range(40)).encode()
+    words, row = line_dedup.ordered_words(np.frombuffer(text, np.uint8), np.array([0, len(text)]), np.zeros(line_dedup.WORD_BUCKETS, np.uint8))
+    assert len(line_dedup.line_keys(words, row, 1)["key"]) == 11
+
+
 def test_repeated_passages_are_found_and_cut(spark):
     shared = prose(11, 60, words=9000)
     fuzzy = " ".join("changed" if i == 30 else w for i, w in enumerate(shared.split()))
