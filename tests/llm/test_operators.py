@@ -121,6 +121,17 @@ def test_scores_tell_planted_texts_apart(spark):
     assert {x.score for x in text_quality.score_quality(docs, None).collect()} == {0.5}
 
 
+@pytest.mark.parametrize("most", [toxicity.MOST_GRAMS, 2_000])
+def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch, most):
+    monkeypatch.setattr(toxicity, "MOST_GRAMS", most)  # the second one makes contexts share counts
+    texts = [f"{'grumblefex' if i % 2 else 'pleasant'} word{i}" for i in range(7000)]  # made up for the test
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(7000)], "doc_id long, quality int, toxic int")
+    classes = toxicity.learn_toxicity(docs, labels).models.classes
+    of_class = [sum(len(w) + 1 for t in texts[first::2] for w in t.split()) for first in (1, 0)]
+    assert classes.counts.sum(axis=1).tolist() == of_class == classes.totals.sum(axis=1).tolist()
+
+
 def test_vector_search_equals_brute_force(spark):
     x = np.random.default_rng(0).normal(size=(700, 8)).round(1)
     x[100:140] = x[3]
