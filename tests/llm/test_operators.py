@@ -121,6 +121,12 @@ def test_scores_tell_planted_texts_apart(spark):
     assert {x.score for x in text_quality.score_quality(docs, None).collect()} == {0.5}
 
 
+def test_toxicity_scores_keep_columns_of_any_type(spark):
+    docs = documents(spark, ["a text", None]).withColumn("about", F.expr("named_struct('two words', doc_id)"))
+    rows = toxicity.score_toxicity(docs, None, ["doc_id", "about"]).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.about["two words"], r.score) for r in rows] == [(0, 0, 0.0), (1, 1, 0.0)]
+
+
 @pytest.mark.parametrize("most", [toxicity.MOST_GRAMS, 2_000])
 def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch, most):
     monkeypatch.setattr(toxicity, "MOST_GRAMS", most)  # the second one makes contexts share counts
