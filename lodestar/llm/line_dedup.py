@@ -166,7 +166,10 @@ def possible_matches(rows: dict[str, np.ndarray], new: int, place: np.ndarray) -
 
 
 def _compared(keyed: DataFrame) -> DataFrame:
-    """Possible matches (`doc`, `line`, `e_doc`, `e_line`), and with `e_line` null all rows of the keys that have more than these."""
+    """Possible matches (`doc`, `line`, `e_doc`, `e_line`), and with `e_line` null all rows of the keys that have more than these.
+
+    Of those rows, `more` marks the lines that have more themselves; the others are compared with all before them.
+    """
     names = ["doc", "line", *KEY_NUMBERS]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,10 +191,10 @@ def _compared(keyed: DataFrame) -> DataFrame:
             listed[:new] &= not told
             listed = np.flatnonzero(listed)
             pairs, whole = table.select(["doc", "line"]), table.take(pa.array(listed))
-            for part in (pa.table([*pairs.take(pa.array(later)).columns, *pairs.take(pa.array(earlier)).columns, *(pa.nulls(len(later), t) for t in KEY_NUMBERS.values())],
-                                  names=[*names[:2], "e_doc", "e_line", *KEY_NUMBERS]),
-                         pa.table([whole["doc"], whole["line"], pa.nulls(len(listed), whole["doc"].type), pa.nulls(len(listed), pa.int32()), *(whole[c] for c in KEY_NUMBERS)],
-                                  names=[*names[:2], "e_doc", "e_line", *KEY_NUMBERS])):
+            for part in (pa.table([*pairs.take(pa.array(later)).columns, *pairs.take(pa.array(earlier)).columns, *(pa.nulls(len(later), t) for t in KEY_NUMBERS.values()),
+                                   pa.nulls(len(later), pa.bool_())], names=[*names[:2], "e_doc", "e_line", *KEY_NUMBERS, "more"]),
+                         pa.table([whole["doc"], whole["line"], pa.nulls(len(listed), whole["doc"].type), pa.nulls(len(listed), pa.int32()), *(whole[c] for c in KEY_NUMBERS),
+                                   pa.array(more[listed])], names=[*names[:2], "e_doc", "e_line", *KEY_NUMBERS, "more"])):
                 yield from part.to_batches(max_chunksize=50_000)
             keep = max(first[-1], len(group) - MOST_COMPARED) if many[-1] else first[-1]
             told, start, held = bool(many[-1]), int(place[keep]), table.slice(keep)
@@ -207,7 +210,7 @@ def _compared(keyed: DataFrame) -> DataFrame:
 
     kind = keyed.schema["doc"].dataType.simpleString()
     return keyed.repartition("key").sortWithinPartitions("key", "doc", "line").select(names).mapInArrow(
-        compare, f"doc {kind}, line int, e_doc {kind}, e_line int, key long, n int, at int, sure int, p0 long, p1 long")
+        compare, f"doc {kind}, line int, e_doc {kind}, e_line int, key long, n int, at int, sure int, p0 long, p1 long, more boolean")
 
 
 def _at_lines(text: Column, at: Column, pick: Callable[[Column, Column], Column]) -> Column:
@@ -247,8 +250,8 @@ def near_repeats(lines: DataFrame, texts: DataFrame, ranks: np.ndarray) -> DataF
     compared = stored(_compared(_keyed(lines, ranks)))
     settled = stored(_verified(compared.where("e_line is not null").select("doc", "line", "e_doc", "e_line"), texts))
     groups = compared.where("e_line is null").drop("e_doc", "e_line")
-    rest = groups.join(settled, ["doc", "line"], "left_anti")
-    earlier = groups.select("key", *[F.col(c).alias(f"e_{c}") for c in groups.columns if c != "key"])
+    rest = groups.where("more").join(settled, ["doc", "line"], "left_anti")
+    earlier = groups.select("key", *[F.col(c).alias(f"e_{c}") for c in groups.columns if c not in ("key", "more")])
 
     def apart(of: Callable[[str], Column]) -> Column:
         return F.abs(of("") - of("e_"))

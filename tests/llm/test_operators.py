@@ -209,6 +209,15 @@ def test_lines_go_as_by_comparing_all_pairs(spark, monkeypatch):
     assert {x.doc_id for x in rows if not x.text} == gone and 200 < len(gone) < 600
 
 
+def test_only_lines_with_more_possible_matches_are_compared_again(spark):
+    ranks = np.zeros(line_dedup.WORD_BUCKETS, np.uint8)
+    texts = [*[f"a b c d e f g h own{i}" for i in range(8)], "a b c d e f g h and nine words that no other line here has"]
+    lines = spark.createDataFrame([(i, 0, t) for i, t in enumerate(texts)], "doc long, line int, text string")
+    groups = line_dedup._compared(line_dedup._keyed(lines, ranks)).where("e_line is null")
+    marked = {r.doc for r in groups.where("more").collect()}
+    assert {r.doc for r in groups.collect()} == set(range(9)) and marked == {5, 6, 7}
+
+
 def test_join_keys_of_a_line_with_rare_words_are_few():
     """A match shares one of the first rare words, so lines of 40 words need 11 keys."""
     text = " ".join(f"word{i}" for i in range(40)).encode()
