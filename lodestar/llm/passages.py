@@ -2,7 +2,9 @@
 
 Each text is sampled by k-mers of words: the smallest hash of every window, so that two texts
 with 23 equal words in a row share a seed. A seed is matched with its first occurrence in the
-corpus and the one before, never with all others. The matches of two documents are chained in
+corpus and the one before. Where it has still more, and these two don't explain the words around it,
+every run of 23 words there is looked up in the whole corpus, so that an equal run is found whichever
+earlier document has it. The matches of two documents are chained in
 order by a Fenwick tree that charges for gaps, chains are aligned word by word and extended to
 both sides over changes of a few words, and aligned parts that touch are one passage, even if they come from several
 earlier documents.
@@ -38,6 +40,8 @@ GAP_COST = 0.01
 """Charge for each word between two seeds, in either text. So low that a single seed reaches all others within `MOST_GAP`."""
 MOST_CHANGED = 3
 """Neighbouring words that may differ between two runs of equal ones."""
+RUN = K + WINDOW - 1
+"""Equal words in a row that have a seed for certain."""
 MARGIN = 2 * (K + WINDOW)
 """Words read on both sides of a chain: the rest of a run of equal words, a change, and a run too short for a seed."""
 IDENTITY = 0.7
@@ -45,6 +49,8 @@ IDENTITY = 0.7
 MOST_BROADCAST_LISTS = 500_000
 MOST_BROADCAST_SPANS = 2_000_000
 """Lists of spans are sent to all executors up to these numbers of lists and of spans in them, else joined by a shuffle."""
+RUN_BUCKETS = 1 << 24
+"""Entries of the table of wanted runs, one byte each, that is sent to all executors. It only saves rows: runs are compared by their whole hashes."""
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -75,6 +81,16 @@ def seeds(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return h[at], row[at], at - first[row[at]]
 
 
+def run_hashes(words: np.ndarray) -> np.ndarray:
+    """Hash of the `RUN` words from each word on, of two halves that overlap."""
+    h, length = words.astype(np.uint64), 1
+    while length < RUN:
+        step = min(length, RUN - length)
+        h = mix(mix(h[:-step]) + h[step:])
+        length += step
+    return h
+
+
 def chains(x: list[int], y: list[int]) -> list[list[int]]:
     """Chains of matches (x in one text, y in the other) that rise in both; the best one first, each match in one chain.
 
@@ -185,9 +201,13 @@ def _sendable(lists: DataFrame, spans: str) -> DataFrame:
 
 
 def _aligned_parts(linked: DataFrame, texts: DataFrame) -> DataFrame:
-    """Parts (`id`, `s`, `e`, `source`) in which a document's text aligns with an earlier one along a chain."""
+    """Parts (`id`, `s`, `e`, `source`) in which a document's text aligns with an earlier one along a chain.
+
+    Rows without `source` are runs of words with their hash `run`, which are to be looked up: those of the spans
+    without source in `linked`, except where parts cover them or all that may be covered is too short for a passage.
+    """
     place = ["source", "source_s", "source_e"]
-    wanted = stored(linked.groupBy(F.col("source").alias("id")).agg(F.collect_set(F.struct("source_s", "source_e")).alias("spans")))
+    wanted = stored(linked.where("source is not null").groupBy(F.col("source").alias("id")).agg(F.collect_set(F.struct("source_s", "source_e")).alias("spans")))
 
     def words_of(text: str) -> np.ndarray:
         raw = text.encode()
@@ -206,15 +226,46 @@ def _aligned_parts(linked: DataFrame, texts: DataFrame) -> DataFrame:
         words, spans, others = words_of(row["text"]), [], {}
         for o in row["others"]:
             others.setdefault((o["source"], o["source_s"], o["source_e"]), []).append(np.frombuffer(o["words"], dtype=np.uint32))
-        for c in sorted(row["chains"], key=lambda c: (c["s"] - c["e"], c["source"], c["s"], c["source_s"])):
+        for c in sorted((c for c in row["chains"] if c["source"] is not None), key=lambda c: (c["s"] - c["e"], c["source"], c["s"], c["source_s"])):
             if within(spans, c["s"], min(c["e"], len(words))):
                 continue
             for other in others[c["source"], c["source_s"], c["source_e"]]:
                 for s, e in align(words[c["s"] : c["e"]], other, list(zip(c["x"], c["y"]))):
                     add_span(spans, c["s"] + s, c["s"] + e)
-                    yield row["id"], c["s"] + s, c["s"] + e, c["source"]
+                    yield row["id"], c["s"] + s, c["s"] + e, c["source"], None
+        crowded = [(c["s"], min(c["e"], len(words))) for c in row["chains"] if c["source"] is None]
+        crowded = [(s, e) for s, e in crowded if not within(spans, s, e)]
+        if crowded:
+            hashes, reached = run_hashes(words).view(np.int64), list(spans)
+            for s, e in crowded:
+                add_span(reached, s, e)
+            long = [(s, e) for s, e in reached if e - s >= LEAST_WORDS]
+            for s, e in crowded:
+                if within(long, s, e):
+                    yield from ((row["id"], at, at + RUN, None, int(hashes[at])) for at in range(s, e - RUN + 1) if not within(spans, at, at + RUN))
+
+    return _rows(texts.join(own.join(others, "id"), "id"), "id long, s long, e long, source long, run long", aligned, [pa.int64()] * 5)
+
+
+def _earlier_runs(runs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The runs (`id`, `s`, `e`, `run`) that an earlier document has, with the first such document as `source`."""
+    wanted = np.zeros(RUN_BUCKETS, dtype=bool)
+    wanted[runs.select(F.col("run").bitwiseAND(RUN_BUCKETS - 1).cast("int").alias("bucket")).distinct().toArrow()["bucket"].to_numpy()] = True
+    if not wanted.any():
+        return runs.select("id", "s", "e", F.col("id").alias("source"))
+    sent = runs.sparkSession.sparkContext.broadcast(wanted)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in text_chunks(batch.column(1)):
+                words, _, _, begins = _words(data, offsets)
+                row = np.repeat(np.arange(end - first), np.diff(begins))
+                hashes = run_hashes(words.astype(np.uint32))
+                at = np.flatnonzero(sent.value[(hashes & np.uint64(RUN_BUCKETS - 1)).astype(np.int64)] & (row[: len(hashes)] == row[RUN - 1 :]))
+                yield pa.record_batch([pa.array(hashes[at].view(np.int64)), batch.column(0).take(pa.array(row[at] + first))], ["run", "source"])
 
-    return _rows(texts.join(own.join(others, "id"), "id"), "id long, s long, e long, source long", aligned, [pa.int64()] * 4)
+    firsts = texts.mapInArrow(search, "run long, source long").groupBy("run").agg(F.min("source").alias("source"))
+    return runs.join(firsts, "run").where("source < id").select("id", "s", "e", "source")
 
 
 def _joined(parts: DataFrame) -> DataFrame:
@@ -253,9 +304,10 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     order, place = Window.partitionBy("seed").orderBy("id", "at"), F.struct("id", "at")
     found = (texts.mapInArrow(sample, "seed long, id long, at int")
-             .withColumns({"head": F.first(place).over(order), "before": F.lag(place).over(order)}).where("before is not null"))
-    matches = found.select("id", "at", F.explode(F.array_distinct(F.array("head", "before"))).alias("e")).where("id != e.id")
-    matches = matches.groupBy("id").agg(F.collect_list(F.struct("e.id", "at", F.col("e.at").alias("other"))).alias("matches"))
+             .withColumns({"head": F.first(place).over(order), "before": F.lag(place).over(order), "more": F.row_number().over(order) > 3})
+             .where("before is not null"))
+    matches = found.select("id", "at", "more", F.explode(F.array_distinct(F.array("head", "before"))).alias("e")).where("id != e.id")
+    matches = matches.groupBy("id").agg(F.collect_list(F.struct("e.id", "at", F.col("e.at").alias("other"), "more")).alias("matches"))
 
     def chained(row: dict) -> Iterator[tuple]:
         by_source: dict[int, list[tuple[int, int]]] = {}
@@ -266,10 +318,16 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
             for chain in chains(x, y):
                 a, b = max(0, x[chain[0]] - MARGIN), max(0, y[chain[0]] - MARGIN)
                 yield (row["id"], a, x[chain[-1]] + K + MARGIN, source, b, y[chain[-1]] + K + MARGIN, [x[i] - a for i in chain], [y[i] - b for i in chain])
+        crowded: list[tuple[int, int]] = []
+        for at in sorted({m["at"] for m in row["matches"] if m["more"]}):
+            add_span(crowded, max(0, at - WINDOW + 1), at + RUN)
+        yield from ((row["id"], s, e, *[None] * 5) for s, e in crowded)
 
     schema = "id long, s long, e long, source long, source_s long, source_e long, x array<long>, y array<long>"
     linked = stored(_rows(matches, schema, chained, [pa.int64()] * 6 + [pa.list_(pa.int64())] * 2))
-    return _joined(_aligned_parts(linked, texts)).where(F.col("length") >= LEAST_WORDS).withColumnRenamed("id", id_column)
+    found = stored(_aligned_parts(linked, texts))
+    runs = found.where("source is null").drop("source")
+    return _joined(found.where("source is not null").drop("run").unionByName(_earlier_runs(runs, texts))).where(F.col("length") >= LEAST_WORDS).withColumnRenamed("id", id_column)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

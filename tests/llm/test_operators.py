@@ -245,6 +245,14 @@ def test_passages_with_neighbouring_changed_words_are_found_whole(spark):
     assert {(r.doc_id, r.start, r.length) for r in found} == {(i + 1, 1, 60) for i in range(len(changed))}
 
 
+def test_a_passage_is_found_in_a_document_that_is_neither_the_first_nor_the_last_with_its_words(spark):
+    shared = prose(14, 60, words=9000).split()
+    scraps = [" ".join(f"{' '.join(shared[i % 53 : i % 53 + 8])} made{k}up{i}" for i in range(53 * 60)) for k in range(2)]  # made up: eight words of it at a time
+    texts = [scraps[0], f"begin {' '.join(shared)} end", scraps[1], f"start {' '.join(shared)} stop"]
+    found = passages.repeated_passages(documents(spark, texts)).collect()
+    assert [(r.start, r.length, r.sources) for r in found if r.doc_id == 3] == [(1, 60, [1])]
+
+
 def test_a_far_chain_does_not_hide_a_near_seed():
     far = list(range(0, 300, 10))
     x, y = [*far, 400, 420], [*far, 292, 312]
