@@ -49,8 +49,9 @@ IDENTITY = 0.7
 MOST_BROADCAST_LISTS = 500_000
 MOST_BROADCAST_SPANS = 2_000_000
 """Lists of spans are sent to all executors up to these numbers of lists and of spans in them, else joined by a shuffle."""
-RUN_BUCKETS = 1 << 24
-"""Entries of the table of wanted runs, one byte each, that is sent to all executors. It only saves rows: runs are compared by their whole hashes."""
+BITS_PER_RUN = 32
+MOST_BITS = 1 << 29
+"""Bits of the filter of wanted runs that is sent to all executors: so many for each run, 64 MB at most. It only saves rows: runs are compared by their whole hashes."""
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -247,24 +248,56 @@ def _aligned_parts(linked: DataFrame, texts: DataFrame) -> DataFrame:
     return _rows(texts.join(own.join(others, "id"), "id"), "id long, s long, e long, source long, run long", aligned, [pa.int64()] * 5)
 
 
-def _earlier_runs(runs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The runs (`id`, `s`, `e`, `run`) that an earlier document has, with the first such document as `source`."""
-    wanted = np.zeros(RUN_BUCKETS, dtype=bool)
-    wanted[runs.select(F.col("run").bitwiseAND(RUN_BUCKETS - 1).cast("int").alias("bucket")).distinct().toArrow()["bucket"].to_numpy()] = True
-    if not wanted.any():
-        return runs.select("id", "s", "e", F.col("id").alias("source"))
-    sent = runs.sparkSession.sparkContext.broadcast(wanted)
+def run_filter(runs: DataFrame) -> tuple[np.ndarray, int]:
+    """A Bloom filter of the hashes `run`, in words of 64 bits, and its number of bits; each hash sets the bits that its two halves point to.
+
+    It grows with the number of runs, so that the share of others that pass stays the same.
+    """
+    hashes = runs.select("run").distinct()
+    bits = min(BITS_PER_RUN * hashes.count(), MOST_BITS)
+    halves = F.array(F.col("run").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("run", 32))
+    bit = hashes.select(F.explode(halves).alias("half")).select(F.shiftright(F.col("half") * bits, 32).alias("bit"))
+    word = bit.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("set")).toArrow()
+    words = np.zeros(bits // 64 + 1, dtype=np.uint64)
+    words[word["word"].to_numpy()] = word["set"].to_numpy().view(np.uint64)
+    return words, bits
+
+
+def may_hold(words: np.ndarray, bits: int, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes pass a filter: all that it was made of, and about one in 250 others."""
+    found = np.ones(len(hashes), dtype=bool)
+    for half in (hashes & np.uint64(0xFFFFFFFF), hashes >> np.uint64(32)):
+        bit = half * np.uint64(bits) >> np.uint64(32)
+        found &= words[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1) > 0
+    return found
+
+
+def places_of_runs(runs: DataFrame, texts: DataFrame) -> DataFrame:
+    """`run` and `source` (a document that has it) for every hash `run`, and for a few others; documents next to each other give one row for a run."""
+    sent = runs.sparkSession.sparkContext.broadcast(run_filter(runs))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids = batch.column(0).to_numpy()
             for first, end, data, offsets in text_chunks(batch.column(1)):
                 words, _, _, begins = _words(data, offsets)
                 row = np.repeat(np.arange(end - first), np.diff(begins))
                 hashes = run_hashes(words.astype(np.uint32))
-                at = np.flatnonzero(sent.value[(hashes & np.uint64(RUN_BUCKETS - 1)).astype(np.int64)] & (row[: len(hashes)] == row[RUN - 1 :]))
-                yield pa.record_batch([pa.array(hashes[at].view(np.int64)), batch.column(0).take(pa.array(row[at] + first))], ["run", "source"])
+                at = np.flatnonzero(may_hold(*sent.value, hashes) & (row[: len(hashes)] == row[RUN - 1 :]))
+                found, source = hashes[at], ids[first:end][row[at]]
+                order = np.lexsort((source, found))
+                found, source = found[order], source[order]
+                new = np.append(True, found[1:] != found[:-1])[: len(found)]
+                yield pa.record_batch([pa.array(found[new].view(np.int64)), pa.array(source[new])], ["run", "source"])
+
+    return texts.mapInArrow(search, "run long, source long")
+
 
-    firsts = texts.mapInArrow(search, "run long, source long").groupBy("run").agg(F.min("source").alias("source"))
+def _earlier_runs(runs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The runs (`id`, `s`, `e`, `run`) that an earlier document has, with the first such document as `source`."""
+    if runs.isEmpty():
+        return runs.select("id", "s", "e", F.col("id").alias("source"))
+    firsts = places_of_runs(runs, texts).groupBy("run").agg(F.min("source").alias("source"))
     return runs.join(firsts, "run").where("source < id").select("id", "s", "e", "source")
 
 

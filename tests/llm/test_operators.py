@@ -257,3 +257,13 @@ def test_a_far_chain_does_not_hide_a_near_seed():
     far = list(range(0, 300, 10))
     x, y = [*far, 400, 420], [*far, 292, 312]
     assert [30, 31] in passages.chains(x, y)
+
+
+def test_the_filter_of_runs_passes_the_same_small_share_of_others_however_many_runs_it_holds(spark):
+    for n in (1_000, 400_000):
+        runs = spark.range(n).select(F.xxhash64("id").alias("run"))
+        held = runs.toArrow()["run"].to_numpy().view(np.uint64)
+        words, bits = passages.run_filter(runs)
+        others = np.random.default_rng(3).integers(0, 1 << 64, 200_000, dtype=np.uint64)
+        assert passages.may_hold(words, bits, held).all()
+        assert passages.may_hold(words, bits, others).mean() < 0.01
