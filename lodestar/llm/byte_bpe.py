@@ -11,7 +11,6 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
-from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.piece_cache import PieceCache
+from lodestar.llm.piece_cache import MadeOnce, PieceCache
 from lodestar.llm.textarrays import gather_spans, text_chunks
 from lodestar.sources.tables import read_table
 
@@ -98,11 +97,6 @@ class ByteBpe:
         return gather_spans(self.bytes, self.starts[ids], self.lengths[ids]).tobytes()
 
 
-@cache
-def _codec(content: bytes) -> ByteBpe:
-    return ByteBpe(content)
-
-
 def encode_texts(docs: DataFrame, rank_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, the token `ids` and the bytes `decoded` from them.
 
@@ -110,10 +104,10 @@ def encode_texts(docs: DataFrame, rank_file: str, id_column: str = "doc_id", tex
     ids. Repeated rows and null document ids pass through unchanged; other columns are
     not read. The driver reads the rank file (under 1 MB) and sends it with the task.
     """
-    content = Path(rank_file).read_bytes()
+    sent = docs.sparkSession.sparkContext.broadcast(MadeOnce(ByteBpe, Path(rank_file).read_bytes()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(content)
+        codec = sent.value.get()
         for batch in batches:
             for first, end, data, offsets in text_chunks(batch.column(1)):
                 ids, starts = codec.encode(data, offsets)

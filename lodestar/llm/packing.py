@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.piece_cache import PieceCache
+from lodestar.llm.piece_cache import MadeOnce, PieceCache
 from lodestar.llm.storage import stored
 from lodestar.llm.textarrays import mix, text_chunks
 from lodestar.sources.tables import read_table
@@ -33,7 +32,6 @@ QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 
 
-@cache
 def _pieces(tokenizer_json: str) -> PieceCache:
     from tokenizers import Tokenizer
 
@@ -128,9 +126,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, s
     content = Path(tokenizer_file).read_text()
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    sent = docs.sparkSession.sparkContext.broadcast(MadeOnce(_pieces, content))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(content)
+        pieces = sent.value.get()
         for batch in batches:
             for first, _, data, offsets in text_chunks(batch.column(1)):
                 ids, starts = pieces.text_ids(data, offsets)

@@ -1,11 +1,13 @@
 """Training-data operators on small tables made up for the tests, against brute force, libraries or round trips."""
 
 import base64
+import gc
 import os
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -267,3 +269,17 @@ def test_the_filter_of_runs_passes_the_same_small_share_of_others_however_many_r
         others = np.random.default_rng(3).integers(0, 1 << 64, 200_000, dtype=np.uint64)
         assert passages.may_hold(words, bits, held).all()
         assert passages.may_hold(words, bits, others).mean() < 0.01
+
+
+def test_workers_drop_tokenizers_and_what_they_remember_when_they_go_on(spark, tokenizer_dir):
+    docs = documents(spark, [prose(i, 50) for i in range(40)]).repartition(8)
+    packing.pack_documents(docs, os.path.join(tokenizer_dir, "byte_bpe_50k.json")).count()
+    byte_bpe.encode_texts(docs, os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")).agg(F.sum(F.size("ids"))).collect()
+
+    def remembered(batches):
+        gc.collect()
+        kept = sum(type(x).__name__ == "PieceCache" for x in gc.get_objects())
+        for batch in batches:
+            yield pa.record_batch([pa.array([kept])], ["kept"])
+
+    assert spark.range(0, 8, 1, 8).mapInArrow(remembered, "kept long").agg(F.sum("kept")).first()[0] == 0
