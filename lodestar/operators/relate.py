propose_relationships: group values once instead of joining them with themselves

Symptom: Relating tables spilled to disk, because tasks held the different values of all columns of their rows and then sorted them for a join of values with values.
Evidence: On ten times the tables of sf0.1 (0.09 GB) it wrote 640 MB and read 838 MB of shuffle and read the ledger twice; with a 1.2 GB heap for six tasks it spilled 744 MB to disk.
Fix: Each column is read by tasks of its own, and one grouping by value marks the columns that hold it; values with equal marks are counted together. Value indexes and new uploads drop repeats themselves as they are stored.
Effect: at 1 GB of input CPU 2425 -> 1298 s, shuffle 5.69 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 0.96 GB, longest task 64 -> 22 s, peak JVM execution memory of a task 872 -> 403 MB; at 6 GB of input CPU 12494 -> 5796 s, shuffle 24.87 -> 8.35 GB, spill 11.33 -> 0.00 GB, read 10.27 -> 5.73 GB, longest task 120 -> 19 s, peak JVM execution memory of a task 885 -> 336 MB; with hot keys, at 1 GB of input CPU 1942 -> 1327 s, shuffle 5.69 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 0.95 GB, longest task 43 -> 15 s, peak JVM execution memory of a task 872 -> 403 MB.

@@ -4,16 +4,15 @@ Scores per column pair: name similarity (equal, equal without punctuation,
 suffix, else 1 - edit distance / longer length), type compatibility by type
 family, and value overlap max(Jaccard, 0.7 x containment) over the full
 distinct value sets. The value overlap of all column pairs comes from one
-exploded (table, column, value) table: values are de-duplicated per column,
-then joined on the value itself, so each shared value contributes one row per
-column pair that holds it.
+grouping of a (table, column, value) table by value: each value is marked with
+the columns that hold it, and values with the same marks are counted together.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.parse import strip_ws
@@ -69,9 +68,37 @@ def type_score(fa, fb):
 
 
 def column_values(name: str, df: DataFrame) -> DataFrame:
-    """The different comparable values of every column of a table: tbl, col, v."""
-    cells = F.explode(F.array(*[F.struct(F.lit(name).alias("tbl"), F.lit(c).alias("col"), value_text(c, d).alias("v")) for c, d in df.dtypes]))
-    return df.select(cells.alias("x")).select("x.*").where("v is not null").distinct()
+    """The comparable values of every column of a stored table, as often as they occur: tbl, col, v.
+
+    Each column is read by tasks of its own, so a task that tells values apart holds those of one column.
+    """
+    columns = [df.select(F.lit(name).alias("tbl"), F.lit(c).alias("col"), value_text(c, d).alias("v")) for c, d in df.dtypes]
+    return reduce(DataFrame.unionByName, columns).where("v is not null")
+
+
+def shared_values(values: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """How many different values each two columns share, and how many each has itself: l, r, shared, ln, rn.
+
+    `columns` lists (table, column); l and r are places in that list. Pairs that share nothing are left out.
+    Each value is marked with the columns that hold it, one bit for each column. The many values with equal
+    marks are then counted together, so values are never joined with each other.
+    """
+    places: dict[str, list[Column]] = {}
+    for i, (t, c) in enumerate(columns):
+        places.setdefault(t, []).extend([F.lit(c), F.lit(i)])
+    of_tables = F.create_map(*[x for t, of_columns in places.items() for x in (F.lit(t), F.create_map(*of_columns))])
+    place = F.element_at(F.element_at(of_tables, F.col("tbl")), F.col("col"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    marks = [f"marks_{k}" for k in range((len(columns) + 63) // 64)]
+    marked = values.select("v", *[F.when(F.floor(place / 64) == k, bit).alias(m) for k, m in enumerate(marks)])
+    by_value = marked.groupBy("v").agg(*[F.coalesce(F.bit_or(m), F.lit(0)).alias(m) for m in marks])
+    alike = by_value.groupBy(*marks).agg(F.count(F.lit(1)).alias("n"))
+
+    holders = F.array_compact(F.array(*[F.when(F.getbit(marks[i // 64], F.lit(i % 64)) == 1, F.lit(i)) for i in range(len(columns))]))
+    held = alike.select("n", holders.alias("holders")).select("n", "holders", F.explode("holders").alias("l"))
+    shared = held.select("n", "l", F.explode("holders").alias("r")).groupBy("l", "r").agg(F.sum("n").alias("shared"))
+    own = F.max(F.when(F.col("l") == F.col("r"), F.col("shared")))  # a column shares all its values with itself
+    return shared.select("*", own.over(Window.partitionBy("l")).alias("ln"), own.over(Window.partitionBy("r")).alias("rn"))
 
 
 def propose_relationships(frames: list[tuple[str, DataFrame]]) -> DataFrame:
@@ -80,44 +107,30 @@ def propose_relationships(frames: list[tuple[str, DataFrame]]) -> DataFrame:
     return score_columns([(t, df.dtypes) for t, df in frames], values)
 
 
-def score_columns(tables: list[tuple[str, list[tuple[str, str]]]], distinct_vals: DataFrame, left: str | None = None) -> DataFrame:
+def score_columns(tables: list[tuple[str, list[tuple[str, str]]]], values: DataFrame, left: str | None = None) -> DataFrame:
     """Join proposals from the names, types and values (tbl, col, v) of the columns of several tables.
 
     `tables` lists names with their columns and types. With `left` only the pairs of that table, the
     first one listed, are scored; the values of the others may come from an index.
     """
-    spark = distinct_vals.sparkSession
+    spark = values.sparkSession
     meta = [(t, i, c, type_family(d)) for i, (t, columns) in enumerate(tables) for c, d in columns]
-    cols = spark.createDataFrame(meta, "tbl string, tpos int, col string, fam string")
+    cols = spark.createDataFrame([(place, *m) for place, m in enumerate(meta)], "place int, tbl string, tpos int, col string, fam string")
     l = cols.select(*[F.col(c).alias(f"l_{c}") for c in cols.columns])
     r = cols.select(*[F.col(c).alias(f"r_{c}") for c in cols.columns])
     if left is not None:
         l = l.where(F.col("l_tbl") == left)
     # Column metadata is tiny (columns x columns of a few tables).
     pairs = l.join(r, F.col("l_tpos") < F.col("r_tpos")).select(
+        F.col("l_place").alias("l"), F.col("r_place").alias("r"),
         F.col("l_tbl").alias("left_table"), F.col("l_col").alias("left_column"),
         F.col("r_tbl").alias("right_table"), F.col("r_col").alias("right_column"),
         name_score(F.col("l_col"), F.col("r_col")).alias("name_score"),
         type_score(F.col("l_fam"), F.col("r_fam")).alias("type_score"))
     pairs = pairs.where((F.col("name_score") >= 0.25) | (F.col("type_score") >= 0.45))
 
-    sizes = distinct_vals.groupBy("tbl", "col").agg(F.count(F.lit(1)).alias("n"))
-    places = F.create_map(*[F.lit(x) for i, (t, _) in enumerate(tables) for x in (t, i)])
-    placed = distinct_vals.withColumn("place", F.element_at(places, F.col("tbl")))
-    a = placed.select(F.col("tbl").alias("left_table"), F.col("col").alias("left_column"), "v", F.col("place").alias("lp"))
-    b = placed.select(F.col("tbl").alias("right_table"), F.col("col").alias("right_column"), "v", F.col("place").alias("rp"))
-    if left is not None:
-        a = a.where(F.col("left_table") == left)
-    inter = a.join(b, "v").where(F.col("lp") < F.col("rp")).groupBy(
-        "left_table", "left_column", "right_table", "right_column").agg(F.count(F.lit(1)).alias("shared"))
-
-    scored = (pairs.join(inter, ["left_table", "left_column", "right_table", "right_column"], "left")
-              .join(sizes.select(F.col("tbl").alias("left_table"), F.col("col").alias("left_column"),
-                                 F.col("n").alias("ln")), ["left_table", "left_column"], "left")
-              .join(sizes.select(F.col("tbl").alias("right_table"), F.col("col").alias("right_column"),
-                                 F.col("n").alias("rn")), ["right_table", "right_column"], "left"))
-    shared = F.coalesce(F.col("shared"), F.lit(0))
-    ln, rn = F.coalesce(F.col("ln"), F.lit(0)), F.coalesce(F.col("rn"), F.lit(0))
+    scored = pairs.join(shared_values(values, [(t, c) for t, _, c, _ in meta]), ["l", "r"], "left")
+    shared, ln, rn = (F.coalesce(F.col(c), F.lit(0)) for c in ("shared", "ln", "rn"))
     union = ln + rn - shared
     jacc = F.when(union > 0, shared / union).otherwise(F.lit(0.0))
     contain = F.when(F.least(ln, rn) > 0, shared / F.least(ln, rn)).otherwise(F.lit(0.0))

@@ -21,7 +21,7 @@ def table_version(df: DataFrame) -> str:
 
 
 def indexed_values(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """`column_values` of a stored table, worked out and stored once for each version of it."""
+    """The different `column_values` of a stored table, worked out and stored once for each version of it."""
     folder = os.path.join(shared_folder(spark), "lodestar-value-index", name, table_version(df))
     known = registered(spark, folder).first()
-    return store_result(column_values(name, df), folder) if known is None else spark.read.parquet(known["path"])
+    return store_result(column_values(name, df).distinct(), folder) if known is None else spark.read.parquet(known["path"])
