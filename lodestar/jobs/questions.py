ledger_grain_repeats: shuffle whole lines only where ids repeat

Symptom: Looking for ledger lines exported more than once shuffled several times what the ledger takes on disk.
Evidence: On ten times the ledger of sf0.1 (0.07 GB) it wrote and read 424 MB: hashes of all cells were shuffled twice for every line, though one id in a hundred repeats.
Fix: Ids are counted first, by themselves. Those that repeat are marked by their hashes in a table of fixed size, which is broadcast; only lines with a marked id go on to be compared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 323 -> 177 s, shuffle 4.29 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.79 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 436 -> 202 MB; at 6 GB of input CPU 1210 -> 506 s, shuffle 25.75 -> 2.61 GB, spill 0.00 -> 0.88 GB, read 4.47 -> 4.72 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 738 -> 739 MB; with hot keys, at 1 GB of input CPU 324 -> 167 s, shuffle 4.26 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.78 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 436 -> 202 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.filters import apply_filters
 from lodestar.jobs.inputs import table
 from lodestar.jobs.shaping import page_metrics_import
+from lodestar.operators.grain import rows_with_repeated_keys
 from lodestar.operators.group_by import group_by_step
 from lodestar.operators.ordering import rank_and_running_sum
 from lodestar.operators.quantiles import exact_percentiles
@@ -58,11 +59,12 @@ def pivot_top_cells(spark: SparkSession, data_dir: str, cells: int = 20) -> Data
 def ledger_grain_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger line ids on more than one row, with the number of different versions and the columns that differ.
 
-    Cells are compared by 64-bit hashes, so the long line texts stay out of the shuffle.
+    Cells are compared by 64-bit hashes, so the long line texts stay out of the shuffle, as do nearly all
+    lines whose id doesn't repeat.
     """
     lines = table(spark, data_dir, "ledger_lines")
     others = [c for c in lines.columns if c != "line_id"]
-    hashed = lines.select("line_id", *[F.xxhash64(F.col(c).isNull(), F.col(c)).alias(c) for c in others])
+    hashed = rows_with_repeated_keys(lines, "line_id").select("line_id", *[F.xxhash64(F.col(c).isNull(), F.col(c)).alias(c) for c in others])
     differing = F.array_compact(F.array(*[F.when(F.min(c) != F.max(c), F.lit(c)) for c in others]))
     found = hashed.withColumn("version", F.xxhash64(*others)).groupBy("line_id").agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct("version").alias("versions"), differing.alias("differing"))
